@@ -22,7 +22,10 @@ from patent_lake.feeds import RUN_CAP_RECORDS
 from patent_lake.functions import json as J
 from patent_lake.functions.dates import date_key
 
-PAGE_KEY = ("run_id", "page")
+# A run is identified by its feed and run id: different feeds may reuse a
+# run id, and their pages must never compete as copies of one page.
+RUN_KEY = ("task_name", "run_id")
+PAGE_KEY = (*RUN_KEY, "page")
 
 
 def with_parsed_body(pages: DataFrame) -> DataFrame:
@@ -58,15 +61,14 @@ def page_readability(pages: DataFrame) -> DataFrame:
         .when(F.col("records").isNull(), F.lit("no_records"))
         .otherwise(F.lit(None)))
     return (parsed.groupBy(*PAGE_KEY)
-            .agg(F.first("task_name").alias("task_name"),
-                 F.max("usable").alias("readable"),
+            .agg(F.max("usable").alias("readable"),
                  F.max_by("reason", F.struct("fetched_at", "page_uid")).alias("last_reason")))
 
 
 def first_unreadable_page(pages: DataFrame) -> DataFrame:
-    """Per run with an unreadable page: ``(run_id, first_bad_page)``."""
+    """Per run with an unreadable page: ``(task_name, run_id, first_bad_page)``."""
     return (page_readability(pages).filter(~F.col("readable"))
-            .groupBy("run_id").agg(F.min("page").alias("first_bad_page")))
+            .groupBy(*RUN_KEY).agg(F.min("page").alias("first_bad_page")))
 
 
 def explode_records(used: DataFrame, keep_variant: bool = True) -> DataFrame:
@@ -103,7 +105,7 @@ def counted_records(records: DataFrame, pages: DataFrame) -> DataFrame:
     move the cursor past the gap.
     """
     bad = first_unreadable_page(pages)
-    return (records.join(bad, "run_id", "left")
+    return (records.join(bad, list(RUN_KEY), "left")
             .filter(F.col("first_bad_page").isNull() | (F.col("page") < F.col("first_bad_page")))
             .drop("first_bad_page"))
 
@@ -113,7 +115,7 @@ def first_page_totals(pages: DataFrame) -> DataFrame:
     ``task_name, run_id, total, page_row`` (NULL when unreadable)."""
     first = (with_parsed_body(pages.filter("page = 1 AND http_status = 200"))
              .filter(J.is_object("body_v")))
-    latest = latest_copy(first, ("run_id",), [F.desc("fetched_at"), F.desc("page_uid")])
+    latest = latest_copy(first, RUN_KEY, [F.desc("fetched_at"), F.desc("page_uid")])
     return latest.select("task_name", "run_id",
                          J.count_value("body_v", "$.total").alias("total"),
                          J.count_value("body_v", "$.page_row").alias("page_row"))
@@ -133,12 +135,12 @@ def plan_pages(pages: DataFrame, cap: int = RUN_CAP_RECORDS) -> tuple[DataFrame,
     page)`` for pages 1..n; ``errors`` lists runs whose page 1 is missing or
     lacks a readable total or positive page size.
     """
-    runs = pages.select("run_id", "task_name").distinct()
+    runs = pages.select(*RUN_KEY).distinct()
     totals = first_page_totals(pages)
     ok = totals.filter("total IS NOT NULL AND page_row IS NOT NULL AND page_row > 0")
     planned = ok.withColumn("n", page_count("total", "page_row", cap)).filter("n > 0")
     plan = planned.select("task_name", "run_id",
                           F.explode(F.sequence(F.lit(1), F.col("n"))).alias("page"))
-    errors = (runs.join(ok.select("run_id"), "run_id", "left_anti")
+    errors = (runs.join(ok.select(*RUN_KEY), list(RUN_KEY), "left_anti")
               .withColumn("reason", F.lit("no readable total on page 1")))
     return plan, errors

@@ -63,12 +63,12 @@ def missed_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     used = P.used_pages(t.search_pages)
     since = (t.search_pages
-             .select("run_id", F.substring(F.substring_index(F.col("params")["express"], ">=", -1), 1, 8)
+             .select(*P.RUN_KEY, F.substring(F.substring_index(F.col("params")["express"], ">=", -1), 1, 8)
                      .alias("since"))
              .filter(F.col("since").rlike("^[0-9]{8}$"))
-             .groupBy("run_id").agg(F.max("since").alias("since")))
+             .groupBy(*P.RUN_KEY).agg(F.max("since").alias("since")))
     recs = P.with_cursor_field_date(P.explode_records(used), t.sync_task)
-    return (recs.join(since, "run_id")
+    return (recs.join(since, list(P.RUN_KEY))
             .filter(F.col("date_key") < F.col("since"))
             .select("task_name", "run_id", "page", "pos",
                     J.member_text("rec_obj", "pid").alias("pid"), "date_key", "since"))
@@ -87,19 +87,19 @@ def cap_risk_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed run: missing pages and records lost between total and pages."""
     pages = Tables(spark, tables_dir).search_pages
-    runs = pages.groupBy("run_id").agg(F.first("task_name").alias("task_name"))
+    runs = pages.select(*P.RUN_KEY).distinct()
     used = P.used_pages(pages)
     capped = F.least("total", F.lit(RUN_CAP_RECORDS))
     first = (used.filter("page = 1")
-             .select("run_id", J.count_value("body_v", "$.total").alias("total"))
+             .select(*P.RUN_KEY, J.count_value("body_v", "$.total").alias("total"))
              .withColumn("expected_pages", F.ceil(capped / F.lit(PAGE_ROW)).cast("int")))
     in_range = F.col("page").between(F.lit(1), F.col("expected_pages"))
-    per_run = (used.select("run_id", "page", "records").join(first, "run_id", "left")
-               .groupBy("run_id")
+    per_run = (used.select(*P.RUN_KEY, "page", "records").join(first, list(P.RUN_KEY), "left")
+               .groupBy(*P.RUN_KEY)
                .agg(F.count_distinct("page").alias("used_pages"),
                     F.sum(F.size("records")).alias("records"),
                     F.count_distinct(F.when(in_range, F.col("page"))).alias("in_range")))
-    out = (runs.join(first, "run_id", "left").join(per_run, "run_id", "left")
+    out = (runs.join(first, list(P.RUN_KEY), "left").join(per_run, list(P.RUN_KEY), "left")
            .withColumn("used_pages", F.coalesce("used_pages", F.lit(0)).cast("int"))
            .withColumn("records", F.coalesce("records", F.lit(0)).cast("bigint"))
            .withColumn("missing_pages",
