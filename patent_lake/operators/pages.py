@@ -86,9 +86,9 @@ def explode_records(used: DataFrame, keep_variant: bool = True) -> DataFrame:
 
 def with_cursor_field_date(records: DataFrame, task: DataFrame) -> DataFrame:
     """Joins each record to its feed's cursor row (inner: feeds absent from the
-    cursor table give no rows) and adds ``max_dt``, ``inc_col`` and
+    cursor table give no rows; identical copies of a cursor row count once) and adds ``max_dt``, ``inc_col`` and
     ``date_key`` read from the feed's cursor field."""
-    t = task.select("task_name", "max_dt", "inc_col")
+    t = task.select("task_name", "max_dt", "inc_col").distinct()
     return (records.join(t, "task_name")
             .withColumn("date_key", date_key(J.member_text("rec_obj", F.col("inc_col")))))
 

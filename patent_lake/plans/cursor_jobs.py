@@ -106,7 +106,8 @@ def page_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
                        (F.col("expected_pages") - F.coalesce("in_range", F.lit(0))).cast("int")))
     return out.select("run_id", "task_name", "total", "expected_pages", "used_pages", "missing_pages",
                       "records",
-                      ((F.col("missing_pages") == 0) & (F.col("records") == capped)).alias("complete"))
+                      F.when(F.col("total").isNotNull(),
+                             (F.col("missing_pages") == 0) & (F.col("records") == capped)).alias("complete"))
 
 
 def plan_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

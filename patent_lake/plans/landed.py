@@ -48,7 +48,7 @@ def all_landed_records(t: Tables, task_names: list[str] | None = None) -> DataFr
 
 def with_task_date(records: DataFrame, task: DataFrame) -> DataFrame:
     """Adds ``date_key`` read from each feed's cursor field (inner join to the cursor table)."""
-    return (records.join(task.select("task_name", "inc_col"), "task_name")
+    return (records.join(task.select("task_name", "inc_col").distinct(), "task_name")
             .withColumn("date_key", date_key(J.member_text("rec_obj", F.col("inc_col")))))
 
 
