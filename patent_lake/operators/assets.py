@@ -137,11 +137,11 @@ def duplicate_contents(images: DataFrame) -> DataFrame:
 
 def task_messages(tasks: DataFrame) -> DataFrame:
     """Tasks as queue messages: JSON with taskName, keyField, keyValue,
-    imageFieldName and imageUrl (NULL members left out)."""
+    imageFieldName and imageUrl (NULL values written as JSON null)."""
     return tasks.withColumn("value", F.to_json(F.struct(
         F.col("task_name").alias("taskName"), F.col("key_field").alias("keyField"),
         F.col("key_value").alias("keyValue"), F.col("image_field_name").alias("imageFieldName"),
-        F.col("image_url").alias("imageUrl"))))
+        F.col("image_url").alias("imageUrl")), {"ignoreNullFields": "false"}))
 
 
 # Layout of a task message on the queue.
