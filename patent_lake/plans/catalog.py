@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from patent_lake.plans import (asset_jobs, cursor_jobs, detail_jobs, document_jobs, fetch_jobs, sync, warehouse_jobs,
+from patent_lake.plans import (asset_jobs, cursor_jobs, detail_jobs, document_jobs, fetch_jobs, ods_jobs, sync, warehouse_jobs,
                                work_jobs)
 from patent_lake.streaming import assets as asset_stream
 from patent_lake.streaming import cursor as cursor_stream
@@ -30,6 +30,8 @@ JOBS = {
     "drone_patents_by_year": warehouse_jobs.drone_patents_by_year,
     "tokenize_text": warehouse_jobs.tokenize_text,
     "rows_to_documents": warehouse_jobs.rows_to_documents,
+    "export_ods_delimited": ods_jobs.export_ods_delimited,
+    "load_ods": ods_jobs.load_ods,
     "transfer_count_check": warehouse_jobs.transfer_count_check,
     "reconcile_ods_with_documents": warehouse_jobs.reconcile_ods_with_documents,
     "approx_distinct_applicants": document_jobs.approx_distinct_applicants,

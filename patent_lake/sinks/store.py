@@ -138,7 +138,8 @@ class Store:
         if buckets is not None:
             n, col = buckets
             writer = writer.option("path", target).bucketBy(n, col).sortBy(col)
-            writer.format("parquet").saveAsTable(f"{name}_v{version}".replace(".", "_"))
+            table = "snapshot_" + hashlib.sha1(target.encode()).hexdigest()[:16]
+            writer.format("parquet").saveAsTable(table)
         else:
             writer.parquet(target)
         return version
