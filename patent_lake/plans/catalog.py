@@ -17,6 +17,7 @@ JOBS = {
     "cap_risk_days": cursor_jobs.cap_risk_days,
     "page_integrity_check": cursor_jobs.page_integrity_check,
     "plan_pages": cursor_jobs.plan_pages,
+    "plan_page_errors": cursor_jobs.plan_page_errors,
     "oldest_first_capped": cursor_jobs.oldest_first_capped,
     "page_slice": cursor_jobs.page_slice,
     "previous_day_key": cursor_jobs.previous_day_key_job,
