@@ -30,13 +30,14 @@ PAGE_KEY = (*RUN_KEY, "page")
 
 def with_parsed_body(pages: DataFrame) -> DataFrame:
     """Adds ``body_v`` (VARIANT or NULL), ``records`` (the ``context.records``
-    array or NULL) and ``usable``."""
+    array or NULL) and ``usable``. A records array can only be reached
+    through a JSON object, so ``usable`` needs no separate object check."""
     body = J.parse("body")
     return (pages
             .withColumn("body_v", body)
             .withColumn("records", J.array_at("body_v", "$.context.records"))
-            .withColumn("usable", (F.col("http_status") == 200)
-                        & J.is_object("body_v") & F.col("records").isNotNull()))
+            .withColumn("usable", F.coalesce((F.col("http_status") == 200) & F.col("records").isNotNull(),
+                                             F.lit(False))))
 
 
 def latest_copy(df: DataFrame, key: tuple[str, ...] | list[str], order: list) -> DataFrame:
@@ -45,10 +46,19 @@ def latest_copy(df: DataFrame, key: tuple[str, ...] | list[str], order: list) ->
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def used_pages(pages: DataFrame) -> DataFrame:
-    """The used copy of every readable ``(run_id, page)``, with ``body_v`` and ``records``."""
-    usable = with_parsed_body(pages).filter("usable")
-    return latest_copy(usable, PAGE_KEY, [F.desc("fetched_at"), F.desc("page_uid")])
+def used_pages(pages: DataFrame, with_total: bool = False) -> DataFrame:
+    """The used copy of every readable ``(task_name, run_id, page)``, with
+    ``records`` (and ``total`` when asked).
+
+    Each body is parsed once, in a projection below the window: usability
+    ranks first in the window order and is filtered after it, so Catalyst
+    cannot push the parse into a filter and repeat it.
+    """
+    parsed = with_parsed_body(pages)
+    extra = [J.count_value("body_v", "$.total").alias("total")] if with_total else []
+    slim = parsed.select("page_uid", "task_name", "run_id", "page", "fetched_at", "usable", "records", *extra)
+    latest = latest_copy(slim, PAGE_KEY, [F.desc("usable"), F.desc("fetched_at"), F.desc("page_uid")])
+    return latest.filter("usable").drop("usable")
 
 
 def page_readability(pages: DataFrame) -> DataFrame:

@@ -88,10 +88,10 @@ def page_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed run: missing pages and records lost between total and pages."""
     pages = Tables(spark, tables_dir).search_pages
     runs = pages.select(*P.RUN_KEY).distinct()
-    used = P.used_pages(pages)
+    used = P.used_pages(pages, with_total=True)
     capped = F.least("total", F.lit(RUN_CAP_RECORDS))
     first = (used.filter("page = 1")
-             .select(*P.RUN_KEY, J.count_value("body_v", "$.total").alias("total"))
+             .select(*P.RUN_KEY, "total")
              .withColumn("expected_pages", F.ceil(capped / F.lit(PAGE_ROW)).cast("int")))
     in_range = F.col("page").between(F.lit(1), F.col("expected_pages"))
     per_run = (used.select(*P.RUN_KEY, "page", "records").join(first, list(P.RUN_KEY), "left")

@@ -39,6 +39,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file-system scheme, as Spark's readers report paths."""
+    fs, p = _hadoop_fs(spark, path)
+    return str(fs.makeQualified(p).toString())
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, p = _hadoop_fs(spark, path)
