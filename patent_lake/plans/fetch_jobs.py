@@ -49,7 +49,9 @@ def paged_api_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     store = Store.for_session(spark, tables_dir)
     requests = build_search_requests(spark, tables_dir).filter(F.col("params")["express"].isNotNull())
-    transport = TableSearchIndex(landed_index(t))
+    index = landed_index(t).withColumn("run_id", F.lit("index"))
+    store.write_runs(index, "search_index")
+    transport = TableSearchIndex(store.read("search_index", index.schema).drop("run_id"))
     schema_probe = transport.answer(requests.limit(0)).withColumn("page", F.lit(1))
 
     def land_first(df: DataFrame) -> DataFrame:

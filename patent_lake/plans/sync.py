@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,38 +55,57 @@ class SyncResult:
     cursor: DataFrame
 
 
-def unnest_feed(pages: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Used records of one feed's pages: ``(kept, rejected, unreadable)``.
-
-    ``kept`` holds the document columns; ``rejected`` the records without a
-    readable date; ``unreadable`` the pages without a usable copy.
-    """
+def parse_feed_pages(pages: DataFrame, feed: Feed) -> DataFrame:
+    """The feed's landed pages, each body parsed once: page key, page_uid,
+    fetched_at, usable, records and, for unusable copies, a reason."""
     feed_pages = pages.filter(F.col("task_name") == feed.task_name)
-    recs = P.with_field_date(P.explode_records(P.used_pages(feed_pages)), feed.cursor_field)
+    parsed = P.with_parsed_body(feed_pages)
+    reason = (F.when(F.col("http_status") != 200, F.lit("http_status"))
+              .when(~J.is_object("body_v"), F.lit("unreadable_body"))
+              .when(F.col("records").isNull(), F.lit("no_records")))
+    return parsed.select(*P.PAGE_KEY, "page_uid", "fetched_at", "usable", "records", reason.alias("reason"))
+
+
+def unnest_feed(parsed: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
+    """Records of the used copies of parsed pages, as document rows
+    (run_id, page, pos, pid, pno, date_key, doc), and the unreadable pages
+    (task_name, run_id, page, reason)."""
+    used = (P.latest_copy(parsed, P.PAGE_KEY, [F.desc("usable"), F.desc("fetched_at"), F.desc("page_uid")])
+            .filter("usable"))
+    recs = P.with_field_date(P.explode_records(used), feed.cursor_field)
     docs = recs.select(
         "run_id", "page", F.col("pos").cast("int").alias("pos"),
         J.member_text("rec_obj", "pid").alias("pid"),
         J.member_text("rec_obj", "pno").alias("pno"),
         "date_key", F.to_json("rec").alias("doc"))
-    kept = docs.filter(F.col("date_key").isNotNull())
-    rejected = (docs.filter(F.col("date_key").isNull())
-                .withColumn("reason", F.lit(f"no readable {feed.cursor_field} date")))
-    unreadable = (P.page_readability(feed_pages).filter(~F.col("readable"))
-                  .select("run_id", "page", F.col("last_reason").alias("reason")))
-    return kept, rejected, unreadable
+    unreadable = (parsed.groupBy(*P.PAGE_KEY)
+                  .agg(F.max("usable").alias("readable"),
+                       F.max_by("reason", F.struct("fetched_at", "page_uid")).alias("reason"))
+                  .filter(~F.col("readable")).drop("readable"))
+    return docs, unreadable
 
 
 def sync_feed(store: Store, pages: DataFrame, cursor_table: DataFrame, feed: Feed,
               work: DataFrame | None = None) -> SyncResult:
-    """Run the sync of one feed over its landed pages (see the module doc)."""
-    kept, rejected, unreadable = unnest_feed(pages, feed)
+    """Run the sync of one feed over its landed pages (see the module doc).
+
+    The parsed pages and unnested records are kept in executor storage for
+    the few writes of one run; it is only a cache: if evicted, the same
+    landed pages are parsed again with the same result.
+    """
+    parsed = parse_feed_pages(pages, feed).persist(StorageLevel.MEMORY_AND_DISK)
+    records, unreadable = unnest_feed(parsed, feed)
+    records = records.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = records.filter(F.col("date_key").isNotNull())
+    rejected = (records.filter(F.col("date_key").isNull())
+                .withColumn("reason", F.lit(f"no readable {feed.cursor_field} date")))
     store.write_runs(kept, documents_table(feed))
     quarantine = (rejected.select("run_id", "page", "pos", "reason", "doc")
                   .unionByName(unreadable.select("run_id", "page", F.lit(None).cast("int").alias("pos"),
                                                  "reason", F.lit(None).cast("string").alias("doc"))))
     store.write_runs(quarantine, quarantine_table(feed))
 
-    runs = pages.filter(F.col("task_name") == feed.task_name).select("run_id").distinct()
+    runs = parsed.select("run_id").distinct()
     docs = store.read(documents_table(feed), kept.schema).join(runs, "run_id", "left_semi")
 
     if feed.has_images:
@@ -102,13 +122,16 @@ def sync_feed(store: Store, pages: DataFrame, cursor_table: DataFrame, feed: Fee
                .withColumn("update_time", F.lit(now).cast("timestamp")))
         store.write_snapshot(work.select(*WT.WORK_COLUMNS).unionByName(new), WORK_TABLE)
 
-    feed_pages = pages.filter(F.col("task_name") == feed.task_name)
-    counted = P.counted_records(
-        docs.select(F.lit(feed.task_name).alias("task_name"), "run_id", "page", "date_key"), feed_pages)
+    first_bad = unreadable.groupBy(*P.RUN_KEY).agg(F.min("page").alias("first_bad_page"))
+    counted = (docs.select(F.lit(feed.task_name).alias("task_name"), "run_id", "page", "date_key")
+               .join(first_bad, list(P.RUN_KEY), "left")
+               .filter(F.col("first_bad_page").isNull() | (F.col("page") < F.col("first_bad_page"))))
     feed_cursor = cursor_table.filter(F.col("task_name") == feed.task_name)
     advanced = C.advance_cursor(counted, feed_cursor)
     new_cursor = C.apply_cursor(cursor_table, advanced, run_time())
     store.write_snapshot(new_cursor, CURSOR_TABLE)
+    records.unpersist()
+    parsed.unpersist()
     return SyncResult(docs.select(*DOCUMENT_COLUMNS), store.read(quarantine_table(feed), quarantine.schema),
                       store.read_snapshot(CURSOR_TABLE))
 
