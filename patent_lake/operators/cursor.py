@@ -13,6 +13,20 @@ from pyspark.sql import functions as F
 from patent_lake.functions.dates import cursor_to_date
 
 
+def attach_cursor(df: DataFrame, task: DataFrame, require: bool = True) -> DataFrame:
+    """Adds each row's feed cursor (``max_dt``, ``inc_cn``, ``inc_col``) by
+    ``task_name``. With ``require``, a row whose feed has no cursor row fails
+    the job instead of passing with a NULL cursor."""
+    t = task.select("task_name", "max_dt", "inc_cn", "inc_col", F.lit(True).alias("_has_cursor")).distinct()
+    out = df.join(t, "task_name", "left")
+    if require:
+        # a filter, unlike a dropped column, cannot be pruned away
+        out = out.filter(F.coalesce(F.col("_has_cursor"), F.raise_error(
+            F.concat(F.lit("no cursor row for feed "), F.coalesce(F.col("task_name"), F.lit("NULL"))))
+            .cast("boolean")))
+    return out.drop("_has_cursor")
+
+
 def since_cursor(records: DataFrame, date_col: str = "date_key", cursor_col: str = "max_dt") -> DataFrame:
     """Records dated on or after the cursor; NULL dates or cursors never pass."""
     return records.filter(F.col(date_col) >= F.col(cursor_col))

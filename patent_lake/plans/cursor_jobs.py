@@ -18,6 +18,7 @@ from patent_lake.operators import cursor as C
 from patent_lake.operators import pages as P
 from patent_lake.operators.ordering import ranked_slice
 from patent_lake.plans.landed import all_landed_records, dated_used_records, used_records, with_task_date
+from patent_lake.sinks.store import Store
 from patent_lake.sources.tables import Tables
 
 
@@ -111,8 +112,11 @@ def page_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def plan_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pages each landed run must fetch, from the total on its first page."""
-    plan, _errors = P.plan_pages(Tables(spark, tables_dir).search_pages)
+    """Pages each landed run must fetch, from the total on its first page.
+    Runs without a readable total are written to the store as errors."""
+    plan, errors = P.plan_pages(Tables(spark, tables_dir).search_pages)
+    Store.for_session(spark, tables_dir).write_runs(errors.withColumn("run_id_", F.lit("plan")),
+                                                    "plan_errors", "run_id_")
     return plan
 
 

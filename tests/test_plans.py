@@ -16,7 +16,7 @@ SIDE_EFFECTS = {"sync_patents", "sync_transfers", "sync_transfer_records", "sync
                 "export_images", "export_ods_delimited", "load_ods", "dedupe_work_rows", "delete_finished_work_rows",
                 "derive_work_rows", "stream_cursor", "asset_stream", "paged_api_scan", "fetch_details_by_key",
                 "converge_capped_sync"}
-PURE = sorted(set(JOBS) - SIDE_EFFECTS)
+PURE = sorted(set(JOBS) - SIDE_EFFECTS - {"plan_pages"})
 
 
 def plan_text(df) -> str:
