@@ -61,6 +61,24 @@ def used_pages(pages: DataFrame, with_total: bool = False) -> DataFrame:
     return latest.filter("usable").drop("usable")
 
 
+def used_pages_before_gap(pages: DataFrame) -> DataFrame:
+    """Used page copies that come before their run's first unreadable page.
+
+    One pass: each body is parsed once, pages are co-located by run (a run
+    holds at most its capped number of pages and their retries), and two
+    windows over that one partitioning pick each page's used copy and carry
+    "an unreadable page so far" along the run in page order.
+    """
+    parsed = (with_parsed_body(pages)
+              .select(*PAGE_KEY, "page_uid", "fetched_at", "usable", "records")
+              .repartition(*RUN_KEY))
+    by_copy = Window.partitionBy(*PAGE_KEY).orderBy(F.desc("usable"), F.desc("fetched_at"), F.desc("page_uid"))
+    along_run = Window.partitionBy(*RUN_KEY).orderBy("page").rowsBetween(Window.unboundedPreceding, 0)
+    chosen = parsed.withColumn("_rn", F.row_number().over(by_copy)).filter("_rn = 1").drop("_rn")
+    return (chosen.withColumn("_gap", F.max(~F.col("usable")).over(along_run))
+            .filter(~F.col("_gap")).drop("_gap", "usable"))
+
+
 def page_readability(pages: DataFrame) -> DataFrame:
     """One row per landed ``(run_id, page)``: ``task_name``, ``readable`` and,
     for unreadable pages, a ``reason`` from the last copy."""

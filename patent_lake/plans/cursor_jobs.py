@@ -32,10 +32,9 @@ def records_since_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
 def advance_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feed's next cursor from records landed before any unreadable page."""
     t = Tables(spark, tables_dir)
-    pages = t.search_pages
-    recs = P.with_cursor_field_date(P.explode_records(P.used_pages(pages), keep_variant=False), t.sync_task)
-    counted = P.counted_records(recs.select("task_name", "run_id", "page", "date_key"), pages)
-    return C.advance_cursor(counted, t.sync_task)
+    used = P.used_pages_before_gap(t.search_pages)
+    recs = P.with_cursor_field_date(P.explode_records(used, keep_variant=False), t.sync_task)
+    return C.advance_cursor(recs.select("task_name", "date_key"), t.sync_task)
 
 
 def cursor_history(spark: SparkSession, tables_dir: str) -> DataFrame:
