@@ -18,6 +18,7 @@ JOBS = {
     "page_integrity_check": cursor_jobs.page_integrity_check,
     "plan_pages": cursor_jobs.plan_pages,
     "plan_page_errors": cursor_jobs.plan_page_errors,
+    "sync_run_summary": cursor_jobs.sync_run_summary,
     "oldest_first_capped": cursor_jobs.oldest_first_capped,
     "page_slice": cursor_jobs.page_slice,
     "previous_day_key": cursor_jobs.previous_day_key_job,

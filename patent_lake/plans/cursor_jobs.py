@@ -192,3 +192,33 @@ def build_requests(task: DataFrame, topics: DataFrame, feeds: DataFrame) -> Data
     return (task.join(topics, "task_name", "left")
             .join(F.broadcast(feeds), "task_name", "left")
             .select("task_name", "endpoint", params.alias("params")))
+
+
+def sync_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed run of each feed: pages landed, used and unreadable,
+    records kept and rejected for want of a readable cursor date, the
+    run's cursor and the newest kept date. An operator's view of what each
+    sync run actually brought in."""
+    t = Tables(spark, tables_dir)
+    pages = t.search_pages
+    readability = P.page_readability(pages)
+    page_counts = (readability.groupBy(*P.RUN_KEY)
+                   .agg(F.count(F.lit(1)).alias("pages_landed"),
+                        F.count(F.when(F.col("readable"), 1)).alias("pages_used"),
+                        F.count(F.when(~F.col("readable"), 1)).alias("pages_unreadable")))
+    recs = P.with_cursor_field_date(P.explode_records(P.used_pages(pages), keep_variant=False), t.sync_task)
+    rec_counts = (recs.groupBy(*P.RUN_KEY)
+                  .agg(F.count(F.when(F.col("date_key").isNotNull(), 1)).alias("records_kept"),
+                       F.count(F.when(F.col("date_key").isNull(), 1)).alias("records_rejected"),
+                       F.max("date_key").alias("newest_key")))
+    since = (pages.select(*P.RUN_KEY, F.substring(F.substring_index(F.col("params")["express"], ">=", -1), 1, 8)
+                          .alias("since"))
+             .filter(F.col("since").rlike("^[0-9]{8}$"))
+             .groupBy(*P.RUN_KEY).agg(F.max("since").alias("since")))
+    out = (page_counts.join(rec_counts, list(P.RUN_KEY), "left").join(since, list(P.RUN_KEY), "left"))
+    return out.select("task_name", "run_id", "since",
+                      F.col("pages_landed").cast("bigint"), F.col("pages_used").cast("bigint"),
+                      F.col("pages_unreadable").cast("bigint"),
+                      F.coalesce("records_kept", F.lit(0)).cast("bigint").alias("records_kept"),
+                      F.coalesce("records_rejected", F.lit(0)).cast("bigint").alias("records_rejected"),
+                      "newest_key")
