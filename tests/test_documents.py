@@ -53,3 +53,28 @@ def test_warehouse_documents_hold_exactly_the_non_null_columns(spark, odd):
     for k in got:
         assert sorted(map(json.dumps, got[k])) == sorted(map(json.dumps, expected[k]))
     assert docs.filter(F.col("doc").contains('"_id"')).count() == 0
+
+
+def test_status_changes_match_brute_force(spark):
+    import random
+
+    from patent_lake.plans.document_jobs import status_changes
+
+    rng = random.Random(7)
+    # made-up versions: one hot key over many runs, a few small keys
+    rows = []
+    uid = 0
+    for key, n in [(("HOT", "A"), 400), (("P1", "A"), 5), (("P2", None), 3), (("P3", "B"), 1)]:
+        for _ in range(n):
+            uid += 1
+            rows.append((uid, key[0], key[1], f"run-{rng.randint(0, 30):02d}", rng.randint(1, 3), rng.randint(0, 49),
+                         rng.choice(["1", "2", None])))
+    df = spark.createDataFrame(rows, "doc_uid long, pid string, pno string, run_id string, page int, pos int, lssc string")
+    got = sorted(r.doc_uid for r in status_changes(df, "lssc").collect())
+    want, by_key = [], {}
+    for r in sorted(rows, key=lambda r: (r[1], r[2] or "", r[3], r[4], r[5], r[0])):
+        k = (r[1], r[2])
+        if k not in by_key or by_key[k] != r[6]:
+            want.append(r[0])
+        by_key[k] = r[6]
+    assert got == sorted(want)
