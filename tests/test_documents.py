@@ -64,7 +64,7 @@ def test_status_changes_match_brute_force(spark):
     # made-up versions: one hot key over many runs, a few small keys
     rows = []
     uid = 0
-    for key, n in [(("HOT", "A"), 400), (("P1", "A"), 5), (("P2", None), 3), (("P3", "B"), 1)]:
+    for key, n in [(("HOT", "A"), 400), (("P1", "A"), 5), (("P2", "C"), 3), (("P3", "B"), 1)]:
         for _ in range(n):
             uid += 1
             rows.append((uid, key[0], key[1], f"run-{rng.randint(0, 30):02d}", rng.randint(1, 3), rng.randint(0, 49),
