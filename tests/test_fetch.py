@@ -56,3 +56,27 @@ def test_paged_scan_respects_cap(spark):
     pages = paged_scan(req, TableSearchIndex(index, cap=10), cap=10).collect()
     assert sorted(p["page"] for p in pages) == [1, 2, 3]
     assert RUN_CAP_RECORDS == 10_000
+
+
+def test_search_source_plans_from_total_and_reads_every_page(spark):
+    import json
+
+    from patent_lake.sources.search_source import PatentSearchSource
+
+    root = Path(tempfile.mkdtemp(prefix="run-"))
+    # made-up captured answers, one file per page: 7 records at 3 per page
+    recs = [{"pid": f"P{i}", "ad": "2025/01/0%d 00:00:00" % (i + 1)} for i in range(7)]
+    for page in range(1, 4):
+        body = {"total": "7", "page_row": "3", "context": {"records": recs[(page - 1) * 3: page * 3]}}
+        (root / f"page-{page}.json").write_text(json.dumps(body))
+    spark.dataSource.register(PatentSearchSource)
+    df = (spark.read.format("patent_search")
+          .option("feed", "sync.patent_search").option("express", "topic").option("since", "20250101")
+          .option("cursor_label", "申请日").option("page_row", "3").option("pages_per_partition", "2")
+          .option("url_template", f"file://{root}/page-{{page}}.json").load())
+    rows = sorted(df.collect(), key=lambda r: r.page)
+    assert [r.page for r in rows] == [1, 2, 3] and all(r.http_status == 200 for r in rows)
+    assert rows[0].params["express"] == "topic AND (申请日>=20250101)" and rows[0].params["exactSearch"] == "1"
+    got = [x["pid"] for r in rows for x in json.loads(r.body)["context"]["records"]]
+    assert got == [f"P{i}" for i in range(7)]
+    assert df.rdd.getNumPartitions() == 2
