@@ -8,16 +8,13 @@ harmless.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Ship this module's code with the task, so executors need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from patent_lake.session import ship_package
 
 
 def _open_fs(root: str):
@@ -36,6 +33,7 @@ def write_files(df: DataFrame, root: str, path_col: str, content_col: str) -> Da
     """Write ``content_col`` of each row to ``root/<path_col>``; returns the
     rows without the content, with ``path`` set to the full file path.
     Lazy: the files are written when the result is computed."""
+    ship_package(df.sparkSession)
     keep = [c for c in df.columns if c != content_col]
     out_schema = df.select(*keep).schema
     root = root.rstrip("/")

@@ -15,18 +15,16 @@ it twice, so a retried or re-evaluated plan does not fetch again.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Ship this module's code with the task, so executors need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from patent_lake.session import ship_package
+
 
 RESPONSE_FIELDS = [
     T.StructField("http_status", T.IntegerType()),
@@ -71,6 +69,7 @@ def http_get(requests: DataFrame, url_col: str = "url", params_col: str | None =
              extra_params: dict | None = None, headers: dict | None = None, concurrency: int = 8,
              timeout: float = 30.0, retries: int = 2, max_bytes: int = 16 << 20) -> DataFrame:
     """Fetch every request row; adds ``http_status``, ``body`` (bytes) and ``error``."""
+    ship_package(requests.sparkSession)
     out_schema = T.StructType(requests.schema.fields + RESPONSE_FIELDS)
     extra = dict(extra_params or {})
     hdrs = dict(headers or {})

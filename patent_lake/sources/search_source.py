@@ -1,6 +1,6 @@
 """The remote search API as a Spark data source.
 
-    spark.dataSource.register(PatentSearchSource)
+    register(spark)
     pages = (spark.read.format("patent_search")
              .option("base_url", "https://api.example.org")
              .option("feed", "sync.patent_search")
@@ -27,16 +27,13 @@ from __future__ import annotations
 
 import json
 import math
-import sys
 
-from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from patent_lake.feeds import FEEDS_BY_NAME, PAGE_ROW, RUN_CAP_RECORDS
+from patent_lake.session import ship_package
 from patent_lake.sources.http import _get
 
-# Ship this module's code with the task, so executors need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SCHEMA = "task_name string, page int, params map<string,string>, http_status int, body string, error string"
 
@@ -114,3 +111,10 @@ class PatentSearchSource(DataSource):
 
     def reader(self, schema) -> DataSourceReader:
         return SearchReader(dict(self.options))
+
+
+def register(spark) -> None:
+    """Register ``format("patent_search")`` with the session, shipping this
+    package to the executors that will read it."""
+    ship_package(spark)
+    spark.dataSource.register(PatentSearchSource)

@@ -61,7 +61,7 @@ def test_paged_scan_respects_cap(spark):
 def test_search_source_plans_from_total_and_reads_every_page(spark):
     import json
 
-    from patent_lake.sources.search_source import PatentSearchSource
+    from patent_lake.sources.search_source import register
 
     root = Path(tempfile.mkdtemp(prefix="run-"))
     # made-up captured answers, one file per page: 7 records at 3 per page
@@ -69,7 +69,7 @@ def test_search_source_plans_from_total_and_reads_every_page(spark):
     for page in range(1, 4):
         body = {"total": "7", "page_row": "3", "context": {"records": recs[(page - 1) * 3: page * 3]}}
         (root / f"page-{page}.json").write_text(json.dumps(body))
-    spark.dataSource.register(PatentSearchSource)
+    register(spark)
     df = (spark.read.format("patent_search")
           .option("feed", "sync.patent_search").option("express", "topic").option("since", "20250101")
           .option("cursor_label", "申请日").option("page_row", "3").option("pages_per_partition", "2")
