@@ -157,10 +157,7 @@ class Store:
         return self.spark.read.parquet(f"{self.path(name)}/{_SNAPSHOT_PREFIX}{latest}")
 
     def snapshot_or_seed(self, name: str, seed: DataFrame) -> DataFrame:
-        """The latest version of ``name``; when there is none, ``seed`` is
-        written as version 1 first."""
+        """The latest version of ``name``; before the first write, ``seed``
+        (typically the landed table the store starts from) stands in for it."""
         current = self.read_snapshot(name)
-        if current is not None:
-            return current
-        self.write_snapshot(seed, name)
-        return self.read_snapshot(name)
+        return seed if current is None else current

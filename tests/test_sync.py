@@ -22,8 +22,7 @@ class StopBeforeCursor(Store):
     failed = False
 
     def write_snapshot(self, df, name, buckets=None):
-        seeded = self.latest_version(name) is not None
-        if name == sync.CURSOR_TABLE and seeded and not StopBeforeCursor.failed:
+        if name == sync.CURSOR_TABLE and not StopBeforeCursor.failed:
             StopBeforeCursor.failed = True
             raise RuntimeError("stopped")
         return super().write_snapshot(df, name, buckets)
@@ -53,8 +52,8 @@ def test_rerun_after_stop_equals_clean_run(spark, odd, fresh_store):
     stopped = fresh_store(StopBeforeCursor)
     with pytest.raises(RuntimeError):
         run(stopped, t, "sync.patent_search")
-    # the cursor table still holds the seed, so nothing was skipped
-    assert rows(stopped.read_snapshot(sync.CURSOR_TABLE)) == rows(t.sync_task)
+    # no cursor was stored, so the rerun starts from the landed cursor table
+    assert stopped.read_snapshot(sync.CURSOR_TABLE) is None
     again = run(Store(spark, stopped.root), t, "sync.patent_search")
 
     assert rows(again.documents) == rows(clean_result.documents)
