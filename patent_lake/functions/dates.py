@@ -43,3 +43,10 @@ def cursor_to_date(c: Column | str) -> Column:
 def previous_day_key(ts: Column | str) -> Column:
     """The calendar day before the timestamp's date, as ``yyyyMMdd``."""
     return F.date_format(F.date_sub(F.to_date(_col(ts)), 1), CURSOR_FORMAT)
+
+
+def stamp(as_of) -> Column:
+    """A run time as a zone-less timestamp literal, like the stored audit
+    columns; ``as_of`` is a naive datetime (UTC by convention) or its text."""
+    text = as_of if isinstance(as_of, str) else as_of.isoformat(sep=" ")
+    return F.lit(text).cast("timestamp_ntz")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patent_lake.functions.dates import cursor_to_date
+from patent_lake.functions.dates import cursor_to_date, stamp
 
 
 def attach_cursor(df: DataFrame, task: DataFrame, require: bool = True) -> DataFrame:
@@ -57,7 +57,7 @@ def apply_cursor(task: DataFrame, advanced: DataFrame, as_of) -> DataFrame:
     new = advanced.select("task_name", "new_max_dt").dropDuplicates(["task_name"])
     changed = F.coalesce(F.col("new_max_dt") != F.col("max_dt"), F.col("new_max_dt").isNotNull() & F.col("max_dt").isNull())
     return (task.join(new, "task_name", "left")
-            .withColumn("update_time", F.when(changed, F.lit(as_of).cast("timestamp")).otherwise(F.col("update_time")))
+            .withColumn("update_time", F.when(changed, stamp(as_of)).otherwise(F.col("update_time")))
             .withColumn("max_dt", F.coalesce("new_max_dt", "max_dt"))
             .drop("new_max_dt")
             .select(*task.columns))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patent_lake.functions.dates import stamp
+
 FLAGS = ("patent_detail_status", "legal_detail_status")
 WORK_KEY = ("pid", "pno")
 WORK_COLUMNS = ("pid", "pno", *FLAGS, "create_time", "update_time")
@@ -66,6 +68,6 @@ def mark_done(work: DataFrame, done_pids: DataFrame, flag: str, as_of) -> DataFr
     hit = F.col("_done_pid").isNotNull()
     changed = hit & ~F.coalesce(F.col(flag) == 1, F.lit(False))
     return (work.join(done, work["pid"] == done["_done_pid"], "left")
-            .withColumn("update_time", F.when(changed, F.lit(as_of).cast("timestamp")).otherwise(F.col("update_time")))
+            .withColumn("update_time", F.when(changed, stamp(as_of)).otherwise(F.col("update_time")))
             .withColumn(flag, F.when(hit, F.lit(1)).otherwise(F.col(flag)).cast("int"))
             .select(*work.columns))

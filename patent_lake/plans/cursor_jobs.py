@@ -114,8 +114,8 @@ def plan_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages each landed run must fetch, from the total on its first page.
     Runs without a readable total are written to the store as errors."""
     plan, errors = P.plan_pages(Tables(spark, tables_dir).search_pages)
-    Store.for_session(spark, tables_dir).write_runs(errors.withColumn("run_id_", F.lit("plan")),
-                                                    "plan_errors", "run_id_")
+    Store.for_session(spark, tables_dir).write_runs(errors.withColumn("batch_id", F.lit("plan")),
+                                                    "plan_errors", "batch_id")
     return plan
 
 

@@ -26,6 +26,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patent_lake.functions.dates import stamp
+
 from patent_lake.feeds import FEEDS_BY_NAME, Feed
 from patent_lake.functions import json as J
 from patent_lake.operators import assets as A
@@ -118,8 +120,8 @@ def sync_feed(store: Store, pages: DataFrame, cursor_table: DataFrame, feed: Fee
         keys = docs.filter("pid IS NOT NULL AND pno IS NOT NULL").select("pid", "pno")
         now = run_time()
         new = (WT.new_work_rows(keys, work)
-               .withColumn("create_time", F.lit(now).cast("timestamp"))
-               .withColumn("update_time", F.lit(now).cast("timestamp")))
+               .withColumn("create_time", stamp(now))
+               .withColumn("update_time", stamp(now)))
         store.write_snapshot(work.select(*WT.WORK_COLUMNS).unionByName(new), WORK_TABLE)
 
     first_bad = unreadable.groupBy(*P.RUN_KEY).agg(F.min("page").alias("first_bad_page"))

@@ -12,6 +12,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patent_lake.functions.dates import stamp
+
 from patent_lake.feeds import MAIN_FEED
 from patent_lake.operators import worktable as WT
 from patent_lake.plans.landed import main_feed_documents
@@ -66,7 +68,7 @@ def derive_work_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = t.sub_task.select(*WT.WORK_COLUMNS)
     new = WT.new_work_rows(document_keys(t), work)
     now = run_time()
-    stamped = (new.withColumn("create_time", F.lit(now).cast("timestamp"))
-               .withColumn("update_time", F.lit(now).cast("timestamp")))
+    stamped = (new.withColumn("create_time", stamp(now))
+               .withColumn("update_time", stamp(now)))
     store.write_snapshot(work.unionByName(stamped), WORK_TABLE)
     return new
