@@ -30,9 +30,19 @@ RESPONSE_FIELDS = [
     T.StructField("http_status", T.IntegerType()),
     T.StructField("body", T.BinaryType()),
     T.StructField("error", T.StringType()),
+    T.StructField("fetched_at", T.TimestampNTZType()),
 ]
 
 
+def _fetched(url, params, extra, headers, timeout, retries, max_bytes):
+    import datetime as dt
+
+    if url is None:
+        return None, None, "no URL", dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    status, body, error = _get(url, params, extra, headers, timeout, retries, max_bytes)
+    return status, body, error, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 def _get(url: str, params: dict | None, extra: dict, headers: dict, timeout: float,
          retries: int, max_bytes: int) -> tuple[int | None, bytes | None, str | None]:
     import time
@@ -68,7 +78,8 @@ def _get(url: str, params: dict | None, extra: dict, headers: dict, timeout: flo
 def http_get(requests: DataFrame, url_col: str = "url", params_col: str | None = "params",
              extra_params: dict | None = None, headers: dict | None = None, concurrency: int = 8,
              timeout: float = 30.0, retries: int = 2, max_bytes: int = 16 << 20) -> DataFrame:
-    """Fetch every request row; adds ``http_status``, ``body`` (bytes) and ``error``."""
+    """Fetch every request row; adds ``http_status``, ``body`` (bytes),
+    ``error`` and ``fetched_at`` (UTC, without zone)."""
     ship_package(requests.sparkSession)
     out_schema = T.StructType(requests.schema.fields + RESPONSE_FIELDS)
     extra = dict(extra_params or {})
@@ -81,13 +92,13 @@ def http_get(requests: DataFrame, url_col: str = "url", params_col: str | None =
                 params = batch.column(params_col).to_pylist() if params_col else [None] * len(urls)
                 params = [dict(p) if p is not None else None for p in params]
                 results = list(pool.map(
-                    lambda up: (None, None, "no URL") if up[0] is None else
-                    _get(up[0], up[1], extra, hdrs, timeout, retries, max_bytes),
+                    lambda up: _fetched(up[0], up[1], extra, hdrs, timeout, retries, max_bytes),
                     zip(urls, params)))
                 cols = [batch.column(i) for i in range(batch.num_columns)]
                 cols.append(pa.array([r[0] for r in results], pa.int32()))
                 cols.append(pa.array([r[1] for r in results], pa.binary()))
                 cols.append(pa.array([r[2] for r in results], pa.string()))
+                cols.append(pa.array([r[3] for r in results], pa.timestamp("us")))
                 names = batch.schema.names + [f.name for f in RESPONSE_FIELDS]
                 yield pa.RecordBatch.from_arrays(cols, names=names)
         # the pool's context exit waits for every download of the partition

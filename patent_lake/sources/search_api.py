@@ -32,14 +32,28 @@ class HttpTransport:
     """Requests sent to ``base_url + endpoint`` from the executors."""
 
     def __init__(self, base_url: str, credentials: dict | None = None, concurrency: int = 1,
-                 partitions: int | None = None):
+                 partitions: int | None = None, url_template: str | None = None):
         self.base_url = base_url.rstrip("/")
         self.credentials = dict(credentials or {})
         self.concurrency = concurrency
         self.partitions = partitions
+        self.url_template = url_template
+
+    def _url(self):
+        if self.url_template is None:
+            return F.concat(F.lit(self.base_url), F.col("endpoint"))
+        # captured answers stored one file per feed and page
+        parts = self.url_template.replace("{page}", "\u0000page\u0000").replace("{task}", "\u0000task\u0000")
+        cols = []
+        for i, piece in enumerate(parts.split("\u0000")):
+            if i % 2 == 0:
+                cols.append(F.lit(piece))
+            else:
+                cols.append(F.col("params")["page"] if piece == "page" else F.col("task_name"))
+        return F.concat(*cols)
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        reqs = requests.withColumn("url", F.concat(F.lit(self.base_url), F.col("endpoint")))
+        reqs = requests.withColumn("url", self._url())
         if self.partitions:
             reqs = reqs.repartition(self.partitions)
         got = http_get(reqs, "url", "params", extra_params=self.credentials, concurrency=self.concurrency)
@@ -93,6 +107,7 @@ class TableSearchIndex:
         return (j.withColumn("http_status", F.when(ok, 200).otherwise(400).cast("int"))
                 .withColumn("body", F.when(ok, body))
                 .withColumn("error", F.when(~ok, F.lit("bad request")))
+                .withColumn("fetched_at", F.localtimestamp())
                 .drop("_since", "_page", "_row", "_total", "_recs"))
 
 
@@ -112,6 +127,7 @@ class TableDetailAnswers:
                           & (requests["params"]["pid"] == self.latest["_pid"]), "left")
         return (j.withColumn("http_status", F.col("_status"))
                 .withColumn("body", F.col("_body"))
+                .withColumn("fetched_at", F.localtimestamp())
                 .withColumn("error", F.when(F.col("_pid").isNull(), F.lit("no answer"))
                             .when(~F.col("_status").between(200, 299),
                                   F.concat(F.lit("HTTP "), F.col("_status").cast("string"))))
@@ -150,4 +166,4 @@ def paged_scan(first_requests: DataFrame, transport, land=None, cap: int = RUN_C
             .withColumn("params", with_page("params", F.col("page"))))
     more = transport.answer(rest.drop("page")).withColumn(
         "page", F.col("params")["page"].cast("int"))
-    return first.unionByName(more)
+    return first.unionByName(more, allowMissingColumns=True)
