@@ -77,9 +77,15 @@ def _get(url: str, params: dict | None, extra: dict, headers: dict, timeout: flo
 
 def http_get(requests: DataFrame, url_col: str = "url", params_col: str | None = "params",
              extra_params: dict | None = None, headers: dict | None = None, concurrency: int = 8,
-             timeout: float = 30.0, retries: int = 2, max_bytes: int = 16 << 20) -> DataFrame:
+             timeout: float = 30.0, retries: int = 2, max_bytes: int = 16 << 20,
+             rows_per_batch: int = 64) -> DataFrame:
     """Fetch every request row; adds ``http_status``, ``body`` (bytes),
-    ``error`` and ``fetched_at`` (UTC, without zone)."""
+    ``error`` and ``fetched_at`` (UTC, without zone).
+
+    Answers go back to Spark in slices of ``rows_per_batch`` requests, so an
+    output batch holds at most ``rows_per_batch x max_bytes`` of bodies
+    however large the input batch is.
+    """
     ship_package(requests.sparkSession)
     out_schema = T.StructType(requests.schema.fields + RESPONSE_FIELDS)
     extra = dict(extra_params or {})
@@ -87,20 +93,22 @@ def http_get(requests: DataFrame, url_col: str = "url", params_col: str | None =
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(max_workers=concurrency) as pool:
-            for batch in batches:
-                urls = batch.column(url_col).to_pylist()
-                params = batch.column(params_col).to_pylist() if params_col else [None] * len(urls)
-                params = [dict(p) if p is not None else None for p in params]
-                results = list(pool.map(
-                    lambda up: _fetched(up[0], up[1], extra, hdrs, timeout, retries, max_bytes),
-                    zip(urls, params)))
-                cols = [batch.column(i) for i in range(batch.num_columns)]
-                cols.append(pa.array([r[0] for r in results], pa.int32()))
-                cols.append(pa.array([r[1] for r in results], pa.binary()))
-                cols.append(pa.array([r[2] for r in results], pa.string()))
-                cols.append(pa.array([r[3] for r in results], pa.timestamp("us")))
-                names = batch.schema.names + [f.name for f in RESPONSE_FIELDS]
-                yield pa.RecordBatch.from_arrays(cols, names=names)
+            for whole in batches:
+                for start in range(0, whole.num_rows, rows_per_batch):
+                    batch = whole.slice(start, rows_per_batch)
+                    urls = batch.column(url_col).to_pylist()
+                    params = batch.column(params_col).to_pylist() if params_col else [None] * len(urls)
+                    params = [dict(p) if p is not None else None for p in params]
+                    results = list(pool.map(
+                        lambda up: _fetched(up[0], up[1], extra, hdrs, timeout, retries, max_bytes),
+                        zip(urls, params)))
+                    cols = [batch.column(i) for i in range(batch.num_columns)]
+                    cols.append(pa.array([r[0] for r in results], pa.int32()))
+                    cols.append(pa.array([r[1] for r in results], pa.binary()))
+                    cols.append(pa.array([r[2] for r in results], pa.string()))
+                    cols.append(pa.array([r[3] for r in results], pa.timestamp("us")))
+                    names = batch.schema.names + [f.name for f in RESPONSE_FIELDS]
+                    yield pa.RecordBatch.from_arrays(cols, names=names)
         # the pool's context exit waits for every download of the partition
 
     return requests.mapInArrow(fetch, out_schema)
