@@ -31,6 +31,7 @@ JOBS = {
     "drone_topic_search": warehouse_jobs.drone_topic_search,
     "drone_patents_by_year": warehouse_jobs.drone_patents_by_year,
     "tokenize_text": warehouse_jobs.tokenize_text,
+    "ipc_subclass_counts": warehouse_jobs.ipc_subclass_counts,
     "rows_to_documents": warehouse_jobs.rows_to_documents,
     "export_ods_delimited": ods_jobs.export_ods_delimited,
     "load_ods": ods_jobs.load_ods,
@@ -42,6 +43,7 @@ JOBS = {
     "dedupe_work_rows": work_jobs.dedupe_work_rows,
     "delete_finished_work_rows": work_jobs.delete_finished_work_rows,
     "work_status_summary": work_jobs.work_status_summary,
+    "pending_work_by_month": work_jobs.pending_work_by_month,
     "derive_work_rows": work_jobs.derive_work_rows,
     "detail_fetch_errors": detail_jobs.detail_fetch_errors,
     "latest_legal_event": detail_jobs.latest_legal_event,

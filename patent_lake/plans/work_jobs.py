@@ -72,3 +72,14 @@ def derive_work_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
                .withColumn("update_time", stamp(now)))
     store.write_snapshot(work.unionByName(stamped), WORK_TABLE)
     return new
+
+
+def pending_work_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enrichment backlog by age: per detail endpoint and month in which
+    the work key was first created, the keys still pending."""
+    rows, _rejected = WT.dedupe_work_rows(Tables(spark, tables_dir).sub_task)
+    month = F.date_format("create_time", "yyyy-MM")
+    catalog = rows.filter("patent_detail_status = 0").select(F.lit("catalog").alias("endpoint"), month.alias("month"))
+    legal = rows.filter("legal_detail_status = 0").select(F.lit("law").alias("endpoint"), month.alias("month"))
+    return (catalog.unionByName(legal).groupBy("endpoint", "month")
+            .agg(F.count(F.lit(1)).alias("pending_keys")))
