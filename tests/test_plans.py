@@ -41,3 +41,14 @@ def test_feed_filter_reaches_the_scan(spark, sf001):
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = plan_text(JOBS["work_status_summary"](spark, sf001))
     assert "ReadSchema: struct<pid:string,pno:string,patent_detail_status:int,legal_detail_status:int>" in plan
+
+
+def test_latest_copy_is_limited_before_the_shuffle(spark, sf001):
+    plan = plan_text(JOBS["records_since_cursor"](spark, sf001))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_hot_keys_aggregate_partially(spark, sf001):
+    for name in ("applicant_portfolio", "latest_legal_event", "duplicate_images"):
+        plan = plan_text(JOBS[name](spark, sf001))
+        assert "partial_" in plan, name
