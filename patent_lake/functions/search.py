@@ -23,8 +23,9 @@ from patent_lake.functions.text import split_trimmed
 # The thirteen drone terms of the topic search, in the order the search
 # expression lists them.
 DRONE_TERMS = (
-    "无人驾驶飞机", "无人机", "unmanned aerial vehicle", "drone", "无人飞机", "UAV", "unmanned drone",
-    "不载人飞机", "无人驾驶飞行器", "无人飞行器", "无人直升机", "无人直升飞机", "无人飞行系统",
+    "无人驾驶飞机", "无人机", "unmanned aerial vehicle", "drone", "无人飞机", "UAV",
+    "unmanned drone", "不载人飞机", "无人驾驶飞行器", "无人飞行器", "无人直升机", "无人直升飞机",
+    "无人飞行系统",
 )
 # The "unmanned" and "aircraft" term groups: a text matches when it holds a
 # term of each group.

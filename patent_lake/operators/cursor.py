@@ -55,7 +55,8 @@ def apply_cursor(task: DataFrame, advanced: DataFrame, as_of) -> DataFrame:
     """The cursor table with advanced cursors stored; ``update_time`` moves
     only on rows whose cursor changed."""
     new = advanced.select("task_name", "new_max_dt").dropDuplicates(["task_name"])
-    changed = F.coalesce(F.col("new_max_dt") != F.col("max_dt"), F.col("new_max_dt").isNotNull() & F.col("max_dt").isNull())
+    changed = F.coalesce(F.col("new_max_dt") != F.col("max_dt"),
+                         F.col("new_max_dt").isNotNull() & F.col("max_dt").isNull())
     return (task.join(new, "task_name", "left")
             .withColumn("update_time", F.when(changed, stamp(as_of)).otherwise(F.col("update_time")))
             .withColumn("max_dt", F.coalesce("new_max_dt", "max_dt"))

@@ -2,8 +2,17 @@
 
 from __future__ import annotations
 
-from patent_lake.plans import (asset_jobs, cursor_jobs, detail_jobs, document_jobs, fetch_jobs, ods_jobs, sync, warehouse_jobs,
-                               work_jobs)
+from patent_lake.plans import (
+    asset_jobs,
+    cursor_jobs,
+    detail_jobs,
+    document_jobs,
+    fetch_jobs,
+    ods_jobs,
+    sync,
+    warehouse_jobs,
+    work_jobs,
+)
 from patent_lake.streaming import assets as asset_stream
 from patent_lake.streaming import cursor as cursor_stream
 

@@ -26,6 +26,7 @@ SCHEMA = T.StructType([
 
 
 def test_rows_to_documents_renames_id_and_drops_nulls(spark):
+    # a made-up row; "secret" is a placeholder value of an ignored column
     rows = [("K1", None, "", "secret", (7, [(1, 0.5), (2, None)]), {"a": 1})]
     df = spark.createDataFrame(rows, SCHEMA)
     doc = json.loads(df.select(to_document(SCHEMA, frozenset({"skip"}))).first()[0])

@@ -55,6 +55,7 @@ def test_split_trimmed_uses_unicode_space(spark):
 
 
 def test_topic_predicates(spark):
+    # made-up titles, abstracts and classes
     rows = [
         ("uav frame", None, None, None, None, None, None),          # English term, any case
         ("无人机系统", None, None, None, None, None, None),           # Chinese term

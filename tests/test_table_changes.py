@@ -17,6 +17,7 @@ from patent_lake.sinks.store import Store
 from patent_lake.sources.documents import documents_to_rows, warehouse_schema
 from patent_lake.streaming.fan_out import start_fan_out
 
+# All rows below are made up for the tests: patent keys, values and times.
 ROWS = "pid string, pno string, v string, n int"
 
 

@@ -29,6 +29,7 @@ def test_load_file_round_trip(spark, odd):
 
 def test_unsafe_values_are_quarantined(spark):
     cols = ", ".join(f"`{c}` string" for c in ODS_COLUMNS)
+    # made-up warehouse rows, some holding separators
     base = {c: "x" for c in ODS_COLUMNS}
     rows = [dict(base, pid="A"), dict(base, pid="B", tic="a\u0001b"), dict(base, pid="C", tie="\\N"),
             dict(base, pid="D", abso=None, pno="")]
