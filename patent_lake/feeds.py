@@ -69,5 +69,36 @@ ODS_COLUMNS: tuple[str, ...] = (
     "aspac", "cln", "lsbcn", "highpat", "citnto", "awgdo", "awto", "awyo",
 )
 ODS_KEY = ("pid", "pno")
+
+# What each warehouse column holds, stored as the column comment.
+ODS_COMMENTS = {
+    "pid": "patent id", "pno": "original document number",
+    "tic": "title, Chinese", "tie": "title, English", "tio": "title, original",
+    "ano": "application number", "ad": "application date", "pd": "publication date", "pk": "document kind",
+    "apo": "applicant, original", "ape": "applicant, English", "apc": "applicant, Chinese",
+    "ipc": "IPC classes joined by ';'", "lc": "Locarno class", "vu": "patent strength",
+    "abso": "abstract, original", "abse": "abstract, English", "absc": "abstract, Chinese",
+    "IMGTITLE": "thumbnail", "IMGNAME": "thumbnail name",
+    "lssc": "current rights status code", "lsscn": "current rights status, Chinese",
+    "pdt": "patent type: 1 invention, 2 utility model, 3 design",
+    "debec": "brief description, Chinese", "debeo": "brief description, original",
+    "debee": "brief description, English",
+    "IMGO": "original image URL", "pdfexist": "whether a PDF exists",
+    "ans": "standard application number", "pns": "standard publication number",
+    "sfpns": "representative document number",
+    "imglisttitle": "thumbnail list", "imglistname": "thumbnail list names",
+    "inc": "inventor, Chinese", "ine": "inventor, English", "ino": "inventor, original",
+    "agc": "agent, Chinese", "age": "agent, English", "ago": "agent, original",
+    "asc": "patentee, Chinese", "ase": "patentee, English", "aso": "patentee, original",
+    "exc": "examiner, Chinese", "exe": "examiner, English", "exo": "examiner, original",
+    "crc": "agency, Chinese", "cre": "agency, English", "cro": "agency, original", "cri": "agency code",
+    "tcc": "count of transfers", "pcc": "count of licences", "ppc": "count of pledges",
+    "pinc": "count of invalidations", "plic": "count of lawsuits",
+    "depc": "description page count", "pct": "PCT",
+    "ap1ado": "applicant address", "apac": "applicant region", "as1ado": "patentee address", "rd": "lapse date",
+    "aspo": "current holder", "asp1ado": "current holder address", "aspac": "current holder region",
+    "cln": "claim count", "lsbcn": "second-level legal status", "highpat": "high-value marker",
+    "citnto": "emerging industry", "awgdo": "award level", "awto": "award name", "awyo": "award edition",
+}
 # Buckets of the keyed warehouse table, hashed on pid.
 ODS_BUCKETS = 4

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patent_lake.feeds import ODS_BUCKETS, ODS_COLUMNS, ODS_KEY
+from patent_lake.feeds import ODS_BUCKETS, ODS_COLUMNS, ODS_COMMENTS, ODS_KEY
 from patent_lake.operators import warehouse as W
 from patent_lake.plans.landed import main_feed_documents
 from patent_lake.sinks.store import Store
@@ -81,6 +81,6 @@ def load_ods(spark: SparkSession, tables_dir: str, buckets: int = ODS_BUCKETS) -
     current = store.snapshot_or_seed(ODS_TABLE, t.ods_patent.select(*ODS_COLUMNS).dropDuplicates(list(ODS_KEY)))
     rows, rejected = latest_documents(main_feed_documents(t))
     store.write_runs(rejected.select("doc_uid", "run_id", "page", "pos", "pid", "pno"), "ods_load_rejected")
-    updated = W.upsert(current, rows, ODS_KEY)
+    updated = W.with_comments(W.upsert(current, rows, ODS_KEY), ODS_COMMENTS)
     store.write_snapshot(updated, ODS_TABLE, buckets=(buckets, "pid"))
     return store.read_snapshot(ODS_TABLE)

@@ -86,3 +86,11 @@ def test_rights_history_starts_every_key(spark, odd):
     hist = document_jobs.rights_status_history(spark, odd)
     firsts = hist.groupBy("pid", "pno").agg(F.min("doc_uid").alias("d"))
     assert firsts.count() == hist.select("pid", "pno").distinct().count()
+
+
+def test_loaded_warehouse_keeps_column_comments(spark, sf001):
+    from patent_lake.feeds import ODS_COMMENTS
+
+    table = ods_jobs.load_ods(spark, sf001)
+    comments = {f.name: f.metadata.get("comment") for f in table.schema.fields}
+    assert comments == ODS_COMMENTS
