@@ -27,6 +27,9 @@ from patent_lake.sinks.store import Store
 from patent_lake.sources.search_api import paged_scan
 
 LANDED_PAGES = "landed/search_pages"
+# First pages land here before planning, apart from the full run, so the
+# full run's write never replaces files it is still reading.
+LANDED_FIRST_PAGES = "landed/first_pages"
 LANDED_ANSWERS = "landed/detail_responses"
 PAGE_COLUMNS = ("page_uid", "run_id", "task_name", "page", "params", "http_status", "fetched_at", "body")
 
@@ -36,14 +39,16 @@ def _uid(*cols) -> F.Column:
     return F.xxhash64(*cols)
 
 
-def land_pages(store: Store, pages: DataFrame, run_id: str) -> DataFrame:
+def land_pages(store: Store, pages: DataFrame, run_id: str, table: str = LANDED_PAGES) -> DataFrame:
     """Write fetched pages under ``run_id`` (replacing an earlier attempt of
     the run) and return them as landed rows."""
     rows = (pages.withColumn("run_id", F.lit(run_id))
             .withColumn("page_uid", _uid(F.col("run_id"), F.col("task_name"), F.col("page")))
             .select(*PAGE_COLUMNS))
-    store.write_runs(rows, LANDED_PAGES)
-    return store.read(LANDED_PAGES, rows.schema).filter(F.col("run_id") == run_id).select(*PAGE_COLUMNS)
+    store.write_runs(rows, table, ("task_name", "run_id"))
+    tasks = rows.select("task_name").distinct()
+    return (store.read(table, rows.schema).filter(F.col("run_id") == run_id)
+            .join(tasks, "task_name", "left_semi").select(*PAGE_COLUMNS))
 
 
 def fetch_and_sync(spark: SparkSession, store: Store, task_name: str, topic: str, transport, run_id: str,
@@ -61,11 +66,11 @@ def fetch_and_sync(spark: SparkSession, store: Store, task_name: str, topic: str
                .filter(F.col("params")["express"].isNotNull()))
 
     def land_first(first: DataFrame) -> DataFrame:
-        landed = land_pages(store, first.drop("endpoint", "error"), run_id)
+        landed = land_pages(store, first.drop("endpoint", "error"), run_id, LANDED_FIRST_PAGES)
         return landed.withColumn("endpoint", F.lit(feed.path)).withColumn("error", F.lit(None).cast("string"))
 
-    # page 1 lands first; the full run then replaces the run's partition,
-    # re-using the landed page 1 instead of fetching it again
+    # page 1 lands first and is planned from; the full run re-uses that
+    # landed copy instead of fetching page 1 again
     pages = paged_scan(request, transport, land=land_first)
     landed = land_pages(store, pages.drop("endpoint", "error", "page_uid", "run_id"), run_id)
     work = None

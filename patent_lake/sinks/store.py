@@ -100,11 +100,13 @@ class Store:
 
     # -- run-partitioned tables ---------------------------------------------
 
-    def write_runs(self, df: DataFrame, name: str, partition_col: str = "run_id") -> None:
-        """Write rows partitioned by run; the runs present are replaced, others kept."""
+    def write_runs(self, df: DataFrame, name: str, partition_col: str | tuple[str, ...] = "run_id") -> None:
+        """Write rows partitioned by run (or by several columns); the
+        partitions present are replaced, others kept."""
+        cols = (partition_col,) if isinstance(partition_col, str) else tuple(partition_col)
         (df.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col)
+         .partitionBy(*cols)
          .parquet(self.path(name)))
 
     def read(self, name: str, schema=None) -> DataFrame:
