@@ -52,18 +52,17 @@ def paged_api_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     index = landed_index(t).withColumn("run_id", F.lit("index"))
     store.write_runs(index, "search_index")
     transport = TableSearchIndex(store.read("search_index", index.schema).drop("run_id"))
-    schema_probe = transport.answer(requests.limit(0)).withColumn("page", F.lit(1))
 
     def land_first(df: DataFrame) -> DataFrame:
-        store.write_runs(df.withColumn("run_id", F.lit("first")), SCANNED_PAGES)
-        return store.read(SCANNED_PAGES, schema_probe.withColumn("run_id", F.lit("x")).schema) \
-            .filter(F.col("run_id") == "first").drop("run_id")
+        rows = df.withColumn("run_id", F.lit("first"))
+        store.write_runs(rows, "scanned_first_pages")
+        return store.read("scanned_first_pages", rows.schema).filter(F.col("run_id") == "first").drop("run_id")
 
     pages = paged_scan(requests, transport, land=land_first)
     out = pages.select("task_name", "endpoint", "page", "params", "http_status", "body", "error")
-    store.write_runs(out.withColumn("run_id", F.lit("scan")), SCANNED_PAGES)
-    return (store.read(SCANNED_PAGES, out.withColumn("run_id", F.lit("x")).schema)
-            .filter(F.col("run_id") == "scan").drop("run_id"))
+    rows = out.withColumn("run_id", F.lit("scan"))
+    store.write_runs(rows, SCANNED_PAGES)
+    return store.read(SCANNED_PAGES, rows.schema).filter(F.col("run_id") == "scan").drop("run_id")
 
 
 def detail_requests(work: DataFrame) -> DataFrame:
@@ -94,9 +93,9 @@ def fetch_details_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                      for x in (F.lit(k), F.lit(v))]),
                                       F.col("endpoint_name")).alias("path"),
                          "pid", "params", "http_status", "body", "error")
-    store.write_runs(out.withColumn("run_id", F.lit("fetch")), DETAIL_FETCHES)
-    return (store.read(DETAIL_FETCHES, out.withColumn("run_id", F.lit("x")).schema)
-            .filter(F.col("run_id") == "fetch").drop("run_id"))
+    rows = out.withColumn("run_id", F.lit("fetch"))
+    store.write_runs(rows, DETAIL_FETCHES)
+    return store.read(DETAIL_FETCHES, rows.schema).filter(F.col("run_id") == "fetch").drop("run_id")
 
 
 def main_feed_index(t: Tables) -> DataFrame:
