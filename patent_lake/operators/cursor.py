@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patent_lake.functions.dates import cursor_to_date, stamp
+from patent_lake.operators.prefix import running_before
 
 
 def attach_cursor(df: DataFrame, task: DataFrame, require: bool = True) -> DataFrame:
@@ -72,7 +73,8 @@ def cursor_history(records: DataFrame) -> DataFrame:
     A whole feed is never sorted in one task. Records of one page are
     contiguous in arrival order, so the work splits in two: inside each page
     (at most a page of rows) the place and the earlier in-page maximum; across
-    pages a running count and maximum over one summary row per page.
+    pages a running count and maximum over one summary row per page, computed
+    as a distributed prefix scan (``running_before``).
     """
     dated = records.filter(F.col("date_key").isNotNull()).select(
         "task_name", "page_uid", "fetched_at", "pos", "date_key")
@@ -83,12 +85,8 @@ def cursor_history(records: DataFrame) -> DataFrame:
             .withColumn("prior_in_page", F.max("date_key").over(before_in_page)))
     per_page = (dated.groupBy("task_name", "page_uid", "fetched_at")
                 .agg(F.count(F.lit(1)).alias("n"), F.max("date_key").alias("page_max")))
-    across = (Window.partitionBy("task_name").orderBy("fetched_at", "page_uid")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    pages = (per_page
-             .withColumn("offset", F.coalesce(F.sum("n").over(across), F.lit(0)))
-             .withColumn("prior_pages", F.max("page_max").over(across))
-             .select("page_uid", "offset", "prior_pages"))
+    pages = (running_before(per_page, ["task_name"], ["fetched_at", "page_uid"], "n", "page_max")
+             .select("page_uid", F.col("sum_before").alias("offset"), F.col("max_before").alias("prior_pages")))
     out = rows.join(pages, "page_uid")
     prior = F.greatest("prior_pages", "prior_in_page")
     return (out.filter(prior.isNull() | (F.col("date_key") > prior))

@@ -110,3 +110,21 @@ def test_fan_out_routes_each_batch_once(spark):
     start_fan_out(src(), store, "demo", routes).awaitTermination()
     assert store.read("all").count() == 3
     assert sorted(r.k for r in store.read("evens").collect()) == ["b", "c"]
+
+
+def test_running_before_matches_python(spark):
+    import random
+
+    from patent_lake.operators.prefix import running_before
+
+    rng = random.Random(3)
+    # made-up pages of three feeds, one holding most of them
+    rows = [(rng.choice(["hot", "hot", "hot", "a", "b"]), i, rng.randint(0, 50), f"2020{rng.randint(1, 12):02d}")
+            for i in range(600)]
+    df = spark.createDataFrame(rows, "g string, o int, n int, d string")
+    got = {r.o: (r.sum_before, r.max_before) for r in running_before(df, ["g"], ["o"], "n", "d", slices=7).collect()}
+    state = {}
+    for g, o, n, d in sorted(rows, key=lambda r: (r[0], r[1])):
+        s, m = state.get(g, (0, None))
+        assert got[o] == (s, m)
+        state[g] = (s + n, d if m is None else max(m, d))
