@@ -10,6 +10,8 @@ Jobs write into one root folder on shared storage:
   a whole: each change writes a new numbered version next to the old one
   and readers take the highest complete version, so a job never overwrites
   a path it is reading and a crash mid-write leaves the last version intact.
+  Each table has one writer at a time; a second writer racing for the same
+  version number fails instead of overwriting it.
 
 The root comes from the session: ``spark.patent_lake.store`` when set,
 otherwise a folder under ``spark.checkpoint.dir``. On a local master with
