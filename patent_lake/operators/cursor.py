@@ -80,11 +80,15 @@ def cursor_history(records: DataFrame) -> DataFrame:
         "task_name", "page_uid", "fetched_at", "pos", "date_key")
     in_page = Window.partitionBy("page_uid").orderBy("pos")
     before_in_page = in_page.rowsBetween(Window.unboundedPreceding, -1)
+    whole_page = Window.partitionBy("page_uid")
+    # one pass over the records: both the page summaries and the rows come
+    # from this windowed frame, so its exchange is shared, not recomputed
     rows = (dated
             .withColumn("idx", F.row_number().over(in_page))
-            .withColumn("prior_in_page", F.max("date_key").over(before_in_page)))
-    per_page = (dated.groupBy("task_name", "page_uid", "fetched_at")
-                .agg(F.count(F.lit(1)).alias("n"), F.max("date_key").alias("page_max")))
+            .withColumn("prior_in_page", F.max("date_key").over(before_in_page))
+            .withColumn("n", F.count(F.lit(1)).over(whole_page))
+            .withColumn("page_max", F.max("date_key").over(whole_page)))
+    per_page = rows.filter("idx = 1").select("task_name", "page_uid", "fetched_at", "n", "page_max")
     pages = (running_before(per_page, ["task_name"], ["fetched_at", "page_uid"], "n", "page_max")
              .select("page_uid", F.col("sum_before").alias("offset"), F.col("max_before").alias("prior_pages")))
     out = rows.join(pages, "page_uid")
