@@ -25,14 +25,21 @@ def parse_record_date(c: Column | str) -> Column:
     return F.try_to_timestamp(_col(c), F.lit(RECORD_DATE_FORMAT))
 
 
+def record_day(c: Column | str) -> Column:
+    """The calendar day of a ``yyyy/MM/dd HH:mm:ss`` text, NULL when the text
+    is not a real time. The whole text is validated, time included; no
+    time zone is involved, so the day never shifts with the session zone."""
+    return F.try_to_date(_col(c), RECORD_DATE_FORMAT)
+
+
 def date_key(c: Column | str) -> Column:
     """Record date text to its ``yyyyMMdd`` cursor key, NULL when unreadable."""
-    return F.date_format(parse_record_date(c), CURSOR_FORMAT)
+    return F.date_format(record_day(c), CURSOR_FORMAT)
 
 
 def record_year(c: Column | str) -> Column:
     """Calendar year of a record date text, NULL when unreadable."""
-    return F.year(parse_record_date(c))
+    return F.year(record_day(c))
 
 
 def cursor_to_date(c: Column | str) -> Column:
