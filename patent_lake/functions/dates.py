@@ -44,7 +44,7 @@ def record_year(c: Column | str) -> Column:
 
 def cursor_to_date(c: Column | str) -> Column:
     """A ``yyyyMMdd`` cursor as a DATE, NULL when it is not a real day."""
-    return F.to_date(F.try_to_timestamp(_col(c), F.lit(CURSOR_FORMAT)))
+    return F.try_to_date(_col(c), CURSOR_FORMAT)
 
 
 def previous_day_key(ts: Column | str) -> Column:
