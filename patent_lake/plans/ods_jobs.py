@@ -13,6 +13,7 @@ separator or the literal ``\\N`` cannot round-trip and are quarantined.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,8 +80,12 @@ def load_ods(spark: SparkSession, tables_dir: str, buckets: int = ODS_BUCKETS) -
     t = Tables(spark, tables_dir)
     store = Store.for_session(spark, tables_dir)
     current = store.snapshot_or_seed(ODS_TABLE, t.ods_patent.select(*ODS_COLUMNS).dropDuplicates(list(ODS_KEY)))
-    rows, rejected = latest_documents(main_feed_documents(t))
+    # documents are parsed once for both outputs; the cache is only a hint:
+    # if evicted, the same landed documents are parsed again
+    docs = main_feed_documents(t).persist(StorageLevel.MEMORY_AND_DISK)
+    rows, rejected = latest_documents(docs)
     store.write_runs(rejected.select("doc_uid", "run_id", "page", "pos", "pid", "pno"), "ods_load_rejected")
     updated = W.with_comments(W.upsert(current, rows, ODS_KEY), ODS_COMMENTS)
     store.write_snapshot(updated, ODS_TABLE, buckets=(buckets, "pid"))
+    docs.unpersist()
     return store.read_snapshot(ODS_TABLE)
