@@ -15,7 +15,7 @@ from patent_lake.feeds import IMAGE_FEEDS
 from patent_lake.functions import json as J
 from patent_lake.operators import assets as A
 from patent_lake.sinks.files import relative_name, write_files
-from patent_lake.sinks.store import Store, qualified
+from patent_lake.sinks.store import Store, new_attempt, qualified
 from patent_lake.sources.tables import Tables
 
 BLOBS = "image_blobs"
@@ -106,7 +106,9 @@ def export_images(spark: SparkSession, tables_dir: str) -> DataFrame:
                      F.length("content").cast("bigint").alias("n_bytes"),
                      F.sha2("content", 256).alias("sha256"),
                      relative_name("url").alias("path"))
-    written = write_files(rows, qualified(spark, store.path("image_files")), "path", "content")
+    # each export writes a folder of its own; earlier exports stay untouched
+    folder = qualified(spark, store.path(f"image_files/{new_attempt()}"))
+    written = write_files(rows, folder, "path", "content")
     manifest = written.withColumn("run_id", F.lit("export"))
     store.write_runs(manifest, "image_manifest")
     return (store.read("image_manifest", manifest.schema).filter(F.col("run_id") == "export")

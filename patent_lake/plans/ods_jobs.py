@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from patent_lake.feeds import ODS_BUCKETS, ODS_COLUMNS, ODS_COMMENTS, ODS_KEY
 from patent_lake.operators import warehouse as W
 from patent_lake.plans.landed import main_feed_documents
-from patent_lake.sinks.store import Store
+from patent_lake.sinks.store import Store, new_attempt
 from patent_lake.sources.tables import Tables
 
 FIELD_SEP = "\u0001"
@@ -43,8 +43,8 @@ def delimited_lines(ods: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_load_file(lines: DataFrame, path: str) -> None:
-    """Write the lines with U+0002 after each row."""
-    lines.select("line").write.mode("overwrite").option("lineSep", ROW_SEP).text(path)
+    """Write the lines with U+0002 after each row into a new folder."""
+    lines.select("line").write.mode("errorifexists").option("lineSep", ROW_SEP).text(path)
 
 
 def read_load_file(spark: SparkSession, path: str) -> DataFrame:
@@ -61,7 +61,7 @@ def export_ods_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = Store.for_session(spark, tables_dir)
     lines, quarantined = delimited_lines(t.ods_patent)
     store.write_runs(quarantined.withColumn("run_id", F.lit("export")), "ods_export_rejected")
-    write_load_file(lines, store.path("ods_load_file"))
+    write_load_file(lines, store.path(f"ods_load_file/{new_attempt()}"))
     return lines
 
 

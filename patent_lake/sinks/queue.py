@@ -3,7 +3,7 @@
 With a broker, ``value`` rows go to a Kafka topic (at least once: a retried
 task may publish a message again, which the download stream tolerates since
 every message gets its own outcome row). Without one, messages are appended
-to a folder of Parquet files under a batch id, which a rerun replaces.
+to a folder of Parquet files under a batch id; nothing there is replaced.
 """
 
 from __future__ import annotations
@@ -26,5 +26,4 @@ def write_queue(messages: DataFrame, topic: str, bootstrap_servers: str | None =
     if folder is None:
         raise ValueError("give bootstrap_servers or a folder for message files")
     (messages.select("value").withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(folder))
+     .write.mode("append").partitionBy("batch_id").parquet(folder))

@@ -4,8 +4,10 @@ Jobs write into one root folder on shared storage:
 
 * **Run-partitioned tables** (documents, quarantine, asset tasks, ledgers,
   blobs) are Parquet partitioned by the id of the run or micro-batch that
-  wrote them, with dynamic partition overwrite: a retried or repeated run
-  replaces exactly its own partitions, so appends are repeatable.
+  wrote them. Every write only adds files, under a new ``_attempt``
+  sub-partition; readers keep the latest attempt of each partition, so a
+  retried or repeated run replaces its own earlier output logically while
+  nothing written before is ever deleted.
 * **Snapshot tables** (cursor table, work table, warehouse) are rewritten as
   a whole: each change writes a new numbered version next to the old one
   and readers take the highest complete version, so a job never overwrites
@@ -23,11 +25,24 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 STORE_CONF = "spark.patent_lake.store"
 _SNAPSHOT_PREFIX = "v="
+# Sub-partition of every run-partitioned write, and the file recording a
+# table's partition columns.
+ATTEMPT = "_attempt"
+_KEYS_FILE = "_partition_columns"
+
+
+def new_attempt() -> str:
+    """A token that sorts after every earlier one: time, then a random tail."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -102,23 +117,49 @@ class Store:
 
     # -- run-partitioned tables ---------------------------------------------
 
-    def write_runs(self, df: DataFrame, name: str, partition_col: str | tuple[str, ...] = "run_id") -> None:
-        """Write rows partitioned by run (or by several columns); the
-        partitions present are replaced, others kept."""
+    def write_runs(self, df: DataFrame, name: str, partition_col: str | tuple[str, ...] = "run_id") -> str:
+        """Add rows partitioned by run (or by several columns) as a new
+        attempt; returns the attempt token. Earlier attempts stay on disk and
+        are hidden by ``read``."""
         cols = (partition_col,) if isinstance(partition_col, str) else tuple(partition_col)
-        (df.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*cols)
+        self._remember_keys(name, cols)
+        attempt = new_attempt()
+        (df.withColumn(ATTEMPT, F.lit(attempt)).write.mode("append")
+         .partitionBy(*cols, ATTEMPT)
          .parquet(self.path(name)))
+        return attempt
+
+    def _remember_keys(self, name: str, cols: tuple[str, ...]) -> None:
+        """Record the partition columns as the name of an empty marker file
+        (names starting with '_' and without '=' are invisible to Spark's
+        readers)."""
+        fs, p = _hadoop_fs(self.spark, f"{self.path(name)}/{_KEYS_FILE}.{','.join(cols)}")
+        if not fs.exists(p):
+            fs.create(p, False).close()
+
+    def _keys(self, name: str) -> list[str]:
+        fs, p = _hadoop_fs(self.spark, self.path(name))
+        if fs.exists(p):
+            for st in fs.listStatus(p):
+                n = st.getPath().getName()
+                if n.startswith(_KEYS_FILE + "."):
+                    return n.split(".", 1)[1].split(",")
+        return ["run_id"]
 
     def read(self, name: str, schema=None) -> DataFrame:
-        """A run-partitioned table. With ``schema`` (partition column
-        included) a table with no rows yet reads as empty."""
-        if schema is None:
-            return self.spark.read.parquet(self.path(name))
-        if not self.exists(name) or not self._has_files(name):
+        """A run-partitioned table, latest attempt of each partition. With
+        ``schema`` (partition columns included) a table with no rows yet
+        reads as empty."""
+        if schema is not None and (not self.exists(name) or not self._has_files(name)):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(_with_attempt(schema))
+        raw = reader.parquet(self.path(name))
+        keys = self._keys(name)
+        latest = raw.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(F.max(ATTEMPT).alias("_latest"))
+        match = [raw[k].eqNullSafe(latest[f"_k_{k}"]) for k in keys] + [raw[ATTEMPT] == latest["_latest"]]
+        return raw.join(latest, match, "left_semi").drop(ATTEMPT)
 
     def _has_files(self, name: str) -> bool:
         fs, p = _hadoop_fs(self.spark, self.path(name))
@@ -165,3 +206,9 @@ class Store:
         (typically the landed table the store starts from) stands in for it."""
         current = self.read_snapshot(name)
         return seed if current is None else current
+
+
+def _with_attempt(schema):
+    if isinstance(schema, str):
+        return f"{schema}, {ATTEMPT} string"
+    return T.StructType(list(schema.fields) + [T.StructField(ATTEMPT, T.StringType())])

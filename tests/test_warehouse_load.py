@@ -56,7 +56,7 @@ def test_load_ods_is_idempotent_and_current(spark, odd):
 def test_export_images_reads_back(spark, sf001):
     manifest = asset_jobs.export_images(spark, sf001)
     files = spark.read.format("binaryFile").load(
-        Store.for_session(spark, sf001).path("image_files") + "/*/*.bin")
+        Store.for_session(spark, sf001).path("image_files") + "/*/*/*.bin")
     by_path = {r["path"]: bytes(r["content"]) for r in files.select("path", "content").collect()}
     rows = manifest.collect()
     assert rows and len({r["path"] for r in rows}) == len(rows)
