@@ -15,7 +15,7 @@ landed pages of a feed's runs it
    kept dates from pages before each run's first unreadable page.
 
 Writing the cursor last means a stop anywhere leaves it unchanged, and the
-rerun rewrites the same partitions: it equals one clean run.
+rerun supersedes the same runs: it equals one clean run.
 """
 
 from __future__ import annotations

@@ -3,7 +3,8 @@
 ``fan_out`` runs inside ``foreachBatch``: it lands the batch once under its
 batch id, then feeds every route from that landed copy, each route writing
 its own table partition for the batch. Replaying a batch after a restart
-rewrites the same partitions, so every route sees each batch exactly once.
+writes a newer attempt of the same partitions, which readers take, so every
+route sees each batch exactly once.
 """
 
 from __future__ import annotations
