@@ -16,7 +16,8 @@ Jobs write into one root folder on shared storage:
   version number fails instead of overwriting it.
 
 The root comes from the session: ``spark.patent_lake.store`` when set,
-otherwise a folder under ``spark.checkpoint.dir``. On a local master with
+otherwise a folder under ``spark.checkpoint.dir`` named with the layout
+version. On a local master with
 neither set, a fresh scratch folder is made for the session; a cluster
 without either is refused, since executors must share the folder.
 """
@@ -33,6 +34,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 STORE_CONF = "spark.patent_lake.store"
+# Version of the on-disk layout; a store written in another layout lives in
+# another folder and is never mixed in.
+STORE_LAYOUT = "layout-2"
 _SNAPSHOT_PREFIX = "v="
 # Sub-partition of every run-partitioned write, and the file recording a
 # table's partition columns.
@@ -87,7 +91,7 @@ def store_root(spark: SparkSession) -> str:
     explicit = spark.conf.get(STORE_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    root = checkpoint_dir(spark).rstrip("/") + "/patent_lake_store"
+    root = f"{checkpoint_dir(spark).rstrip('/')}/patent_lake_store/{STORE_LAYOUT}"
     spark.conf.set(STORE_CONF, root)
     return root
 
