@@ -61,6 +61,19 @@ def used_pages(pages: DataFrame, with_total: bool = False) -> DataFrame:
     return latest.filter("usable").drop("usable")
 
 
+def chosen_copies(pages: DataFrame) -> DataFrame:
+    """One row per landed ``(task_name, run_id, page)``: its used copy when
+    one is usable (``usable`` true, with ``records``), else its latest copy
+    (``usable`` false). Bodies are parsed once and pages are co-located by
+    run, so later per-run windows and aggregates need no further shuffle of
+    the bodies."""
+    parsed = (with_parsed_body(pages)
+              .select(*PAGE_KEY, "page_uid", "fetched_at", "usable", "records")
+              .repartition(*RUN_KEY))
+    by_copy = Window.partitionBy(*PAGE_KEY).orderBy(F.desc("usable"), F.desc("fetched_at"), F.desc("page_uid"))
+    return parsed.withColumn("_rn", F.row_number().over(by_copy)).filter("_rn = 1").drop("_rn")
+
+
 def used_pages_before_gap(pages: DataFrame) -> DataFrame:
     """Used page copies that come before their run's first unreadable page.
 
@@ -69,12 +82,8 @@ def used_pages_before_gap(pages: DataFrame) -> DataFrame:
     windows over that one partitioning pick each page's used copy and carry
     "an unreadable page so far" along the run in page order.
     """
-    parsed = (with_parsed_body(pages)
-              .select(*PAGE_KEY, "page_uid", "fetched_at", "usable", "records")
-              .repartition(*RUN_KEY))
-    by_copy = Window.partitionBy(*PAGE_KEY).orderBy(F.desc("usable"), F.desc("fetched_at"), F.desc("page_uid"))
     along_run = Window.partitionBy(*RUN_KEY).orderBy("page").rowsBetween(Window.unboundedPreceding, 0)
-    chosen = parsed.withColumn("_rn", F.row_number().over(by_copy)).filter("_rn = 1").drop("_rn")
+    chosen = chosen_copies(pages)
     return (chosen.withColumn("_gap", F.max(~F.col("usable")).over(along_run))
             .filter(~F.col("_gap")).drop("_gap", "usable"))
 

@@ -201,12 +201,13 @@ def sync_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     sync run actually brought in."""
     t = Tables(spark, tables_dir)
     pages = t.search_pages
-    readability = P.page_readability(pages)
-    page_counts = (readability.groupBy(*P.RUN_KEY)
+    chosen = P.chosen_copies(pages)
+    page_counts = (chosen.groupBy(*P.RUN_KEY)
                    .agg(F.count(F.lit(1)).alias("pages_landed"),
-                        F.count(F.when(F.col("readable"), 1)).alias("pages_used"),
-                        F.count(F.when(~F.col("readable"), 1)).alias("pages_unreadable")))
-    recs = P.with_cursor_field_date(P.explode_records(P.used_pages(pages), keep_variant=False), t.sync_task)
+                        F.count(F.when(F.col("usable"), 1)).alias("pages_used"),
+                        F.count(F.when(~F.col("usable"), 1)).alias("pages_unreadable")))
+    used = chosen.filter("usable").drop("usable")
+    recs = P.with_cursor_field_date(P.explode_records(used, keep_variant=False), t.sync_task)
     rec_counts = (recs.groupBy(*P.RUN_KEY)
                   .agg(F.count(F.when(F.col("date_key").isNotNull(), 1)).alias("records_kept"),
                        F.count(F.when(F.col("date_key").isNull(), 1)).alias("records_rejected"),
