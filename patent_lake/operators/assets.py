@@ -144,11 +144,6 @@ def task_messages(tasks: DataFrame) -> DataFrame:
         F.col("image_url").alias("imageUrl")), {"ignoreNullFields": "false"}))
 
 
-# Layout of a task message on the queue.
-MESSAGE_SCHEMA = ("taskName STRING, keyField STRING, keyValue STRING, imageFieldName STRING, "
-                  "imageUrl STRING, downStatus INT, errorInfo STRING")
-
-
 def decode_messages(messages: DataFrame, value_col: str = "value") -> tuple[DataFrame, DataFrame]:
     """Queue messages to tasks. Returns ``(tasks, quarantined)``: messages
     that are not a JSON object are quarantined."""

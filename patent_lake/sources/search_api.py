@@ -25,9 +25,6 @@ from patent_lake.functions import json as J
 from patent_lake.operators.pages import page_count
 from patent_lake.sources.http import http_get
 
-RESPONSE_COLUMNS = ("http_status", "body", "error")
-
-
 class HttpTransport:
     """Requests sent to ``base_url + endpoint`` from the executors."""
 
