@@ -61,14 +61,15 @@ def used_pages(pages: DataFrame, with_total: bool = False) -> DataFrame:
     return latest.filter("usable").drop("usable")
 
 
-def chosen_copies(pages: DataFrame) -> DataFrame:
+def chosen_copies(pages: DataFrame, with_total: bool = False) -> DataFrame:
     """One row per landed ``(task_name, run_id, page)``: its used copy when
     one is usable (``usable`` true, with ``records``), else its latest copy
     (``usable`` false). Bodies are parsed once and pages are co-located by
     run, so later per-run windows and aggregates need no further shuffle of
     the bodies."""
+    extra = [J.count_value("body_v", "$.total").alias("total")] if with_total else []
     parsed = (with_parsed_body(pages)
-              .select(*PAGE_KEY, "page_uid", "fetched_at", "usable", "records")
+              .select(*PAGE_KEY, "page_uid", "fetched_at", "usable", "records", *extra)
               .repartition(*RUN_KEY))
     by_copy = Window.partitionBy(*PAGE_KEY).orderBy(F.desc("usable"), F.desc("fetched_at"), F.desc("page_uid"))
     return parsed.withColumn("_rn", F.row_number().over(by_copy)).filter("_rn = 1").drop("_rn")

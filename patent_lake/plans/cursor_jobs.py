@@ -87,8 +87,9 @@ def cap_risk_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed run: missing pages and records lost between total and pages."""
     pages = Tables(spark, tables_dir).search_pages
-    runs = pages.select(*P.RUN_KEY).distinct()
-    used = P.used_pages(pages, with_total=True)
+    chosen = P.chosen_copies(pages, with_total=True)
+    runs = chosen.select(*P.RUN_KEY).distinct()
+    used = chosen.filter("usable").drop("usable")
     capped = F.least("total", F.lit(RUN_CAP_RECORDS))
     first = (used.filter("page = 1")
              .select(*P.RUN_KEY, "total")
