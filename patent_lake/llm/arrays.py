@@ -6,7 +6,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-_STEP = 1 << 16
+_STEP = 1 << 15
 _BASE = 0x9E3779B97F4A7C15
 _U = np.uint64
 
@@ -98,7 +98,7 @@ def anchor_runs(units: np.ndarray, offsets: np.ndarray, window: int,
     units in a row within one text; its anchor is the sub-sequence of
     ``gram`` units with the least hash, so equal windows have equal anchors
     wherever they stand. Returns, for each run of neighbouring windows with
-    one anchor: the anchor's hash, first and last window start, and text.
+    one anchor: the anchor's hash, first and last window start, and text, in order.
     """
     hashes, firsts, lasts = [], [], []
     n = len(units) - window + 1
@@ -131,5 +131,6 @@ def anchor_runs(units: np.ndarray, offsets: np.ndarray, window: int,
         text = np.concatenate([text, text[again] + nth])
     first = np.maximum(first, offsets[text])
     last = np.minimum(last, offsets[text + 1] - window)
-    keep = first <= last
+    keep = np.flatnonzero(first <= last)
+    keep = keep[np.argsort(first[keep], kind="stable")]
     return h[keep], first[keep], last[keep], text[keep]

@@ -26,12 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patent_lake.llm import arrays
-from patent_lake.llm.tables import by_batch, group_count, id_back, id_or_last, text_or_empty
+from patent_lake.llm.tables import by_batch, group_count, id_back, id_or_last, text_key, text_or_empty
 
 # Text per group: its anchors take about as much memory as this.
 GROUP_BYTES = 16 << 20
 # Units of distinct passages compared at once.
-COMPARED_UNITS = 1 << 20
+COMPARED_UNITS = 1 << 17
 
 # (passages, smallest document of each, window) -> smallest document of each
 # window, passage after passage.
@@ -56,12 +56,6 @@ class Unit:
         return arrays.anchor_runs(units, offsets, self.window, self.gram), data, offsets, (starts, ends)
 
 
-def text_keys(texts: pa.Array) -> np.ndarray:
-    """Tells rows apart that share a doc_id."""
-    data, offsets = arrays.flat_bytes(texts)
-    return arrays.span_hashes(data, offsets[:-1], offsets[1:]).view(np.int64)
-
-
 def find_anchors(batches: Iterator[pa.RecordBatch], unit: Unit, groups: int) -> Iterator[pa.RecordBatch]:
     """Distinct (anchor, document) pairs of each batch, packed by group.
 
@@ -104,14 +98,15 @@ def repeated_anchors(group: pa.Table, groups: int) -> pa.Table:
     return pa.table({"doc_id": doc, "anchor": anchor})
 
 
-PASSAGE = "group long, anchor long, doc_id long, text_key long, start int, length int, passage binary"
+PASSAGE = "group long, anchor long, doc_id long, text_key long, starts array<int>, length int, passage binary"
 
 
 def cut_passages(batches: Iterator[pa.RecordBatch], unit: Unit, groups: int) -> Iterator[pa.RecordBatch]:
     """The passages around each document's repeated anchors.
 
-    A passage that a smaller document of the batch has as well is covered for
-    certain: it travels without its text, in a group chosen by document.
+    A passage that a text holds several times travels once. One that a smaller
+    document of the batch has as well is covered for certain: it travels
+    without its text, in a group chosen by document.
     """
     for batch in batches:
         wanted = batch.column("anchors")
@@ -125,32 +120,55 @@ def cut_passages(batches: Iterator[pa.RecordBatch], unit: Unit, groups: int) ->
         salt = arrays.mix(np.arange(len(wanted), dtype=np.uint64))
         keep = np.isin(anchor ^ salt[text], pairs ^ salt[row])
         anchor, first, last, text = anchor[keep], first[keep], last[keep], text[keep]
-        doc = batch.column("doc_id").to_numpy()[text]
-        order = np.argsort(doc, kind="stable")
-        anchor, first, last, text, doc = (x[order] for x in (anchor, first, last, text, doc))
-        raw = data.tobytes()
+        doc, keys = batch.column("doc_id").to_numpy()[text], batch.column("text_key").to_numpy()
         begin, end = (first, last + unit.window) if spans is None else (spans[0][first], spans[1][last + unit.window - 1])
-        owner: dict[bytes, int] = {}
-        passages = []
-        for a, b, d in zip(begin.tolist(), end.tolist(), doc.tolist()):
-            passage = raw[a:b] if spans is None else b" ".join(raw[a:b].split())
-            passages.append(passage if owner.setdefault(passage, d) == d else None)
-        passage = pa.array(passages, pa.binary())
-        travels = passage.is_valid().to_numpy(zero_copy_only=False)
+        same = arrays.span_hashes(data, begin, end)
+        order = np.lexsort((first, text, doc, same))
+        anchor, first, last, text, doc, begin, end, same = (
+            x[order] for x in (anchor, first, last, text, doc, begin, end, same))
+        start, length = first - offsets[text], last - first + unit.window
+        new = np.flatnonzero(np.append(True, same[1:] != same[:-1])[:len(same)])
+        known = np.repeat(doc[new], np.diff(np.append(new, len(same)))) < doc
+        apart = np.append(True, (same[1:] != same[:-1]) | (text[1:] != text[:-1]))[:len(same)]
+        row = np.flatnonzero(apart & ~known)
+        places = np.append(0, np.cumsum(~known))[np.append(row, len(known))].astype(np.int32)
+        raw = data.tobytes()
+        passages = [raw[a:b] for a, b in zip(begin[row].tolist(), end[row].tolist())]
+        yield pa.record_batch({
+            "group": (anchor[row] % np.uint64(groups)).astype(np.int64), "anchor": anchor[row].view(np.int64),
+            "doc_id": doc[row], "text_key": keys[text[row]],
+            "starts": pa.ListArray.from_arrays(places, pa.array(start[~known], pa.int32())),
+            "length": length[row].astype(np.int32),
+            "passage": pa.array([b" ".join(p.split()) for p in passages] if unit.by_word else passages, pa.binary())})
+        doc, key, start, length = joined(doc[known], keys[text[known]], start[known], length[known])
         yield pa.record_batch({
-            "group": np.where(travels, (anchor % np.uint64(groups)).astype(np.int64), groups + doc % groups),
-            "anchor": anchor.view(np.int64), "doc_id": doc,
-            "text_key": text_keys(batch.column("text"))[text],
-            "start": (first - offsets[text]).astype(np.int32),
-            "length": (last - first + unit.window).astype(np.int32), "passage": passage})
+            "group": groups + doc % groups, "anchor": np.zeros(len(doc), np.int64), "doc_id": doc, "text_key": key,
+            "starts": pa.ListArray.from_arrays(np.arange(len(doc) + 1, dtype=np.int32), pa.array(start, pa.int32())),
+            "length": length.astype(np.int32), "passage": pa.nulls(len(doc), pa.binary())})
+
+
+def joined(doc: np.ndarray, key: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Spans of each text as few as possible: those that touch become one."""
+    order = np.lexsort((start, key, doc))
+    doc, key, start, length = (x[order].astype(np.int64) for x in (doc, key, start, length))
+    text = np.cumsum((np.diff(doc, prepend=-1) != 0) | (np.diff(key, prepend=0) != 0)) << 32
+    reach = np.maximum.accumulate(text + start + length)
+    new = np.flatnonzero(np.append(True, (text + start)[1:] > reach[:-1])[:len(doc)])
+    last = np.append(new[1:], len(doc))[:len(new)] - 1
+    return doc[new], key[new], start[new], (reach[last] - text[new] - start[new])
 
 
 def covered_spans(group: pa.Table, unit: Unit, groups: int, compare: Compare) -> pa.Table:
     """The spans of each passage that a smaller document covers."""
     if group.column("group")[0].as_py() >= groups:
-        return group.select(["doc_id", "text_key", "start", "length"])
+        return pa.table({**{c: group.column(c) for c in ("doc_id", "text_key", "length")},
+                         "start": pa.concat_arrays([c.flatten() for c in group.column("starts").chunks])}
+                        ).select(["doc_id", "text_key", "start", "length"])
     group = group.sort_by("anchor")
-    anchor, doc, key, start = (group.column(c).to_numpy() for c in ("anchor", "doc_id", "text_key", "start"))
+    anchor, doc, key = (group.column(c).to_numpy() for c in ("anchor", "doc_id", "text_key"))
+    starts = group.column("starts").combine_chunks()
+    times = starts.value_lengths().to_numpy()
+    starts, from_start = starts.flatten().to_numpy(), np.cumsum(times) - times
     number: dict[bytes, int] = {}
     which = np.array([number.setdefault(p, len(number)) for p in group.column("passage").to_pylist()])
     passages = [p.split() if unit.by_word else p for p in number]
@@ -159,28 +177,38 @@ def covered_spans(group: pa.Table, unit: Unit, groups: int, compare: Compare) ->
     anchor_of = np.empty(len(passages), np.int64)
     anchor_of[which] = anchor
     windows = np.array([len(p) for p in passages]) - unit.window + 1
-    least = []
-    a = 0
-    while a < len(passages):  # equal windows have one anchor, so parts can end where an anchor does
-        size, b = 0, a
-        while b < len(passages) and (size < COMPARED_UNITS or anchor_of[b] == anchor_of[b - 1]):
-            size += len(passages[b])
-            b += 1
-        least.append(compare(passages[a:b], owner[a:b], unit.window))
-        a = b
-    least = np.concatenate(least)
+    # Equal windows have one anchor: a passage alone with its anchor has no
+    # window in common with others, and parts can end where an anchor does.
+    least = np.repeat(owner, windows)
+    first_window = np.cumsum(windows) - windows
+    bounds = np.flatnonzero(np.append(True, anchor_of[1:] != anchor_of[:-1]))
+    part: list[int] = []
+    size = 0
+    for a, b in zip(bounds.tolist(), [*bounds[1:].tolist(), len(passages)]):
+        if b - a > 1:
+            part.extend(range(a, b))
+            size += sum(map(len, passages[a:b]))
+        if part and (size >= COMPARED_UNITS or b == len(passages)):
+            count = windows[part]
+            inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            least[np.repeat(first_window[part], count) + inner] = compare([passages[i] for i in part], owner[part], unit.window)
+            part, size = [], 0
     # Windows of every occurrence, and the runs of those that are covered.
     count = windows[which]
     shift = np.repeat(np.cumsum(count) - count, count)
     offset = np.arange(len(shift)) - shift
     row = np.repeat(np.arange(len(which)), count)
-    covered = least[(np.cumsum(windows) - windows)[which][row] + offset] < doc[row]
+    covered = least[first_window[which[row]] + offset] < doc[row]
     row, offset = row[covered], offset[covered]
     new = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(offset, prepend=-1) != 1))
     size = np.diff(np.append(new, len(row)))
-    row, offset = row[new], offset[new]
-    return pa.table({"doc_id": doc[row], "text_key": key[row], "start": (start[row] + offset).astype(np.int32),
-                     "length": (size + unit.window - 1).astype(np.int32)})
+    row, offset, size = row[new], offset[new], size + unit.window - 1
+    # Each run stands at every place of its passage.
+    again = np.repeat(np.arange(len(row)), times[row])
+    nth = np.arange(len(again)) - np.repeat(np.cumsum(times[row]) - times[row], times[row])
+    place = starts[from_start[row[again]] + nth] + offset[again]
+    doc, key, start, length = joined(doc[row[again]], key[row[again]], place, size[again])
+    return pa.table({"doc_id": doc, "text_key": key, "start": start.astype(np.int32), "length": length.astype(np.int32)})
 
 
 def merged(spans: list[dict] | None, text_key: int) -> list[dict]:
@@ -198,7 +226,7 @@ def drop_spans(batches: Iterator[pa.RecordBatch], by_word: bool) -> Iterator[pa.
     for batch in batches:
         size, removed, kept = [], [], []
         for text, spans, key in zip(batch.column("text").cast(pa.binary()).to_pylist(),
-                                    batch.column("spans").to_pylist(), text_keys(batch.column("text")).tolist()):
+                                    batch.column("spans").to_pylist(), batch.column("text_key").to_pylist()):
             units = text.split() if by_word else text
             runs = merged(spans, key)
             bounds = [0, *(x for run in runs for x in (run["start"], run["end"])), len(units)]
@@ -215,7 +243,7 @@ def drop_spans(batches: Iterator[pa.RecordBatch], by_word: bool) -> Iterator[pa.
 def without_repeats(docs: DataFrame, unit: Unit, compare: Compare) -> DataFrame:
     """``doc_id, n_units, spans, kept`` of every row of ``docs``, without the
     units that documents with a smaller ``doc_id`` cover."""
-    texts = docs.select(id_or_last(), text_or_empty())
+    texts = docs.select(id_or_last(), text_or_empty(), text_key())
     groups = group_count(texts, GROUP_BYTES)
     pairs = (by_batch(texts, partial(find_anchors, unit=unit, groups=groups),
                       "group long, anchors binary, docs binary")

@@ -18,7 +18,7 @@ from patent_lake.llm.repeats import Unit, without_repeats
 
 WINDOW_BYTES = 50
 ANCHOR_BYTES = 20
-SHARD_BYTES = 1 << 16
+SHARD_BYTES = 1 << 15
 
 
 def transform(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -34,28 +34,33 @@ def transform(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
 def interleave(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Merge the transforms of several shards.
 
-    Returns the shard of each suffix in merged order, and the length of the
-    prefix that it shares with the suffix before it (``depth`` if at least
-    that long).
+    Returns the suffixes in merged order, numbered through the shards, and the
+    length of the prefix that each shares with the one before it (``depth`` if
+    at least that long).
     """
     symbols = np.concatenate(transforms)
-    small = np.uint8 if len(transforms) <= 256 else np.uint16
-    shard = np.repeat(np.arange(len(transforms), dtype=small), [len(t) for t in transforms])
-    common = np.full(len(symbols), depth, np.uint8 if depth < 256 else np.int32)
+    # The suffix that starts one character earlier: the shards' own order of
+    # suffixes gives its number.
+    earlier = np.empty(len(symbols), np.int32)
+    base = 0
+    for t in transforms:
+        earlier[base + np.argsort(t, kind="stable")] = np.arange(base, base + len(t), dtype=np.int32)
+        base += len(t)
+    merged = np.arange(len(symbols), dtype=np.int32)
+    common = np.full(len(symbols), depth, np.int32)
     common[:1] = 0
     parted = common < depth
-    before = np.empty_like(symbols)
     for length in range(depth):
-        before[np.argsort(shard, kind="stable")] = symbols
+        before = symbols[merged]
         order = np.argsort(before, kind="stable")
-        block, symbol = np.cumsum(parted, dtype=np.int32)[order], before[order]
-        shard = shard[order]
-        apart = np.append(True, (block[1:] != block[:-1]) | (symbol[1:] != symbol[:-1]))
+        block, before = np.cumsum(parted, dtype=np.int32)[order], before[order]
+        merged = earlier[merged[order]]
+        apart = np.append(True, (block[1:] != block[:-1]) | (before[1:] != before[:-1]))
         common[apart & ~parted] = length
         parted = apart
         if parted.all():
             break
-    return shard, common
+    return merged, common
 
 
 def smallest_owner(passages: list[bytes], owner: np.ndarray, window: int) -> np.ndarray:
@@ -66,10 +71,9 @@ def smallest_owner(passages: list[bytes], owner: np.ndarray, window: int) -> np.
     text = np.frombuffer(b"\xff".join(passages) + b"\xff", np.uint8) + np.uint8(1)
     shards = shard_texts(text, lengths)
     found = [transform(t, window) for t in shards]
-    shard, common = interleave([t for t, _ in found], window)
+    merged, common = interleave([t for t, _ in found], window)
     base = np.cumsum([0] + [len(t) for t in shards[:-1]])
-    at = np.empty(len(text), np.int64)
-    at[np.argsort(shard, kind="stable")] = np.concatenate([s + b for (_, s), b in zip(found, base)])
+    at = np.concatenate([s + b for (_, s), b in zip(found, base)])[merged]
     ends = np.repeat(np.cumsum(lengths), lengths)
     whole = ends - np.arange(len(text)) > window
     holder = np.where(whole, np.repeat(owner, lengths), np.iinfo(np.int64).max)[at]
