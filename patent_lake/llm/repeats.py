@@ -56,6 +56,34 @@ class Unit:
         return arrays.anchor_runs(units, offsets, self.window, self.gram), data, offsets, (starts, ends)
 
 
+PACKED = "group long, rows binary"
+
+
+def packed(group: np.ndarray, columns: dict[str, pa.Array]) -> pa.RecordBatch:
+    """One row for each group, which holds the group's rows as compressed
+    Arrow data: far smaller in a shuffle than a row each."""
+    order = np.argsort(group, kind="stable")
+    rows, group = pa.record_batch(columns).take(pa.array(order)), group[order]
+    cuts = np.flatnonzero(np.append(True, group[1:] != group[:-1])[:len(group)])
+    parts = []
+    for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(group)]):
+        out = pa.BufferOutputStream()
+        with pa.ipc.new_stream(out, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_batch(rows.slice(a, b - a))
+        parts.append(out.getvalue().to_pybytes())
+    return pa.record_batch({"group": group[cuts], "rows": pa.array(parts, pa.binary())})
+
+
+def unpacked(group: pa.Table) -> pa.Table:
+    return pa.concat_tables(pa.ipc.open_stream(part.as_buffer()).read_all() for part in group.column("rows"))
+
+
+def short(anchor: np.ndarray) -> np.ndarray:
+    """Half of an anchor's hash. Within a group that is enough: a chance match
+    only adds a passage to compare."""
+    return (anchor >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 def find_anchors(batches: Iterator[pa.RecordBatch], unit: Unit, groups: int) -> Iterator[pa.RecordBatch]:
     """Distinct (anchor, document) pairs of each batch, packed by group.
 
@@ -72,33 +100,22 @@ def find_anchors(batches: Iterator[pa.RecordBatch], unit: Unit, groups: int) ->
         keep = new | np.append(True, doc[1:] != doc[:-1])[:len(anchor)]
         anchor, doc, new = anchor[keep], doc[keep], new[keep]
         nth = np.arange(len(anchor)) - np.maximum.accumulate(np.where(new, np.arange(len(anchor)), 0))
-        group = (anchor % np.uint64(groups)).astype(np.int64)
-        group = np.where(nth < 2, group, groups + doc % groups)
-        order = np.argsort(group, kind="stable")
-        group, anchor, doc = group[order], anchor[order], doc[order]
-        cuts = np.flatnonzero(np.append(True, group[1:] != group[:-1])[:len(group)])
-        ends = np.append(cuts[1:], len(group))
-        yield pa.record_batch({
-            "group": pa.array(group[cuts], pa.int64()),
-            "anchors": pa.array([anchor[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
-            "docs": pa.array([doc[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary())})
+        group = np.where(nth < 2, (anchor % np.uint64(groups)).astype(np.int64), groups + doc % groups)
+        yield packed(group, {"anchor": short(anchor), "doc_id": doc})
 
 
 def repeated_anchors(group: pa.Table, groups: int) -> pa.Table:
     """The (document, anchor) pairs whose anchor has several documents."""
-    anchor, doc = (np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in group.column(c)])
-                   for c in ("anchors", "docs"))
-    if group.column("group")[0].as_py() < groups:
-        order = np.lexsort((doc, anchor))
-        anchor, doc = anchor[order], doc[order]
-        starts = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
-        ends = np.append(starts[1:], len(anchor))
-        keep = np.repeat(doc[starts] != doc[ends - 1], ends - starts)
-        anchor, doc = anchor[keep], doc[keep]
-    return pa.table({"doc_id": doc, "anchor": anchor})
-
-
-PASSAGE = "group long, anchor long, doc_id long, text_key long, starts array<int>, length int, passage binary"
+    rows = unpacked(group)
+    if group.column("group")[0].as_py() >= groups:
+        return rows.select(["doc_id", "anchor"])
+    anchor, doc = rows.column("anchor").to_numpy(), rows.column("doc_id").to_numpy()
+    order = np.lexsort((doc, anchor))
+    anchor, doc = anchor[order], doc[order]
+    starts = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+    ends = np.append(starts[1:], len(anchor))
+    keep = np.repeat(doc[starts] != doc[ends - 1], ends - starts)
+    return pa.table({"doc_id": doc[keep], "anchor": anchor[keep]})
 
 
 def cut_passages(batches: Iterator[pa.RecordBatch], unit: Unit, groups: int) -> Iterator[pa.RecordBatch]:
@@ -115,10 +132,10 @@ def cut_passages(batches: Iterator[pa.RecordBatch], unit: Unit, groups: int) ->
             continue
         (anchor, first, last, text), data, offsets, spans = unit.runs(batch.column("text"))
         wanted = batch.column("anchors")
-        pairs = wanted.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+        pairs = wanted.flatten().to_numpy(zero_copy_only=False).astype(np.uint64)
         row = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy(zero_copy_only=False))
         salt = arrays.mix(np.arange(len(wanted), dtype=np.uint64))
-        keep = np.isin(anchor ^ salt[text], pairs ^ salt[row])
+        keep = np.isin(short(anchor).astype(np.uint64) ^ salt[text], pairs ^ salt[row])
         anchor, first, last, text = anchor[keep], first[keep], last[keep], text[keep]
         doc, keys = batch.column("doc_id").to_numpy()[text], batch.column("text_key").to_numpy()
         begin, end = (first, last + unit.window) if spans is None else (spans[0][first], spans[1][last + unit.window - 1])
@@ -134,17 +151,13 @@ def cut_passages(batches: Iterator[pa.RecordBatch], unit: Unit, groups: int) ->
         places = np.append(0, np.cumsum(~known))[np.append(row, len(known))].astype(np.int32)
         raw = data.tobytes()
         passages = [raw[a:b] for a, b in zip(begin[row].tolist(), end[row].tolist())]
-        yield pa.record_batch({
-            "group": (anchor[row] % np.uint64(groups)).astype(np.int64), "anchor": anchor[row].view(np.int64),
-            "doc_id": doc[row], "text_key": keys[text[row]],
+        yield packed((anchor[row] % np.uint64(groups)).astype(np.int64), {
+            "anchor": pa.array(short(anchor)[row]), "doc_id": pa.array(doc[row]), "text_key": pa.array(keys[text[row]]),
             "starts": pa.ListArray.from_arrays(places, pa.array(start[~known], pa.int32())),
-            "length": length[row].astype(np.int32),
             "passage": pa.array([b" ".join(p.split()) for p in passages] if unit.by_word else passages, pa.binary())})
         doc, key, start, length = joined(doc[known], keys[text[known]], start[known], length[known])
-        yield pa.record_batch({
-            "group": groups + doc % groups, "anchor": np.zeros(len(doc), np.int64), "doc_id": doc, "text_key": key,
-            "starts": pa.ListArray.from_arrays(np.arange(len(doc) + 1, dtype=np.int32), pa.array(start, pa.int32())),
-            "length": length.astype(np.int32), "passage": pa.nulls(len(doc), pa.binary())})
+        yield packed(groups + doc % groups, {"doc_id": doc, "text_key": key, "start": start.astype(np.int32),
+                                             "length": length.astype(np.int32)})
 
 
 def joined(doc: np.ndarray, key: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -160,10 +173,10 @@ def joined(doc: np.ndarray, key: np.ndarray, start: np.ndarray, length: np.ndarr
 
 def covered_spans(group: pa.Table, unit: Unit, groups: int, compare: Compare) -> pa.Table:
     """The spans of each passage that a smaller document covers."""
-    if group.column("group")[0].as_py() >= groups:
-        return pa.table({**{c: group.column(c) for c in ("doc_id", "text_key", "length")},
-                         "start": pa.concat_arrays([c.flatten() for c in group.column("starts").chunks])}
-                        ).select(["doc_id", "text_key", "start", "length"])
+    proven = group.column("group")[0].as_py() >= groups
+    group = unpacked(group)
+    if proven:
+        return group
     group = group.sort_by("anchor")
     anchor, doc, key = (group.column(c).to_numpy() for c in ("anchor", "doc_id", "text_key"))
     starts = group.column("starts").combine_chunks()
@@ -246,13 +259,13 @@ def without_repeats(docs: DataFrame, unit: Unit, compare: Compare) -> DataFrame:
     texts = docs.select(id_or_last(), text_or_empty(), text_key())
     groups = group_count(texts, GROUP_BYTES)
     pairs = (by_batch(texts, partial(find_anchors, unit=unit, groups=groups),
-                      "group long, anchors binary, docs binary")
+                      PACKED)
              .groupBy("group")
-             .applyInArrow(lambda group: repeated_anchors(group, groups), "doc_id long, anchor long"))
+             .applyInArrow(lambda group: repeated_anchors(group, groups), "doc_id long, anchor int"))
     wanted = pairs.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     # Both joins deal the texts out by doc_id alone, so Spark shuffles them once.
     spans = (texts.join(wanted, "doc_id", "left")
-             .mapInArrow(partial(cut_passages, unit=unit, groups=groups), PASSAGE)
+             .mapInArrow(partial(cut_passages, unit=unit, groups=groups), PACKED)
              .groupBy("group")
              .applyInArrow(lambda group: covered_spans(group, unit, groups, compare),
                            "doc_id long, text_key long, start int, length int"))
