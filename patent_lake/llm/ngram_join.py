@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from patent_lake.llm import arrays
 from patent_lake.llm.components import components
 from patent_lake.llm.line_frequency import lower
-from patent_lake.llm.tables import (NO_ID, by_batch, id_back, id_or_last, keep_rows, settled, text_key,
+from patent_lake.llm.repeats import GROUP_BYTES, PACKED, deal, packed, unpacked
+from patent_lake.llm.tables import (NO_ID, by_batch, group_count, id_back, id_or_last, keep_rows, settled, text_key,
                                      text_or_empty)
 
 # The order of shingles comes from counts in this many cells (8 bytes each on
@@ -36,19 +37,26 @@ MOST_MATCHES = 3
 CANDIDATES = 100
 
 
-def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
-    """The distinct shingles of each text as 64-bit hashes, in order. A text
-    with fewer than ``size`` words has all of them as one shingle."""
+def shingles_of(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words of all texts, the shingle that starts at each (over the ends of
+    texts as well), and the offset of each text; all as 64-bit hashes."""
     data, offsets = arrays.flat_bytes(texts)
     begin, end, offsets = arrays.words(data, offsets)
     words = arrays.span_hashes(lower(data), begin, end)
     hashes = words[size - 1:]
     for k in range(size - 2, -1, -1):
         hashes = words[k:k + len(hashes)] + arrays.mix(hashes)
-    hashes = arrays.mix(hashes)
+    return words, arrays.mix(hashes), offsets
+
+
+def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """The distinct shingles of each text, in order. A text with fewer than
+    ``size`` words has all of them as one shingle."""
+    words, hashes, offsets = shingles_of(texts, size)
     for a, b in zip(offsets.tolist(), offsets[1:].tolist()):
         if b - a >= size:
-            yield np.unique(hashes[a:b - size + 1])
+            one = np.sort(hashes[a:b - size + 1])
+            yield one[np.append(True, one[1:] != one[:-1])]
         else:
             whole = np.full(int(b > a), b - a, np.uint64)
             for k in range(a, b):
@@ -56,11 +64,15 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield whole
 
 
+def cell(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+
+
 def count_cells(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """How many shingles fall into each cell."""
     cells = np.zeros(1 << SKETCH_BITS, np.int64)
     for batch in batches:
-        shingles = np.concatenate([*shingle_sets(batch.column("text"), size), np.empty(0, np.uint64)])
-        cells += np.bincount((shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(cells))
+        cells += np.bincount(cell(shingles_of(batch.column("text"), size)[1]), minlength=len(cells))
     used = np.flatnonzero(cells)
     yield pa.record_batch({"cell": used, "n": cells[used]})
 
@@ -75,7 +87,8 @@ def prefixes(batches: Iterator[pa.RecordBatch], size: int, percent: int, cells:
         sizes, keys, firsts = [], [], []
         for shingles in shingle_sets(batch.column("text"), size):
             n = len(shingles)
-            rank = np.lexsort((shingles, cells[(shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]))
+            # Shingles are in order already, and stay so within a count.
+            rank = np.argsort(cells[cell(shingles)], kind="stable")
             sizes.append(n)
             keys.append(set_key(shingles))
             firsts.append(shingles[rank[:prefix_length(n, percent) + MOST_MATCHES - 1]] if n else shingles)
@@ -85,6 +98,30 @@ def prefixes(batches: Iterator[pa.RecordBatch], size: int, percent: int, cells:
             "prefix": pa.ListArray.from_arrays(ends, pa.array(np.concatenate([*firsts, np.empty(0, np.uint64)]).view(np.int64)))})
 
 
+def deal_shingles(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
+    """The first shingles of each set, dealt to groups by shingle."""
+    for batch in batches:
+        prefix = batch.column("prefix")
+        times = prefix.value_lengths().to_numpy(zero_copy_only=False)
+        which = np.repeat(np.arange(len(times)), times)
+        at = np.arange(len(which)) - np.repeat(np.cumsum(times) - times, times)
+        shingle = prefix.flatten().to_numpy(zero_copy_only=False)
+        row, n = (batch.column(c).to_numpy()[which] for c in ("row", "n"))
+        order = np.argsort(shingle, kind="stable")
+        shingle, row, n, at = shingle[order], row[order], n[order], at[order]
+        yield packed(deal(shingle.view(np.uint64), row, groups),
+                     {"shingle": shingle, "row": row, "n": n.astype(np.int32), "at": at.astype(np.int32)})
+
+
+def shared_shingles(group: pa.Table, groups: int) -> pa.Table:
+    """The rows whose shingle several sets have."""
+    rows = unpacked(group)
+    if group.column("group")[0].as_py() >= groups:
+        return rows
+    _, which, count = np.unique(rows.column("shingle").to_numpy(), return_inverse=True, return_counts=True)
+    return rows.filter(pa.array(count[which] > 1))
+
+
 def set_key(shingles: np.ndarray) -> bytes:
     """The same for equal sets only."""
     return np.array([len(shingles), shingles.sum(), arrays.mix(shingles).sum()], np.uint64).tobytes()
@@ -134,11 +171,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                    .withColumn("row", F.monotonically_increasing_id()))
 
     # Equal sets are one node: their first row.
-    nodes = rows.filter("n > 0").groupBy("set_key").agg(F.min(F.struct("doc_id", "row")).alias("first"))
-    nodes = settled(nodes.select("set_key", "first.*"))
-    shingles = rows.join(nodes.select("row"), "row").select("row", "n", F.posexplode("prefix").alias("at", "shingle"))
-    shared = shingles.groupBy("shingle").agg(F.count("*").alias("sets")).filter("sets > 1")
-    shared = settled(shingles.join(shared, "shingle"))
+    first = F.min(F.struct("doc_id", "row", "n", "prefix")).alias("first")
+    nodes = settled(rows.filter("n > 0").groupBy("set_key").agg(first).select("set_key", "first.*"))
+    groups = group_count(texts, GROUP_BYTES)
+    shared = settled(nodes.mapInArrow(partial(deal_shingles, groups=groups), PACKED)
+                     .groupBy("group").applyInArrow(lambda group: shared_shingles(group, groups),
+                                                    "shingle long, row long, n int, at int"))
+    nodes = nodes.drop("prefix", "n")
+    shared = settled(shared.join(shared.groupBy("shingle").agg(F.count("*").alias("sets")), "shingle"))
     expected = F.sum(F.when(F.col("at") < prefix_length_column(percent), F.col("sets")).otherwise(0))
     matches = F.least(1 + F.floor(expected / CANDIDATES), F.lit(MOST_MATCHES), F.ceil(F.first("n") * percent / 100))
     asked = shared.groupBy("row").agg(matches.cast("int").alias("matches"))

@@ -78,6 +78,20 @@ def unpacked(group: pa.Table) -> pa.Table:
     return pa.concat_tables(pa.ipc.open_stream(part.as_buffer()).read_all() for part in group.column("rows"))
 
 
+def deal(key: np.ndarray, holder: np.ndarray, groups: int) -> np.ndarray:
+    """A group for each (key, holder) pair of a batch, sorted by key, so that
+    keys with several holders can be told from the others.
+
+    Two holders are enough to prove a key to its group. The others of a batch
+    go, as already proven, to groups chosen by holder (numbers from ``groups``
+    on), so a common key never gathers in one group.
+    """
+    place = np.arange(len(key))
+    new = np.append(True, key[1:] != key[:-1])[:len(key)]
+    nth = place - np.maximum.accumulate(np.where(new, place, 0))
+    return np.where(nth < 2, (key % np.uint64(groups)).astype(np.int64), groups + holder % groups)
+
+
 def short(anchor: np.ndarray) -> np.ndarray:
     """Half of an anchor's hash. Within a group that is enough: a chance match
     only adds a passage to compare."""
@@ -85,23 +99,15 @@ def short(anchor: np.ndarray) -> np.ndarray:
 
 
 def find_anchors(batches: Iterator[pa.RecordBatch], unit: Unit, groups: int) -> Iterator[pa.RecordBatch]:
-    """Distinct (anchor, document) pairs of each batch, packed by group.
-
-    Of the documents of a batch that share an anchor, two are enough to prove
-    the repeat to the anchor's group; the others go, as already proven, to
-    groups chosen by document (numbers from ``groups`` on).
-    """
+    """Distinct (anchor, document) pairs of each batch, dealt to groups."""
     for batch in batches:
         (anchor, _, _, text), *_ = unit.runs(batch.column("text"))
         doc = batch.column("doc_id").to_numpy()[text]
         order = np.lexsort((doc, anchor))
         anchor, doc = anchor[order], doc[order]
-        new = np.append(True, anchor[1:] != anchor[:-1])[:len(anchor)]
-        keep = new | np.append(True, doc[1:] != doc[:-1])[:len(anchor)]
-        anchor, doc, new = anchor[keep], doc[keep], new[keep]
-        nth = np.arange(len(anchor)) - np.maximum.accumulate(np.where(new, np.arange(len(anchor)), 0))
-        group = np.where(nth < 2, (anchor % np.uint64(groups)).astype(np.int64), groups + doc % groups)
-        yield packed(group, {"anchor": short(anchor), "doc_id": doc})
+        keep = np.append(True, (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1]))[:len(anchor)]
+        anchor, doc = anchor[keep], doc[keep]
+        yield packed(deal(anchor, doc, groups), {"anchor": short(anchor), "doc_id": doc})
 
 
 def repeated_anchors(group: pa.Table, groups: int) -> pa.Table:
