@@ -26,7 +26,7 @@ from patent_lake.llm import arrays
 from patent_lake.llm.components import components
 from patent_lake.llm.line_frequency import lower
 from patent_lake.llm.repeats import GROUP_BYTES, PACKED, deal, packed, unpacked
-from patent_lake.llm.tables import (NO_ID, by_batch, group_count, id_back, id_or_last, keep_rows, settled, text_key,
+from patent_lake.llm.tables import (NO_ID, by_batch, group_count, id_back, id_or_last, keep_rows, light, settled, text_key,
                                      text_or_empty)
 
 # The order of shingles comes from counts in this many cells (8 bytes each on
@@ -128,19 +128,26 @@ def set_key(shingles: np.ndarray) -> bytes:
 
 
 def full_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The whole sets of the rows whose text has the set that they ask for."""
     for batch in batches:
-        sets = list(shingle_sets(batch.column("text"), size))
-        ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-        yield pa.record_batch({
-            "doc_id": batch.column("doc_id"), "set_key": pa.array(map(set_key, sets), pa.binary()),
-            "shingles": pa.ListArray.from_arrays(ends, pa.array(np.concatenate([*sets, np.empty(0, np.uint64)]).view(np.int64)))})
-
-
-def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose whole sets are similar enough."""
+        found = [(row, s) for row, key, s in zip(batch.column("row").to_pylist(), batch.column("set_key").to_pylist(),
+                                                 shingle_sets(batch.column("text"), size)) if set_key(s) == key]
+        ends = np.cumsum([0, *(len(s) for _, s in found)]).astype(np.int32)
+        flat = np.concatenate([*(s for _, s in found), np.empty(0, np.uint64)]).view(np.int64)
+        yield pa.record_batch({"row": pa.array([row for row, _ in found], pa.int64()),
+                               "shingles": pa.ListArray.from_arrays(ends, pa.array(flat))})
+
+
+def similar(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) of nodes whose whole sets are similar enough."""
+    pairs = settled(pairs)
+    rows = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+    wanted = settled(nodes.join(rows, "row").select("doc_id", "row", "set_key"))
+    sets = settled(texts.join(light(wanted), "doc_id").select("row", "set_key", "text")
+                   .mapInArrow(partial(full_sets, size=size), "row long, shingles array<long>"))
     left, right = (sets.select(F.col("row").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
     both = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(left, "a").join(right, "b")
+    return (left.join(light(pairs), "a").join(right, "b")
             .filter(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b"))
 
 
@@ -182,15 +189,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     expected = F.sum(F.when(F.col("at") < prefix_length_column(percent), F.col("sets")).otherwise(0))
     matches = F.least(1 + F.floor(expected / CANDIDATES), F.lit(MOST_MATCHES), F.ceil(F.first("n") * percent / 100))
     asked = shared.groupBy("row").agg(matches.cast("int").alias("matches"))
-    sets = (texts.join(nodes.join(asked, "row").select("doc_id").distinct(), "doc_id", "left_semi")
-            .mapInArrow(partial(full_sets, size=size), "doc_id long, set_key binary, shingles array<long>"))
-    sets = settled(nodes.join(sets, ["doc_id", "set_key"]).dropDuplicates(["row"]).select("row", "shingles"))
-
     centre = shared.groupBy("shingle").agg(F.min(F.struct("at", "row", "n")).alias("c"))
     centre = centre.select("shingle", F.col("c.at").alias("at_b"), F.col("c.row").alias("b"), F.col("c.n").alias("n_b"))
     spokes = (shared.join(centre, "shingle").filter(F.col("row") != F.col("b"))
               .filter(may_match(percent, F.lit(MOST_MATCHES))).select(F.col("row").alias("a"), "b").distinct())
-    links = settled(similar(spokes, sets, percent))
+    links = settled(similar(spokes, nodes, texts, size, percent))
     part = components(links)
 
     # Pairs of different components: one of the two isn't in the centre's.
@@ -209,7 +212,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
              .select(F.least("row", "row_b").alias("a"), F.greatest("row", "row_b").alias("b"), "shingle", need.alias("need"))
              .distinct().groupBy("a", "b").agg(F.count("*").alias("found"), F.first("need").alias("need"))
              .filter("found >= need").select("a", "b"))
-    part = components(links.union(similar(pairs, sets, percent)))
+    part = components(links.union(similar(pairs, nodes, texts, size, percent)))
 
     named = (nodes.join(part, F.col("row") == F.col("node"), "left")
              .select("set_key", F.struct("doc_id", "row").alias("first"), F.coalesce("component", "row").alias("component")))

@@ -14,6 +14,7 @@ from patent_lake.sources.tables import read_table
 # Stands for a missing doc_id inside the operators: such rows come after
 # every numbered document, and get their NULL back in the result.
 NO_ID = 2**63 - 1
+LIGHT_ROWS = 500_000
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,6 +63,13 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def light(df: DataFrame) -> DataFrame:
+    """``df``, which is ``settled`` and has a few plain columns, to be sent to
+    every executor if it has at most ``LIGHT_ROWS`` rows; else it is joined by
+    a shuffle."""
+    return F.broadcast(df) if df.count() <= LIGHT_ROWS else df
+
+
 def group_count(docs: DataFrame, bytes_per_group: int) -> int:
     """How many groups give each about ``bytes_per_group`` of the texts."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
