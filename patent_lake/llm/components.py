@@ -2,38 +2,37 @@
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patent_lake.llm.tables import settled
 
 
-def shuffled(node: str, turn: int) -> Column:
-    """Sorts nodes in an order that each turn draws anew."""
-    return F.struct(F.xxhash64(node, F.lit(turn)).alias("order"), F.col(node).alias("node"))
-
-
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (``a``, ``b``).
 
-    Each round, every node joins the neighbour that a new random order puts
-    first (or stays itself), and links between joined nodes vanish. A fixed
-    share of the nodes goes each round, also on long chains. Components are
-    named by one of their nodes.
+    Each round, every node joins the best of its neighbours, or stays itself,
+    and links between joined nodes vanish. In the first round the best node is
+    the one with most links, which leaves little of star-shaped groups; after
+    that an order drawn anew each round decides, so that a fixed share of the
+    nodes goes on long chains as well. Components are named by one of their
+    nodes.
     """
     links = settled(links.filter("a != b").distinct())
-    both = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    labels = both.withColumn("component", F.col("node"))
-    for turn in count():
-        if links.isEmpty():
-            return labels
+    labels = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
+    turn = 0
+    while not links.isEmpty():
         ways = links.select("a", "b").union(links.select("b", "a"))
-        joins = settled(ways.groupBy("a").agg(F.min(shuffled("b", turn)).alias("best"))
-                        .select(F.col("a").alias("old"), F.least("best", shuffled("a", turn))["node"].alias("new")))
-        labels = settled(labels.join(joins, F.col("component") == F.col("old"), "left")
-                         .select("node", F.coalesce("new", "component").alias("component")))
-        first, second = (joins.select(F.col("old").alias(c), F.col("new").alias(f"new_{c}")) for c in "ab")
-        links = settled(links.join(first, "a").join(second, "b").select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
-                        .filter("a != b").distinct())
+        if turn == 0:
+            degree = ways.groupBy(F.col("a").alias("b")).agg((-F.count("*")).alias("weight"))
+            ways = ways.join(degree, "b").union(degree.select("b", F.col("b").alias("a"), "weight"))
+        else:
+            ways = ways.union(ways.select("a", "a").distinct()).withColumn("weight", F.xxhash64("b", F.lit(turn)))
+        joins = settled(ways.groupBy("a").agg(F.min(F.struct("weight", "b"))["b"].alias("new")))
+        new = {c: joins.select(F.col("a").alias(c), F.col("new").alias(f"new_{c}")) for c in "ab"}
+        links = settled(links.join(new["a"], "a").join(new["b"], "b").filter("new_a != new_b")
+                        .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct())
+        labels = (labels.join(joins, F.col("component") == F.col("a"), "left")
+                  .select("node", F.coalesce("new", "component").alias("component")))
+        turn += 1
+    return settled(labels)

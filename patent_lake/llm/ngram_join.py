@@ -212,10 +212,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
              .select(F.least("row", "row_b").alias("a"), F.greatest("row", "row_b").alias("b"), "shingle", need.alias("need"))
              .distinct().groupBy("a", "b").agg(F.count("*").alias("found"), F.first("need").alias("need"))
              .filter("found >= need").select("a", "b"))
-    part = components(links.union(similar(pairs, nodes, texts, size, percent)))
+    # The new links join whole components.
+    more = similar(pairs, nodes, texts, size, percent)
+    of = {c: placed.select(F.col("row").alias(c), F.col("component").alias(f"of_{c}")).distinct() for c in "ab"}
+    more = components(more.join(of["a"], "a").join(of["b"], "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
+    more = more.select(F.col("node").alias("component"), F.col("component").alias("whole"))
 
     named = (nodes.join(part, F.col("row") == F.col("node"), "left")
-             .select("set_key", F.struct("doc_id", "row").alias("first"), F.coalesce("component", "row").alias("component")))
+             .withColumn("component", F.coalesce("component", "row")).join(more, "component", "left")
+             .select("set_key", F.struct("doc_id", "row").alias("first"), F.coalesce("whole", "component").alias("component")))
     first = named.groupBy("component").agg(F.min("first").alias("of_all"))
     named = named.join(first, "component").select("set_key", "of_all")
     of_all = F.when(F.col("n") == 0, F.struct("doc_id", "row")).otherwise(F.col("of_all"))
