@@ -38,11 +38,12 @@ def inline_download(store: Store, tasks: DataFrame, fetcher: A.Fetcher, run_id:
     so every download finishes (and runs once) before anything is logged.
     """
     outcomes = A.download(tasks, fetcher).withColumn("run_id", F.lit(run_id))
-    store.write_runs(outcomes, "image_outcomes")
+    store.write_runs(outcomes, "image_outcomes", covers={"run_id": run_id})
     landed = store.read("image_outcomes", outcomes.schema).filter(F.col("run_id") == run_id)
-    store.write_runs(A.blob_rows(landed).withColumn("run_id", F.lit(run_id)), BLOBS)
+    store.write_runs(A.blob_rows(landed).withColumn("run_id", F.lit(run_id)), BLOBS,
+                     covers={"run_id": run_id})
     failures = A.ledger_rows(landed, failures_only=True)
-    store.write_runs(failures, FAILURE_LEDGER)
+    store.write_runs(failures, FAILURE_LEDGER, covers={"run_id": run_id})
     return store.read(FAILURE_LEDGER, failures.schema).filter(F.col("run_id") == run_id).drop("run_id")
 
 
@@ -59,7 +60,8 @@ def feed_asset_download(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish(store: Store, messages: DataFrame, batch_id: str) -> None:
     """Publish ``value`` messages to the task topic (a run-partitioned table;
     ``patent_lake.sinks.queue.write_queue`` targets a message broker)."""
-    store.write_runs(messages.select("value").withColumn("batch_id", F.lit(batch_id)), TASK_TOPIC, "batch_id")
+    store.write_runs(messages.select("value").withColumn("batch_id", F.lit(batch_id)), TASK_TOPIC, "batch_id",
+                     covers={"batch_id": batch_id})
 
 
 def publish_asset_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,6 +112,6 @@ def export_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = qualified(spark, store.path(f"image_files/{new_attempt()}"))
     written = write_files(rows, folder, "path", "content")
     manifest = written.withColumn("run_id", F.lit("export"))
-    store.write_runs(manifest, "image_manifest")
+    store.write_runs(manifest, "image_manifest", covers={"run_id": "export"})
     return (store.read("image_manifest", manifest.schema).filter(F.col("run_id") == "export")
             .select("url", "path", "n_bytes", "sha256"))

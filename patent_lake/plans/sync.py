@@ -101,20 +101,20 @@ def sync_feed(store: Store, pages: DataFrame, cursor_table: DataFrame, feed: Fee
     kept = records.filter(F.col("date_key").isNotNull())
     rejected = (records.filter(F.col("date_key").isNull())
                 .withColumn("reason", F.lit(f"no readable {feed.cursor_field} date")))
-    store.write_runs(kept, documents_table(feed))
+    runs = parsed.select("run_id").distinct()
+    store.write_runs(kept, documents_table(feed), covers=runs)
     quarantine = (rejected.select("run_id", "page", "pos", "reason", "doc")
                   .unionByName(unreadable.select("run_id", "page", F.lit(None).cast("int").alias("pos"),
                                                  "reason", F.lit(None).cast("string").alias("doc"))))
-    store.write_runs(quarantine, quarantine_table(feed))
+    store.write_runs(quarantine, quarantine_table(feed), covers=runs)
 
-    runs = parsed.select("run_id").distinct()
     docs = store.read(documents_table(feed), kept.schema).join(runs, "run_id", "left_semi")
 
     if feed.has_images:
         obj = docs.withColumn("doc_obj", J.as_object(J.parse("doc")))
         tasks = (A.derive_asset_tasks(obj).withColumn("task_name", F.lit(feed.task_name))
                  .select("run_id", *A.TASK_COLUMNS))
-        store.write_runs(tasks, f"image_tasks/{feed.task_name}")
+        store.write_runs(tasks, f"image_tasks/{feed.task_name}", covers=runs)
 
     if feed.creates_work_rows and work is not None:
         keys = docs.filter("pid IS NOT NULL AND pno IS NOT NULL").select("pid", "pno")

@@ -34,7 +34,8 @@ def dedupe_work_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     store = Store.for_session(spark, tables_dir)
     rows, rejected = WT.dedupe_work_rows(t.sub_task)
-    store.write_runs(rejected.withColumn("run_id", F.lit("dedupe")), WORK_QUARANTINE)
+    store.write_runs(rejected.withColumn("run_id", F.lit("dedupe")), WORK_QUARANTINE,
+                     covers={"run_id": "dedupe"})
     store.write_snapshot(rows, WORK_TABLE)
     return store.read_snapshot(WORK_TABLE)
 

@@ -5,9 +5,10 @@ Jobs write into one root folder on shared storage:
 * **Run-partitioned tables** (documents, quarantine, asset tasks, ledgers,
   blobs) are Parquet partitioned by the id of the run or micro-batch that
   wrote them. Every write only adds files, under a new ``_attempt``
-  sub-partition; readers keep the latest attempt of each partition, so a
-  retried or repeated run replaces its own earlier output logically while
-  nothing written before is ever deleted.
+  sub-partition. Once its files are complete, the partitions that the attempt
+  covers go into a small log beside the table; readers keep the latest logged
+  attempt of each partition. So a repeated run replaces its own earlier
+  output, also if it now has no rows, and half an attempt is never seen.
 * **Snapshot tables** (cursor table, work table, warehouse) are rewritten as
   a whole: each change writes a new numbered version next to the old one
   and readers take the highest complete version, so a job never overwrites
@@ -36,7 +37,7 @@ from pyspark.sql import types as T
 STORE_CONF = "spark.patent_lake.store"
 # Version of the on-disk layout; a store written in another layout lives in
 # another folder and is never mixed in.
-STORE_LAYOUT = "layout-2"
+STORE_LAYOUT = "layout-3"
 _SNAPSHOT_PREFIX = "v="
 # Sub-partition of every run-partitioned write, and the file recording a
 # table's partition columns.
@@ -121,18 +122,43 @@ class Store:
 
     # -- run-partitioned tables ---------------------------------------------
 
-    def write_runs(self, df: DataFrame, name: str, partition_col: str | tuple[str, ...] = "run_id") -> str:
+    def write_runs(self, df: DataFrame, name: str, partition_col: str | tuple[str, ...] = "run_id",
+                   covers: DataFrame | dict | None = None) -> str:
         """Add rows partitioned by run (or by several columns) as a new
         attempt; returns the attempt token. Earlier attempts stay on disk and
-        are hidden by ``read``."""
+        are hidden by ``read``.
+
+        ``covers`` names partitions that this attempt replaces even if it has
+        no rows for them: one as a dict, or several as a DataFrame.
+        """
         cols = (partition_col,) if isinstance(partition_col, str) else tuple(partition_col)
         self._remember_keys(name, cols)
         attempt = new_attempt()
         (df.withColumn(ATTEMPT, F.lit(attempt)).write.mode("append")
          .partitionBy(*cols, ATTEMPT)
          .parquet(self.path(name)))
+        log = self._written(name, cols, attempt)
+        if isinstance(covers, dict):
+            covers = self.spark.createDataFrame([tuple(str(covers[c]) for c in cols)], ", ".join(f"{c} string" for c in cols))
+        if covers is not None:
+            log = log.union(covers.select(*(F.col(c).cast("string") for c in cols)))
+        log.distinct().withColumn(ATTEMPT, F.lit(attempt)).coalesce(1).write.mode("append").parquet(self._log(name))
         return attempt
 
+    def _log(self, name: str) -> str:
+        return f"{self.root}/attempt_log/{name}"
+
+    def _written(self, name: str, cols: tuple[str, ...], attempt: str) -> DataFrame:
+        """The partitions in which an attempt left files."""
+        fs, base = _hadoop_fs(self.spark, f"{self.path(name)}/{'*=*/' * len(cols)}{ATTEMPT}={attempt}")
+        unescape = self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+        rows = []
+        for status in fs.globStatus(base) or ():
+            parts = status.getPath().toString().split("/")[-1 - len(cols):-1]
+            values = [unescape(part.split("=", 1)[1]) for part in parts]
+            rows.append(tuple(None if v == "__HIVE_DEFAULT_PARTITION__" else v for v in values))
+        return self.spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
+
     def _remember_keys(self, name: str, cols: tuple[str, ...]) -> None:
         """Record the partition columns as the name of an empty marker file
         (names starting with '_' and without '=' are invisible to Spark's
@@ -154,16 +180,17 @@ class Store:
         """A run-partitioned table, latest attempt of each partition. With
         ``schema`` (partition columns included) a table with no rows yet
         reads as empty."""
-        if schema is not None and (not self.exists(name) or not self._has_files(name)):
+        if schema is not None and not (path_exists(self.spark, self._log(name)) and self._has_files(name)):
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(_with_attempt(schema))
         raw = reader.parquet(self.path(name))
         keys = self._keys(name)
-        latest = raw.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(F.max(ATTEMPT).alias("_latest"))
-        match = [raw[k].eqNullSafe(latest[f"_k_{k}"]) for k in keys] + [raw[ATTEMPT] == latest["_latest"]]
-        return raw.join(latest, match, "left_semi").drop(ATTEMPT)
+        log = self.spark.read.schema(", ".join(f"{c} string" for c in (*keys, ATTEMPT))).parquet(self._log(name))
+        latest = log.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(F.max(ATTEMPT).alias("_latest"))
+        match = [raw[k].eqNullSafe(latest[f"_k_{k}"].cast(raw.schema[k].dataType)) for k in keys]
+        return raw.join(latest, [*match, raw[ATTEMPT] == latest["_latest"]], "left_semi").drop(ATTEMPT)
 
     def _has_files(self, name: str) -> bool:
         fs, p = _hadoop_fs(self.spark, self.path(name))
@@ -185,9 +212,11 @@ class Store:
         return v[-1] if v else None
 
     def write_snapshot(self, df: DataFrame, name: str, buckets: tuple[int, str] | None = None) -> int:
-        """Write ``df`` as the next version of ``name`` and return its number."""
-        latest = self.latest_version(name)
-        version = 1 if latest is None else latest + 1
+        """Write ``df`` as the next version of ``name`` and return its number.
+        Numbers of versions that a stopped job left incomplete aren't reused."""
+        taken = [int(d[len(_SNAPSHOT_PREFIX):]) for d in list_dirs(self.spark, self.path(name))
+                 if d.startswith(_SNAPSHOT_PREFIX) and d[len(_SNAPSHOT_PREFIX):].isdigit()]
+        version = max(taken, default=0) + 1
         target = f"{self.path(name)}/{_SNAPSHOT_PREFIX}{version}"
         writer = df.write.mode("errorifexists")
         if buckets is not None:

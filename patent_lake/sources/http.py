@@ -61,8 +61,8 @@ def _get(url: str, params: dict | None, extra: dict, headers: dict, timeout: flo
         try:
             req = urllib.request.Request(full, headers=headers)
             with urllib.request.urlopen(req, timeout=timeout) as resp:
-                data = resp.read(max_bytes + 1)
-                if len(data) > max_bytes:
+                data = resp.read(None if max_bytes is None else max_bytes + 1)
+                if max_bytes is not None and len(data) > max_bytes:
                     return getattr(resp, "status", 200), None, f"body larger than {max_bytes} bytes"
                 return getattr(resp, "status", 200) or 200, data, None
         except urllib.error.HTTPError as e:
@@ -77,14 +77,15 @@ def _get(url: str, params: dict | None, extra: dict, headers: dict, timeout: flo
 
 def http_get(requests: DataFrame, url_col: str = "url", params_col: str | None = "params",
              extra_params: dict | None = None, headers: dict | None = None, concurrency: int = 8,
-             timeout: float = 30.0, retries: int = 2, max_bytes: int = 16 << 20,
+             timeout: float = 30.0, retries: int = 2, max_bytes: int | None = None,
              rows_per_batch: int = 64) -> DataFrame:
     """Fetch every request row; adds ``http_status``, ``body`` (bytes),
     ``error`` and ``fetched_at`` (UTC, without zone).
 
     Answers go back to Spark in slices of ``rows_per_batch`` requests, so an
-    output batch holds at most ``rows_per_batch x max_bytes`` of bodies
-    however large the input batch is.
+    output batch holds that many bodies however large the input batch is.
+    Bodies have no size limit unless ``max_bytes`` sets one; a larger body is
+    then an error row.
     """
     ship_package(requests.sparkSession)
     out_schema = T.StructType(requests.schema.fields + RESPONSE_FIELDS)

@@ -46,7 +46,7 @@ class PageRange(InputPartition):
 
 
 def _fetch(url: str, params: dict, credentials: dict, timeout: float) -> tuple:
-    status, body, error = _get(url, params, credentials, {}, timeout, 2, 64 << 20)
+    status, body, error = _get(url, params, credentials, {}, timeout, 2, None)
     return status, (body.decode("utf-8", "replace") if body is not None else None), error
 
 
@@ -83,13 +83,13 @@ class SearchReader(DataSourceReader):
     def partitions(self):
         status, body, _error = _fetch(self._url(1), {**self.base_params, "page": "1"}, self.credentials,
                                       self.timeout)
-        total = None
-        if status == 200 and body:
-            try:
-                raw = json.loads(body).get("total")
-                total = 0 if raw == "" else int(raw)
-            except (ValueError, TypeError, AttributeError):
-                total = None
+        if status != 200 or not body:
+            raise RuntimeError(f"page 1 of {self.feed.task_name} gives no total to plan pages from: status {status}")
+        try:
+            raw = json.loads(body).get("total")
+            total = 0 if raw == "" else int(raw)
+        except (ValueError, TypeError, AttributeError):
+            total = None
         n = 1 if total is None else max(1, math.ceil(min(total, self.cap) / self.page_row))
         step = self.pages_per_partition
         return [PageRange(p, min(p + step - 1, n)) for p in range(1, n + 1, step)]

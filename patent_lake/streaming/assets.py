@@ -30,14 +30,14 @@ def process_batch(store: Store, messages: DataFrame, fetcher: A.Fetcher, batch_i
     """Download one micro-batch of task messages and record its outcomes."""
     tasks, bad = A.decode_messages(messages)
     bid = F.lit(batch_id).cast("bigint")
-    store.write_runs(bad.withColumn("batch_id", bid), QUARANTINE, "batch_id")
+    store.write_runs(bad.withColumn("batch_id", bid), QUARANTINE, "batch_id", {"batch_id": batch_id})
     outcomes = A.download(tasks, fetcher).withColumn("batch_id", bid)
-    store.write_runs(outcomes, OUTCOMES, "batch_id")
+    store.write_runs(outcomes, OUTCOMES, "batch_id", {"batch_id": batch_id})
     landed = store.read(OUTCOMES, outcomes.schema).filter(F.col("batch_id") == batch_id)
     blobs = A.blob_rows(landed)
-    store.write_runs(blobs.withColumn("batch_id", bid), BLOBS, "batch_id")
+    store.write_runs(blobs.withColumn("batch_id", bid), BLOBS, "batch_id", {"batch_id": batch_id})
     ledger = A.ledger_rows(landed, failures_only=False).select(*LEDGER_COLUMNS, "batch_id")
-    store.write_runs(ledger, LEDGER, "batch_id")
+    store.write_runs(ledger, LEDGER, "batch_id", {"batch_id": batch_id})
 
 
 def run_asset_stream(source: DataFrame, fetcher: A.Fetcher, store: Store, available_now: bool = True):
