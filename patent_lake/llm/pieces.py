@@ -23,7 +23,7 @@ class Memory:
     """Results of ``encode`` (many pieces in, as many results out), of which
     it keeps up to ``limit``. Pieces over ``longest`` aren't kept."""
 
-    def __init__(self, encode: Callable[[list[str]], list], limit: int = 400_000, longest: int = 64):
+    def __init__(self, encode: Callable[[list[str]], list], limit: int = 1_000_000, longest: int = 64):
         self.encode, self.limit, self.longest = encode, limit, longest
         self.known: dict[str, object] = {}
 
