@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 _PIECE = re.compile(r"[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
 # White space beyond ASCII may join the space next to it: such texts stay whole.
-_OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0  -     　]")
+_OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0  -     　]")
 
 
 def pieces(text: str) -> list[str]:
