@@ -135,13 +135,14 @@ def duplicate_contents(images: DataFrame) -> DataFrame:
             .filter("urls >= 2"))
 
 
-def task_messages(tasks: DataFrame) -> DataFrame:
+def task_messages(tasks: DataFrame, *extra: str) -> DataFrame:
     """Tasks as queue messages: JSON with taskName, keyField, keyValue,
-    imageFieldName and imageUrl (NULL values written as JSON null)."""
+    imageFieldName and imageUrl (NULL values written as JSON null), and the
+    columns in ``extra`` under their own names."""
     return tasks.withColumn("value", F.to_json(F.struct(
         F.col("task_name").alias("taskName"), F.col("key_field").alias("keyField"),
         F.col("key_value").alias("keyValue"), F.col("image_field_name").alias("imageFieldName"),
-        F.col("image_url").alias("imageUrl")), {"ignoreNullFields": "false"}))
+        F.col("image_url").alias("imageUrl"), *extra), {"ignoreNullFields": "false"}))
 
 
 def decode_messages(messages: DataFrame, value_col: str = "value") -> tuple[DataFrame, DataFrame]:

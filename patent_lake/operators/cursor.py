@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from patent_lake.functions.dates import cursor_to_date, stamp
 from patent_lake.operators.prefix import running_before
 
+# What tells the cursor rows of one feed apart.
+CURSOR_KEY = ("task_name", "max_dt", "inc_col")
+
 
 def attach_cursor(df: DataFrame, task: DataFrame, require: bool = True) -> DataFrame:
     """Adds each row's feed cursor (``max_dt``, ``inc_cn``, ``inc_col``) by
@@ -28,6 +31,17 @@ def attach_cursor(df: DataFrame, task: DataFrame, require: bool = True) -> DataF
     return out.drop("_has_cursor")
 
 
+def per_cursor_row(task: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each row of the cursor table with the totals of its own records, NULL if
+    it has none. ``totals`` has one row per value of those of ``CURSOR_KEY``
+    that it holds: a feed can have several cursor rows, which may differ in
+    their cursor or field."""
+    keys = [c for c in CURSOR_KEY if c in totals.columns]
+    renamed = totals.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    return task.join(renamed, same, "left").drop(*(f"_of_{k}" for k in keys))
+
+
 def since_cursor(records: DataFrame, date_col: str = "date_key", cursor_col: str = "max_dt") -> DataFrame:
     """Records dated on or after the cursor; NULL dates or cursors never pass."""
     return records.filter(F.col(date_col) >= F.col(cursor_col))
@@ -38,27 +52,30 @@ def advance_cursor(counted: DataFrame, task: DataFrame) -> DataFrame:
     dates of the counted records. A feed with no dated records keeps its
     cursor, and the cursor never falls.
 
-    ``counted`` holds ``task_name, date_key``. Output: task_name, old_max_dt,
-    new_max_dt, counted. The per-feed maximum aggregates partially on every
-    partition before the shuffle, so a feed holding most records is no hot spot.
+    ``counted`` holds ``date_key`` and the columns of ``CURSOR_KEY``, or
+    ``task_name`` alone if its dates count for every cursor row of the feed.
+    Output: task_name, old_max_dt, new_max_dt, counted. The maximum aggregates
+    partially on every partition before the shuffle, so a feed holding most
+    records is no hot spot.
     """
     agg = (counted.filter(F.col("date_key").isNotNull())
-           .groupBy("task_name")
+           .groupBy(*(c for c in CURSOR_KEY if c in counted.columns))
            .agg(F.max("date_key").alias("_newest"), F.count(F.lit(1)).alias("counted")))
-    return (task.select("task_name", F.col("max_dt").alias("old_max_dt"))
-            .join(agg, "task_name", "left")
-            .select("task_name", "old_max_dt",
-                    F.greatest("old_max_dt", "_newest").alias("new_max_dt"),
+    return (per_cursor_row(task, agg)
+            .select("task_name", F.col("max_dt").alias("old_max_dt"),
+                    F.greatest("max_dt", "_newest").alias("new_max_dt"),
                     F.coalesce("counted", F.lit(0)).cast("bigint").alias("counted")))
 
 
 def apply_cursor(task: DataFrame, advanced: DataFrame, as_of) -> DataFrame:
     """The cursor table with advanced cursors stored; ``update_time`` moves
-    only on rows whose cursor changed."""
-    new = advanced.select("task_name", "new_max_dt").dropDuplicates(["task_name"])
+    only on rows whose cursor changed. Each row takes what its own cursor
+    advanced to, so none falls."""
+    new = (advanced.groupBy("task_name", F.col("old_max_dt").alias("max_dt"))
+           .agg(F.max("new_max_dt").alias("new_max_dt")))
     changed = F.coalesce(F.col("new_max_dt") != F.col("max_dt"),
                          F.col("new_max_dt").isNotNull() & F.col("max_dt").isNull())
-    return (task.join(new, "task_name", "left")
+    return (per_cursor_row(task, new)
             .withColumn("update_time", F.when(changed, stamp(as_of)).otherwise(F.col("update_time")))
             .withColumn("max_dt", F.coalesce("new_max_dt", "max_dt"))
             .drop("new_max_dt")
@@ -89,7 +106,8 @@ def cursor_history(records: DataFrame) -> DataFrame:
             .withColumn("n", F.count(F.lit(1)).over(whole_page))
             .withColumn("page_max", F.max("date_key").over(whole_page)))
     per_page = rows.filter("idx = 1").select("task_name", "page_uid", "fetched_at", "n", "page_max")
-    pages = (running_before(per_page, ["task_name"], ["fetched_at", "page_uid"], "n", "page_max")
+    hour = F.date_trunc("hour", "fetched_at")
+    pages = (running_before(per_page, ["task_name"], hour, ["fetched_at", "page_uid"], "n", "page_max")
              .select("page_uid", F.col("sum_before").alias("offset"), F.col("max_before").alias("prior_pages")))
     out = rows.join(pages, "page_uid")
     prior = F.greatest("prior_pages", "prior_in_page")
@@ -101,9 +119,9 @@ def cursor_history(records: DataFrame) -> DataFrame:
 def count_matches(records: DataFrame, task: DataFrame) -> DataFrame:
     """Per cursor row, landed records on or after the cursor, as the search
     total would count them (repeats counted), and their distinct pids."""
-    agg = (since_cursor(records).groupBy("task_name")
+    agg = (since_cursor(records).groupBy(*CURSOR_KEY)
            .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("pid").alias("distinct_pids")))
-    return (task.select("task_name").join(agg, "task_name", "left")
+    return (per_cursor_row(task, agg)
             .select("task_name",
                     F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
                     F.coalesce("distinct_pids", F.lit(0)).cast("bigint").alias("distinct_pids")))
@@ -113,14 +131,12 @@ def freshness(task: DataFrame, dated: DataFrame, landings: DataFrame) -> DataFra
     """Per cursor row: stored cursor, newest landed date key, days between
     them, and the latest landing time.
 
-    ``dated`` holds ``task_name, date_key``; ``landings`` holds ``task_name,
-    landed_at``.
+    ``dated`` holds ``task_name, inc_col, date_key``; ``landings`` holds
+    ``task_name, landed_at``.
     """
-    newest = dated.groupBy("task_name").agg(F.max("date_key").alias("newest_key"))
+    newest = dated.groupBy("task_name", "inc_col").agg(F.max("date_key").alias("newest_key"))
     last = landings.groupBy("task_name").agg(F.max("landed_at").alias("last_landed_at"))
-    return (task.select("task_name", "max_dt")
-            .join(newest, "task_name", "left")
-            .join(last, "task_name", "left")
+    return (per_cursor_row(per_cursor_row(task, newest), last)
             .select("task_name", "max_dt", "newest_key",
                     F.datediff(cursor_to_date("newest_key"), cursor_to_date("max_dt")).alias("lag_days"),
                     "last_landed_at"))

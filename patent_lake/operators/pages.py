@@ -15,8 +15,9 @@ one page, so no group can grow with the data, and Spark applies the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from patent_lake.feeds import RUN_CAP_RECORDS
 from patent_lake.functions import json as J
@@ -46,37 +47,53 @@ def latest_copy(df: DataFrame, key: tuple[str, ...] | list[str], order: list) ->
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def used_pages(pages: DataFrame, with_total: bool = False) -> DataFrame:
-    """The used copy of every readable ``(task_name, run_id, page)``, with
-    ``records`` (and ``total`` when asked).
+def with_fields(pages: DataFrame, task: DataFrame, *names: str) -> DataFrame:
+    """Adds ``fields``: ``names`` and the cursor fields of the page's feed, the
+    only members of its records that cursor jobs read."""
+    per_feed = task.groupBy("task_name").agg(F.collect_set("inc_col").alias("_cursor_fields"))
+    cursor_fields = F.coalesce("_cursor_fields", F.array().cast("array<string>"))
+    return (pages.join(per_feed, "task_name", "left")
+            .withColumn("fields", F.concat(F.array(*map(F.lit, names)), cursor_fields)).drop("_cursor_fields"))
+
+
+def slim_records(fields: Column) -> Column:
+    """``records`` with only the members named in ``fields``: an array of
+    objects, NULL for elements that aren't one. Carried through a shuffle in
+    place of whole records."""
+    return F.transform("records", lambda r: F.map_filter(J.as_object(r), lambda k, _v: F.array_contains(fields, k)))
+
+
+def used_pages(pages: DataFrame, **carry: Column) -> DataFrame:
+    """The used copy of every readable ``(task_name, run_id, page)``: its key,
+    ``page_uid``, ``fetched_at`` and the columns in ``carry``, which may read
+    ``body_v`` and ``records``. Nothing else of a body is shuffled.
 
     Each body is parsed once, in a projection below the window: usability
     ranks first in the window order and is filtered after it, so Catalyst
     cannot push the parse into a filter and repeat it.
     """
-    parsed = with_parsed_body(pages)
-    extra = [J.count_value("body_v", "$.total").alias("total")] if with_total else []
-    slim = parsed.select("page_uid", "task_name", "run_id", "page", "fetched_at", "usable", "records", *extra)
+    slim = with_parsed_body(pages).select(*PAGE_KEY, "page_uid", "fetched_at", "usable",
+                                          *(c.alias(name) for name, c in carry.items()))
     latest = latest_copy(slim, PAGE_KEY, [F.desc("usable"), F.desc("fetched_at"), F.desc("page_uid")])
     return latest.filter("usable").drop("usable")
 
 
-def chosen_copies(pages: DataFrame, with_total: bool = False) -> DataFrame:
+def chosen_copies(pages: DataFrame, **carry: Column) -> DataFrame:
     """One row per landed ``(task_name, run_id, page)``: its used copy when
-    one is usable (``usable`` true, with ``records``), else its latest copy
-    (``usable`` false). Bodies are parsed once and pages are co-located by
-    run, so later per-run windows and aggregates need no further shuffle of
-    the bodies."""
-    extra = [J.count_value("body_v", "$.total").alias("total")] if with_total else []
+    one is usable (``usable`` true), else its latest copy (``usable`` false),
+    with the columns in ``carry`` as in ``used_pages``. Bodies are parsed once
+    and pages are co-located by run, so later per-run windows and aggregates
+    need no further shuffle."""
     parsed = (with_parsed_body(pages)
-              .select(*PAGE_KEY, "page_uid", "fetched_at", "usable", "records", *extra)
+              .select(*PAGE_KEY, "page_uid", "fetched_at", "usable", *(c.alias(name) for name, c in carry.items()))
               .repartition(*RUN_KEY))
     by_copy = Window.partitionBy(*PAGE_KEY).orderBy(F.desc("usable"), F.desc("fetched_at"), F.desc("page_uid"))
     return parsed.withColumn("_rn", F.row_number().over(by_copy)).filter("_rn = 1").drop("_rn")
 
 
-def used_pages_before_gap(pages: DataFrame) -> DataFrame:
-    """Used page copies that come before their run's first unreadable page.
+def used_pages_before_gap(pages: DataFrame, **carry: Column) -> DataFrame:
+    """Used page copies that come before their run's first unreadable page, with
+    the columns in ``carry`` as in ``used_pages``.
 
     One pass: each body is parsed once, pages are co-located by run (a run
     holds at most its capped number of pages and their retries), and two
@@ -84,42 +101,26 @@ def used_pages_before_gap(pages: DataFrame) -> DataFrame:
     "an unreadable page so far" along the run in page order.
     """
     along_run = Window.partitionBy(*RUN_KEY).orderBy("page").rowsBetween(Window.unboundedPreceding, 0)
-    chosen = chosen_copies(pages)
+    chosen = chosen_copies(pages, **carry)
     return (chosen.withColumn("_gap", F.max(~F.col("usable")).over(along_run))
             .filter(~F.col("_gap")).drop("_gap", "usable"))
 
 
-def page_readability(pages: DataFrame) -> DataFrame:
-    """One row per landed ``(run_id, page)``: ``task_name``, ``readable`` and,
-    for unreadable pages, a ``reason`` from the last copy."""
-    parsed = with_parsed_body(pages).withColumn(
-        "reason",
-        F.when(F.col("http_status") != 200, F.lit("http_status"))
-        .when(~J.is_object("body_v"), F.lit("unreadable_body"))
-        .when(F.col("records").isNull(), F.lit("no_records"))
-        .otherwise(F.lit(None)))
-    return (parsed.groupBy(*PAGE_KEY)
-            .agg(F.max("usable").alias("readable"),
-                 F.max_by("reason", F.struct("fetched_at", "page_uid")).alias("last_reason")))
-
-
-def first_unreadable_page(pages: DataFrame) -> DataFrame:
-    """Per run with an unreadable page: ``(task_name, run_id, first_bad_page)``."""
-    return (page_readability(pages).filter(~F.col("readable"))
-            .groupBy(*RUN_KEY).agg(F.min("page").alias("first_bad_page")))
-
-
-def explode_records(used: DataFrame, keep_variant: bool = True) -> DataFrame:
-    """One row per JSON-object element of ``context.records`` in used pages.
+def explode_records(used: DataFrame) -> DataFrame:
+    """One row per JSON-object element of ``records`` in used pages, which are
+    whole (VARIANT) or slim (see ``slim_records``).
 
     Output: task_name, run_id, page, page_uid, fetched_at, pos (0-based),
-    rec (VARIANT), rec_obj (MAP<STRING, VARIANT>).
+    rec_obj (MAP<STRING, VARIANT>) and, of whole records, rec (VARIANT).
     """
     exploded = used.select(
         "task_name", "run_id", "page", "page_uid", "fetched_at",
         F.posexplode("records").alias("pos", "rec"))
-    out = exploded.withColumn("rec_obj", J.as_object("rec")).filter(F.col("rec_obj").isNotNull())
-    return out if keep_variant else out.drop("rec")
+    if isinstance(exploded.schema["rec"].dataType, T.MapType):
+        exploded = exploded.withColumnRenamed("rec", "rec_obj")
+    else:
+        exploded = exploded.withColumn("rec_obj", J.as_object("rec"))
+    return exploded.filter(F.col("rec_obj").isNotNull())
 
 
 def with_cursor_field_date(records: DataFrame, task: DataFrame) -> DataFrame:
@@ -136,18 +137,6 @@ def with_field_date(records: DataFrame, field: str) -> DataFrame:
     return records.withColumn("date_key", date_key(J.member_text("rec_obj", field)))
 
 
-def counted_records(records: DataFrame, pages: DataFrame) -> DataFrame:
-    """Records from pages numbered below their run's first unreadable page.
-
-    An unreadable page leaves a gap; records after it are kept but must not
-    move the cursor past the gap.
-    """
-    bad = first_unreadable_page(pages)
-    return (records.join(bad, list(RUN_KEY), "left")
-            .filter(F.col("first_bad_page").isNull() | (F.col("page") < F.col("first_bad_page")))
-            .drop("first_bad_page"))
-
-
 def first_page_totals(pages: DataFrame) -> DataFrame:
     """Per run, from its latest status-200 JSON-object copy of page 1:
     ``task_name, run_id, total, page_row`` (NULL when unreadable)."""

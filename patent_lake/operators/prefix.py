@@ -1,33 +1,29 @@
 """Running totals along an order, without ordering any group in one task.
 
-``running_before`` adds, for every row, the sum and the maximum of earlier
-rows of its group in a given order. A window over the whole group would
-sort each group in a single task; instead rows are range-partitioned on
-(group, order) into slices, each slice computes its local running values,
-and one summary row per (group, slice) -- a table bounded by the number of
-slices -- carries the totals of earlier slices to the next ones.
+A window over a whole group would sort it in a single task. Here a column of
+the rows themselves, such as the hour or month of a time, cuts each group into
+slices. Each slice computes its own running values, and one summary row per
+(group, slice) carries the totals of earlier slices to the next ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_before(df: DataFrame, group: Sequence[str], order: Sequence[str], sum_col: str, max_col: str,
-                   slices: int | None = None) -> DataFrame:
+def running_before(df: DataFrame, group: Sequence[str], slice_by: Column, order: Sequence[str],
+                   sum_col: str, max_col: str) -> DataFrame:
     """Adds ``sum_before`` (sum of ``sum_col`` over earlier rows of the group,
     0 for the first) and ``max_before`` (maximum of ``max_col`` over earlier
-    rows, NULL for the first). ``order`` must be unique within a group.
+    rows, NULL for the first).
 
-    The offset table has one row per non-empty (group, slice): at most
-    ``groups + slices`` rows, small enough for Spark to broadcast when there
-    are few groups."""
-    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.repartitionByRange(n, *group, *order).withColumn("_slice", F.spark_partition_id())
-    local = Window.partitionBy("_slice", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ``order`` must be unique within a group, and ``slice_by`` must be non-NULL
+    and never fall along it. A slice is ordered in one task."""
+    keyed = df.withColumn("_slice", slice_by)
+    local = Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     with_local = (keyed.withColumn("_sum_local", F.coalesce(F.sum(sum_col).over(local), F.lit(0)))
                   .withColumn("_max_local", F.max(max_col).over(local)))
     per_slice = (keyed.groupBy(*group, "_slice")

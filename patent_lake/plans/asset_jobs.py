@@ -15,6 +15,7 @@ from patent_lake.feeds import IMAGE_FEEDS
 from patent_lake.functions import json as J
 from patent_lake.operators import assets as A
 from patent_lake.sinks.files import relative_name, write_files
+from patent_lake.sinks.queue import write_queue
 from patent_lake.sinks.store import Store, new_attempt, qualified
 from patent_lake.sources.tables import Tables
 
@@ -57,11 +58,10 @@ def feed_asset_download(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logged.select("doc_uid", *A.TASK_COLUMNS, "down_status", "error_info")
 
 
-def publish(store: Store, messages: DataFrame, batch_id: str) -> None:
-    """Publish ``value`` messages to the task topic (a run-partitioned table;
-    ``patent_lake.sinks.queue.write_queue`` targets a message broker)."""
-    store.write_runs(messages.select("value").withColumn("batch_id", F.lit(batch_id)), TASK_TOPIC, "batch_id",
-                     covers={"batch_id": batch_id})
+def publish(store: Store, messages: DataFrame) -> None:
+    """Publish ``value`` messages to the store's task topic, which the download
+    stream reads (``write_queue`` can target a message broker instead)."""
+    write_queue(messages, folder=store.path(TASK_TOPIC))
 
 
 def publish_asset_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def publish_asset_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     store = Store.for_session(spark, tables_dir)
     msgs = A.task_messages(A.derive_asset_tasks(image_documents(t))).select("doc_uid", "value")
-    publish(store, msgs, "documents")
+    publish(store, msgs)
     return msgs
 
 
@@ -89,7 +89,7 @@ def retry_failed_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = t.asset_ledger.select("task_name", "key_field", "key_value", "image_field_name", "image_url")
     match = [ledger[c].eqNullSafe(keys[f"_r_{c}"]) for c in group]
     tasks = ledger.join(keys, match, "left_semi").dropDuplicates(group)
-    publish(store, A.task_messages(tasks), "retry")
+    publish(store, A.task_messages(tasks))
     return retry
 
 

@@ -9,6 +9,7 @@ from patent_lake.plans import (
     document_jobs,
     fetch_jobs,
     ods_jobs,
+    rights_jobs,
     sync,
     warehouse_jobs,
     work_jobs,
@@ -54,6 +55,9 @@ JOBS = {
     "work_status_summary": work_jobs.work_status_summary,
     "pending_work_by_month": work_jobs.pending_work_by_month,
     "derive_work_rows": work_jobs.derive_work_rows,
+    "refresh_work_table": work_jobs.refresh_work_table,
+    "rights_event_timeline": rights_jobs.rights_event_timeline,
+    "patent_ownership_report": rights_jobs.patent_ownership_report,
     "detail_fetch_errors": detail_jobs.detail_fetch_errors,
     "latest_legal_event": detail_jobs.latest_legal_event,
     "enrich_catalog": detail_jobs.enrich_catalog,
@@ -69,6 +73,7 @@ JOBS = {
     "converge_capped_sync": fetch_jobs.converge_capped_sync,
     "stream_cursor": cursor_stream.stream_cursor,
     "asset_stream": asset_stream.asset_stream,
+    "deliver_synced_images": asset_stream.deliver_synced_images,
     "sync_patents": sync.sync_patents,
     "sync_transfers": sync.sync_transfers,
     "sync_transfer_records": sync.sync_transfer_records,

@@ -32,9 +32,10 @@ def records_since_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
 def advance_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feed's next cursor from records landed before any unreadable page."""
     t = Tables(spark, tables_dir)
-    used = P.used_pages_before_gap(t.search_pages)
-    recs = P.with_cursor_field_date(P.explode_records(used, keep_variant=False), t.sync_task)
-    return C.advance_cursor(recs.select("task_name", "date_key"), t.sync_task)
+    pages = P.with_fields(t.search_pages, t.sync_task)
+    used = P.used_pages_before_gap(pages, records=P.slim_records(F.col("fields")))
+    recs = P.with_cursor_field_date(P.explode_records(used), t.sync_task)
+    return C.advance_cursor(recs.select(*C.CURSOR_KEY, "date_key"), t.sync_task)
 
 
 def cursor_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def count_feed_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed, how far the stored cursor lags the newest landed record."""
     t = Tables(spark, tables_dir)
-    dated = with_task_date(all_landed_records(t), t.sync_task).select("task_name", "date_key")
+    dated = with_task_date(all_landed_records(t), t.sync_task).select("task_name", "inc_col", "date_key")
     landings = (t.search_pages.select("task_name", F.col("fetched_at").alias("landed_at"))
                 .unionByName(t.patent_docs.select("task_name", "landed_at")))
     return C.freshness(t.sync_task, dated, landings)
@@ -61,17 +62,14 @@ def feed_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def missed_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed records dated before the cursor of the run that fetched them."""
     t = Tables(spark, tables_dir)
-    used = P.used_pages(t.search_pages)
     since = (t.search_pages
              .select(*P.RUN_KEY, F.substring(F.substring_index(F.col("params")["express"], ">=", -1), 1, 8)
                      .alias("since"))
              .filter(F.col("since").rlike("^[0-9]{8}$"))
              .groupBy(*P.RUN_KEY).agg(F.max("since").alias("since")))
-    recs = P.with_cursor_field_date(P.explode_records(used), t.sync_task)
-    return (recs.join(since, list(P.RUN_KEY))
+    return (dated_used_records(t).join(since, list(P.RUN_KEY))
             .filter(F.col("date_key") < F.col("since"))
-            .select("task_name", "run_id", "page", "pos",
-                    J.member_text("rec_obj", "pid").alias("pid"), "date_key", "since"))
+            .select("task_name", "run_id", "page", "pos", "pid", "date_key", "since"))
 
 
 def cap_risk_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +85,7 @@ def cap_risk_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed run: missing pages and records lost between total and pages."""
     pages = Tables(spark, tables_dir).search_pages
-    chosen = P.chosen_copies(pages, with_total=True)
+    chosen = P.chosen_copies(pages, total=J.count_value("body_v", "$.total"), records=F.size("records"))
     runs = chosen.select(*P.RUN_KEY).distinct()
     used = chosen.filter("usable").drop("usable")
     capped = F.least("total", F.lit(RUN_CAP_RECORDS))
@@ -98,7 +96,7 @@ def page_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_run = (used.select(*P.RUN_KEY, "page", "records").join(first, list(P.RUN_KEY), "left")
                .groupBy(*P.RUN_KEY)
                .agg(F.count_distinct("page").alias("used_pages"),
-                    F.sum(F.size("records")).alias("records"),
+                    F.sum("records").alias("records"),
                     F.count_distinct(F.when(in_range, F.col("page"))).alias("in_range")))
     out = (runs.join(first, list(P.RUN_KEY), "left").join(per_run, list(P.RUN_KEY), "left")
            .withColumn("used_pages", F.coalesce("used_pages", F.lit(0)).cast("int"))
@@ -127,7 +125,7 @@ def plan_page_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _main_feed_order(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list]:
-    recs = used_records(Tables(spark, tables_dir), MAIN_FEED.task_name)
+    recs = used_records(Tables(spark, tables_dir), MAIN_FEED.task_name, fields=("pid", "pno", MAIN_FEED.cursor_field))
     recs = (P.with_field_date(recs, MAIN_FEED.cursor_field)
             .filter(F.col("date_key").isNotNull())
             .select(J.member_text("rec_obj", "pid").alias("pid"),
@@ -202,13 +200,13 @@ def sync_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     sync run actually brought in."""
     t = Tables(spark, tables_dir)
     pages = t.search_pages
-    chosen = P.chosen_copies(pages)
+    chosen = P.chosen_copies(P.with_fields(pages, t.sync_task), records=P.slim_records(F.col("fields")))
     page_counts = (chosen.groupBy(*P.RUN_KEY)
                    .agg(F.count(F.lit(1)).alias("pages_landed"),
                         F.count(F.when(F.col("usable"), 1)).alias("pages_used"),
                         F.count(F.when(~F.col("usable"), 1)).alias("pages_unreadable")))
     used = chosen.filter("usable").drop("usable")
-    recs = P.with_cursor_field_date(P.explode_records(used, keep_variant=False), t.sync_task)
+    recs = P.with_cursor_field_date(P.explode_records(used), t.sync_task)
     rec_counts = (recs.groupBy(*P.RUN_KEY)
                   .agg(F.count(F.when(F.col("date_key").isNotNull(), 1)).alias("records_kept"),
                        F.count(F.when(F.col("date_key").isNull(), 1)).alias("records_rejected"),

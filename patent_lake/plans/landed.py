@@ -11,12 +11,14 @@ from patent_lake.operators import pages as P
 from patent_lake.sources.tables import Tables
 
 
-def used_records(t: Tables, task_name: str | None = None) -> DataFrame:
-    """JSON-object records of used page copies, optionally of one feed."""
+def used_records(t: Tables, *task_names: str, fields: tuple[str, ...] = ("pid", "pno")) -> DataFrame:
+    """JSON-object records of used page copies, of some feeds or of all. Of
+    each record, ``fields`` and the feed's cursor fields are kept."""
     pages = t.search_pages
-    if task_name is not None:
-        pages = pages.filter(F.col("task_name") == task_name)
-    return P.explode_records(P.used_pages(pages))
+    if task_names:
+        pages = pages.filter(F.col("task_name").isin(*task_names))
+    pages = P.with_fields(pages, t.sync_task, *fields)
+    return P.explode_records(P.used_pages(pages, records=P.slim_records(F.col("fields"))))
 
 
 def dated_used_records(t: Tables) -> DataFrame:
@@ -26,24 +28,27 @@ def dated_used_records(t: Tables) -> DataFrame:
     return recs.withColumn("pid", J.member_text("rec_obj", "pid"))
 
 
-def all_landed_records(t: Tables, task_names: list[str] | None = None) -> DataFrame:
-    """Every landed record, without choosing page copies: JSON-object
-    elements of status-200 search pages, and JSON-object documents.
-
-    Output: task_name, source, landed_at, rec_obj (MAP<STRING, VARIANT>).
-    """
+def page_records(t: Tables, task_names: list[str] | None = None) -> DataFrame:
+    """JSON-object records of status-200 search pages, without choosing page
+    copies: task_name, source, landed_at, rec_obj (MAP<STRING, VARIANT>)."""
     pages = t.search_pages.filter("http_status = 200")
-    docs = t.patent_docs
     if task_names is not None:
         pages = pages.filter(F.col("task_name").isin(task_names))
+    return (pages.select("task_name", F.col("fetched_at").alias("landed_at"),
+                         F.explode(J.array_at(J.parse("body"), "$.context.records")).alias("rec"))
+            .select("task_name", F.lit("search_pages").alias("source"), "landed_at", J.as_object("rec").alias("rec_obj"))
+            .filter(F.col("rec_obj").isNotNull()))
+
+
+def all_landed_records(t: Tables, task_names: list[str] | None = None) -> DataFrame:
+    """Every landed record: ``page_records`` and JSON-object documents, with
+    the same columns."""
+    docs = t.patent_docs
+    if task_names is not None:
         docs = docs.filter(F.col("task_name").isin(task_names))
-    from_pages = (pages.select("task_name", F.col("fetched_at").alias("landed_at"),
-                               F.explode(J.array_at(J.parse("body"), "$.context.records")).alias("rec"))
-                  .select("task_name", F.lit("search_pages").alias("source"), "landed_at",
-                          J.as_object("rec").alias("rec_obj")))
     from_docs = docs.select("task_name", F.lit("patent_docs").alias("source"), "landed_at",
                             J.as_object(J.parse("doc")).alias("rec_obj"))
-    return from_pages.unionByName(from_docs).filter(F.col("rec_obj").isNotNull())
+    return page_records(t, task_names).unionByName(from_docs.filter(F.col("rec_obj").isNotNull()))
 
 
 def with_task_date(records: DataFrame, task: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patent_lake.functions.dates import stamp
@@ -72,8 +72,12 @@ def unnest_feed(parsed: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
     """Records of the used copies of parsed pages, as document rows
     (run_id, page, pos, pid, pno, date_key, doc), and the unreadable pages
     (task_name, run_id, page, reason)."""
-    used = (P.latest_copy(parsed, P.PAGE_KEY, [F.desc("usable"), F.desc("fetched_at"), F.desc("page_uid")])
-            .filter("usable"))
+    usable = parsed.filter("usable")
+    newest_first = Window.partitionBy(*P.PAGE_KEY).orderBy(F.desc("fetched_at"), F.desc("page_uid"))
+    # Few pages land twice: their ids are joined, so no record takes part in choosing.
+    older = (usable.select(*P.PAGE_KEY, "fetched_at", "page_uid").withColumn("_rn", F.row_number().over(newest_first))
+             .filter("_rn > 1").select("page_uid"))
+    used = usable.join(older, "page_uid", "left_anti")
     recs = P.with_field_date(P.explode_records(used), feed.cursor_field)
     docs = recs.select(
         "run_id", "page", F.col("pos").cast("int").alias("pos"),

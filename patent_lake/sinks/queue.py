@@ -2,8 +2,8 @@
 
 With a broker, ``value`` rows go to a Kafka topic (at least once: a retried
 task may publish a message again, which the download stream tolerates since
-every message gets its own outcome row). Without one, messages are appended
-to a folder of Parquet files under a batch id; nothing there is replaced.
+every message gets its own outcome row). Without one, the queue is a folder of
+Parquet files that ``patent_lake.sources.queue.read_queue`` streams.
 """
 
 from __future__ import annotations
@@ -11,9 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patent_lake.sinks.store import list_files
 
-def write_queue(messages: DataFrame, topic: str, bootstrap_servers: str | None = None,
-                folder: str | None = None, batch_id: str = "0", options: dict[str, str] | None = None) -> None:
+
+def write_queue(messages: DataFrame, topic: str | None = None, bootstrap_servers: str | None = None,
+                folder: str | None = None, options: dict[str, str] | None = None) -> None:
+    """Publish the ``value`` column. A folder has no offsets: a hash of the
+    message stands for it, and messages that the folder already holds aren't
+    published again, so a publisher that stopped half-way can just start over."""
     if bootstrap_servers:
         writer = (messages.select(F.col("value").cast("string").alias("value"))
                   .write.format("kafka")
@@ -25,5 +30,8 @@ def write_queue(messages: DataFrame, topic: str, bootstrap_servers: str | None =
         return
     if folder is None:
         raise ValueError("give bootstrap_servers or a folder for message files")
-    (messages.select("value").withColumn("batch_id", F.lit(batch_id))
-     .write.mode("append").partitionBy("batch_id").parquet(folder))
+    rows = messages.select(F.xxhash64("value").alias("msg_offset"), F.current_timestamp().alias("msg_ts"), "value")
+    if list_files(messages.sparkSession, folder):
+        queued = messages.sparkSession.read.parquet(folder).select("msg_offset")
+        rows = rows.join(queued, "msg_offset", "left_anti")
+    rows.write.mode("append").parquet(folder)

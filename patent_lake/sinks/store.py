@@ -37,7 +37,7 @@ from pyspark.sql import types as T
 STORE_CONF = "spark.patent_lake.store"
 # Version of the on-disk layout; a store written in another layout lives in
 # another folder and is never mixed in.
-STORE_LAYOUT = "layout-3"
+STORE_LAYOUT = "layout-4"
 _SNAPSHOT_PREFIX = "v="
 # Sub-partition of every run-partitioned write, and the file recording a
 # table's partition columns.
@@ -75,6 +75,15 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the data files in ``path`` (empty when it does not exist)."""
+    fs, p = _hadoop_fs(spark, path)
+    if not fs.exists(p):
+        return []
+    names = (s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+    return [n for n in names if not n.startswith(("_", "."))]
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set to a fresh scratch folder
     only on a local master where none is configured."""

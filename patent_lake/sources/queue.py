@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patent_lake.sources.tables import FILES_PER_BATCH
+
 
 def read_queue(spark: SparkSession, topic: str, bootstrap_servers: str | None = None,
-               folder: str | None = None, options: dict[str, str] | None = None) -> DataFrame:
+               folder: str | None = None, files_per_batch: int = FILES_PER_BATCH, options: dict[str, str] | None = None) -> DataFrame:
     if bootstrap_servers:
         reader = (spark.readStream.format("kafka")
                   .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -25,4 +27,4 @@ def read_queue(spark: SparkSession, topic: str, bootstrap_servers: str | None =
     if folder is None:
         raise ValueError("give bootstrap_servers or a folder of message files")
     return (spark.readStream.schema("msg_offset bigint, msg_ts timestamp, value string")
-            .option("maxFilesPerTrigger", 1).parquet(folder))
+            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))

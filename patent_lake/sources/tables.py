@@ -15,6 +15,9 @@ INPUT_TABLES = (
     "ods_patent", "asset_messages", "image_store", "asset_ledger",
 )
 
+# New files that one micro-batch of a stream takes at most, unless told otherwise.
+FILES_PER_BATCH = 1000
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -38,8 +41,9 @@ class Tables:
         return read_table(self.spark, self.dir, name)
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """One input table as a stream of its files, in arrival order.
+def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """One input table as a stream of its files, in arrival order, with at most
+    ``files_per_batch`` new files in a micro-batch.
 
     A table stored as a folder streams its part files; a table stored as a
     single file streams that file from its folder (by name filter).

@@ -15,8 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patent_lake.feeds import IMAGE_FEEDS, IMAGE_KEY_FIELD, IMAGE_URL_FIELD
+from patent_lake.functions import json as J
+from patent_lake.functions.dates import date_key
 from patent_lake.operators import assets as A
-from patent_lake.sinks.store import Store
+from patent_lake.plans.landed import used_records
+from patent_lake.sinks.queue import write_queue
+from patent_lake.sinks.store import Store, new_attempt
+from patent_lake.sources.queue import read_queue
 from patent_lake.sources.tables import Tables, stream_table
 
 OUTCOMES = "stream_image_outcomes"
@@ -25,6 +31,9 @@ BLOBS = "stream_image_blobs"
 QUARANTINE = "stream_image_quarantine"
 LEDGER_COLUMNS = ("msg_offset", *A.TASK_COLUMNS, "down_status", "error_info", "n_bytes", "sha256")
 
+# Where a task's record landed; its message carries these along.
+PLACE = ("run_id", "page", "pos")
+
 
 def process_batch(store: Store, messages: DataFrame, fetcher: A.Fetcher, batch_id: int) -> None:
     """Download one micro-batch of task messages and record its outcomes."""
@@ -65,3 +74,29 @@ def asset_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = run_asset_stream(source, A.store_fetcher(t.image_store), store)
     query.awaitTermination()
     return store.read(LEDGER, ledger_schema()).select(*LEDGER_COLUMNS)
+
+
+def deliver(store: Store, records: DataFrame, fetcher: A.Fetcher) -> DataFrame:
+    """Publish one image task per record to the store's topic, download them
+    through the stream, and return the outcome of each.
+
+    ``records`` has ``task_name``, ``run_id``, ``page``, ``pos`` and
+    ``rec_obj``. Calling it again after a stop, with the same store, goes on
+    where it stopped: neither tasks nor outcomes are repeated.
+    """
+    topic = store.path("image_task_topic")
+    write_queue(A.task_messages(A.derive_asset_tasks(records, "rec_obj"), *PLACE), folder=topic)
+    run_asset_stream(read_queue(store.spark, "images", folder=topic), fetcher, store).awaitTermination()
+    place = F.from_json("value", "run_id string, page int, pos int")
+    return (store.read(OUTCOMES, f"value string, {ledger_schema()}").withColumn("place", place)
+            .select("task_name", "place.*", "key_value", "image_url", "down_status", "error_info", "n_bytes", "sha256"))
+
+
+def deliver_synced_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow every image of newly synced patents from its landed page, through
+    a topic of its own, to stored bytes or a logged failure."""
+    t = Tables(spark, tables_dir)
+    records = used_records(t, *IMAGE_FEEDS, fields=(IMAGE_KEY_FIELD, IMAGE_URL_FIELD, "ad"))
+    synced = records.withColumn("pos", F.col("pos").cast("int")).filter(date_key(J.member_text("rec_obj", "ad")).isNotNull())
+    store = Store.for_session(spark, tables_dir)
+    return deliver(Store(spark, store.path(f"image_delivery/{new_attempt()}")), synced, A.store_fetcher(t.image_store))

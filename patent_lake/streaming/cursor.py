@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from patent_lake.functions import json as J
 from patent_lake.functions.dates import date_key
+from patent_lake.operators.cursor import per_cursor_row
 from patent_lake.sinks.store import Store
 from patent_lake.sources.tables import Tables, stream_table
 
@@ -23,16 +24,16 @@ STATE_TABLE = "stream_cursor_state"
 
 
 def newest_per_feed(pages: DataFrame, task: DataFrame) -> DataFrame:
-    """Streaming or batch: the greatest date key per feed over the records of
-    usable pages (every copy counts)."""
+    """Streaming or batch: the greatest date key per feed and cursor field over
+    the records of usable pages (every copy counts)."""
     body = J.parse("body")
     recs = (pages.filter(F.col("http_status") == 200)
             .select("task_name", F.explode(J.array_at(body, "$.context.records")).alias("rec"))
             .select("task_name", J.as_object("rec").alias("rec_obj"))
             .filter(F.col("rec_obj").isNotNull()))
-    dated = (recs.join(task.select("task_name", "inc_col"), "task_name")
-             .select("task_name", date_key(J.member_text("rec_obj", F.col("inc_col"))).alias("date_key")))
-    return dated.groupBy("task_name").agg(F.max("date_key").alias("stream_max_dt"))
+    dated = (recs.join(task.select("task_name", "inc_col").distinct(), "task_name")
+             .select("task_name", "inc_col", date_key(J.member_text("rec_obj", F.col("inc_col"))).alias("date_key")))
+    return dated.groupBy("task_name", "inc_col").agg(F.max("date_key").alias("stream_max_dt"))
 
 
 def run_stream_cursor(spark: SparkSession, source: DataFrame, task: DataFrame, store: Store,
@@ -54,12 +55,11 @@ def run_stream_cursor(spark: SparkSession, source: DataFrame, task: DataFrame, s
 def current_cursors(store: Store, task: DataFrame) -> DataFrame:
     """One row per cursor row: the greatest of the stored cursor and the
     newest date the stream has seen for the feed."""
-    schema = "task_name string, stream_max_dt string, batch_id bigint"
+    schema = "task_name string, inc_col string, stream_max_dt string, batch_id bigint"
     state = store.read(STATE_TABLE, schema)
     latest = state.filter(F.col("batch_id") == state.agg(F.max("batch_id")).first()[0]) \
         if store.exists(STATE_TABLE) else state
-    return (task.select("task_name", "max_dt")
-            .join(latest.select("task_name", "stream_max_dt"), "task_name", "left")
+    return (per_cursor_row(task, latest.drop("batch_id"))
             .select("task_name", F.greatest("max_dt", "stream_max_dt").alias("max_dt")))
 
 

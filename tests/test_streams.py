@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from patent_lake.functions import json as J
 from patent_lake.sinks.store import Store
 from patent_lake.streaming import assets as S
 from patent_lake.streaming import cursor as C
@@ -76,3 +77,26 @@ def test_cursor_stream_restart(spark):
     C.run_stream_cursor(spark, src(), task, store).awaitTermination()
     got = {r["task_name"]: r["max_dt"] for r in C.current_cursors(store, task).collect()}
     assert got == {"f": "20210501", "g": "20190101"}
+
+
+def test_images_go_from_page_to_stored_bytes_once(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    # made-up synced records and captured image answers
+    images = spark.createDataFrame([("http://h/a.gif", 200, b"AAAA")], "url string, http_status int, content binary")
+    rows = [("t", "r1", 1, 0, '{"pid":"P1","IMGO":"http://h/a.gif"}'), ("t", "r1", 1, 1, '{"pid":"P1","IMGO":"http://h/a.gif"}'),
+            ("t", "r1", 2, 0, '{"pid":"P2"}'), ("t", "r2", 1, 0, '{"pid":"P3","IMGO":"http://h/gone.gif"}')]
+    records = (spark.createDataFrame(rows, "task_name string, run_id string, page int, pos int, rec string")
+               .withColumn("rec_obj", J.as_object(J.parse("rec"))).drop("rec"))
+    store = Store(spark, f"{root}/store")
+    S.deliver(store, records.filter("run_id = 'r1'"), store_fetcher(images))
+    for _ in range(2):
+        got = sorted((r.run_id, r.page, r.pos, r.key_value, r.down_status, r.n_bytes)
+                     for r in S.deliver(store, records, store_fetcher(images)).collect())
+        assert got == [("r1", 1, 0, "P1", 1, 4), ("r1", 1, 1, "P1", 1, 4), ("r1", 2, 0, "P2", 0, None), ("r2", 1, 0, "P3", 0, None)]
+    assert store.read(S.BLOBS).count() == 2 and store.read(S.LEDGER).count() == 4
+
+
+def test_every_synced_image_has_one_outcome(spark, odd):
+    out = S.deliver_synced_images(spark, odd)
+    assert out.count() == out.select("task_name", "run_id", "page", "pos").distinct().count() > 0
+    assert out.filter("down_status = 1 AND sha256 IS NULL OR down_status = 0 AND error_info IS NULL").isEmpty()

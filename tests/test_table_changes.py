@@ -122,7 +122,7 @@ def test_running_before_matches_python(spark):
     rows = [(rng.choice(["hot", "hot", "hot", "a", "b"]), i, rng.randint(0, 50), f"2020{rng.randint(1, 12):02d}")
             for i in range(600)]
     df = spark.createDataFrame(rows, "g string, o int, n int, d string")
-    got = {r.o: (r.sum_before, r.max_before) for r in running_before(df, ["g"], ["o"], "n", "d", slices=7).collect()}
+    got = {r.o: (r.sum_before, r.max_before) for r in running_before(df, ["g"], F.floor(F.col("o") / 90), ["o"], "n", "d").collect()}
     state = {}
     for g, o, n, d in sorted(rows, key=lambda r: (r[0], r[1])):
         s, m = state.get(g, (0, None))
