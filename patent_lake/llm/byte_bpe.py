@@ -10,8 +10,10 @@ pieces' characters back to bytes.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +68,7 @@ def encoder(vocabulary: str) -> Memory:
         parts = [pattern.findall(t) for t in texts]
         ids = iter(model.encode([p.encode().decode("latin-1").translate(_TO_CHARS) for ps in parts for p in ps],
                                 num_threads=1))
-        return [np.array([i for _ in ps for i in next(ids)], np.int32).tobytes() for ps in parts]
+        return [array("i", chain.from_iterable(islice(ids, len(ps)))).tobytes() for ps in parts]
 
     return Memory(encode)
 
@@ -83,7 +85,7 @@ def encode_batches(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterat
 def decode_batches(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
     pieces_of = read_ranks(vocabulary).__getitem__
     for batch in batches:
-        decoded = [b"".join(map(pieces_of, ids.values.to_pylist())) for ids in batch.column("ids")]
+        decoded = [b"".join(map(pieces_of, ids.values.to_numpy().tolist())) for ids in batch.column("ids")]
         yield pa.record_batch({**{c: batch.column(c) for c in ("doc_id", "ids")},
                                "decoded": pa.array(decoded, pa.binary())})
 
