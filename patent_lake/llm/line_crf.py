@@ -128,7 +128,7 @@ def fit(chains: list[np.ndarray], labels: list[int]) -> Model:
 
 
 def score_batches(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in arrays.in_slices(batches):
         features, length, offsets = line_features(batch.column("text"))
         good = ((features - model.mean) / model.scale) @ model.weights + model.bias
         sizes = np.diff(offsets)
@@ -142,7 +142,7 @@ def score_batches(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[p
 
 
 def training_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in arrays.in_slices(batches):
         features, _, offsets = line_features(batch.column("text"))
         chains = [features[a:min(b, a + TRAINING_LINES)].astype(np.float32).tobytes() for a, b in zip(offsets, offsets[1:])]
         yield pa.record_batch({"quality": batch.column("quality"), "chain": pa.array(chains, pa.binary())})

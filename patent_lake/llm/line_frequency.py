@@ -60,7 +60,7 @@ def repeated(values: np.ndarray, group: np.ndarray) -> np.ndarray:
 
 
 def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in arrays.in_slices(batches):
         data, offsets = arrays.flat_bytes(batch.column("text"))
         n = len(batch)
         begin, end, word_offsets = arrays.words(data, offsets)
@@ -131,7 +131,7 @@ def judged(docs: DataFrame, host: str = "source") -> DataFrame:
 
 def drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove the lines whose hash is in ``_boilerplate``."""
-    for batch in batches:
+    for batch in arrays.in_slices(batches):
         data, offsets = arrays.flat_bytes(batch.column("text"))
         starts, ends, text = lines_of(data, offsets)
         begin, end, _ = arrays.words(data, offsets)
