@@ -146,6 +146,14 @@ def test_linked_credentials(spark, text, kinds):
     assert masked == text if not kinds else credentials.MASK in masked and ACCESS not in masked
 
 
+def test_both_parts_of_an_assigned_key_pair_go(spark):
+    text = f"AWS_ACCESS_KEY_ID={ACCESS}\nAWS_SECRET_ACCESS_KEY={KEY}\nREGION=x"
+    docs = frame(spark, [(1, text)])
+    assert [credentials.KINDS[s.kind] for s in credentials.spans(docs).first().found] == ["access", "key"]
+    mask = credentials.MASK
+    assert credentials.masked(docs).first().text == f"AWS_ACCESS_KEY_ID={mask}\nAWS_SECRET_ACCESS_KEY={mask}\nREGION=x"
+
+
 def test_boundaries_pad_least():
     from itertools import combinations
 
