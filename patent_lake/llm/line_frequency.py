@@ -2,8 +2,8 @@
 
 Each text is measured once, into counts and a hash for each of its lines. A
 line counts once for each different text of a host, so copies of one text
-don't make its lines frequent. Lines above the host's limit are boilerplate:
-they go, and documents of which too little is left go as well.
+don't make its lines frequent. Lines above the limit are boilerplate: they go,
+and documents of which too little is left go as well.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from patent_lake.llm.tables import by_batch, id_or_last, settled, text_key
 MIN_WORDS = 50
 # Share of words in repeated three-word windows, in per cent.
 MAX_REPEATED = 50
-# A line is boilerplate in more than this share of a host's texts, and in more than this many.
-LINE_SHARE = 0.05
+# A line is boilerplate in more than this many texts of a host. The number doesn't
+# rise with the host: a licence can stand in one of a hundred texts of any host.
 LINE_TEXTS = 20
 # A document stays if boilerplate leaves it this share of its words.
 MIN_LEFT = 0.5
@@ -114,11 +114,9 @@ def judged(docs: DataFrame, host: str = "source") -> DataFrame:
     measured = settled(by_batch(rows, measure, MEASURES).withColumn("host", F.coalesce("host", F.lit("")))
                        .withColumn("row", F.monotonically_increasing_id()))
     texts = measured.select("host", "text_key", F.array_distinct("lines.hash").alias("hashes"))
-    limits = (texts.groupBy("host", "text_key").count().groupBy("host").count()
-              .select("host", F.greatest(F.col("count") * LINE_SHARE, F.lit(LINE_TEXTS)).alias("most")))
     frequent = (texts.groupBy("host", "text_key").agg(F.first("hashes").alias("hashes"))
                 .select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash").count()
-                .join(limits, "host").filter("count > most").select("host", "hash"))
+                .filter(F.col("count") > LINE_TEXTS).select("host", "hash"))
     found = (measured.select("row", "host", F.inline("lines").alias("hash", "line_words"))
              .join(frequent, ["host", "hash"])
              .groupBy("row").agg(F.sum("line_words").alias("gone"), F.collect_set("hash").alias("boilerplate")))

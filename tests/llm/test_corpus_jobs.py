@@ -127,6 +127,16 @@ def test_boilerplate_goes_and_depleted_documents_go(spark):
     assert all("page" not in r.text and r.n_chars == len(r.text) for r in left.values())
 
 
+def test_rare_boilerplate_of_a_large_host_goes(spark):
+    draw = random.Random(3)
+    clean = {d: " ".join(str(draw.random()) for _ in range(60)) for d in range(3000)}
+    # A licence in 1 % of the texts, and a line that only 20 texts share.
+    licence, shared = "Released under the Example License.\n", "See the next part\n"
+    rows = [(d, (licence if d % 100 == 0 else shared if d % 150 == 1 else "") + text) for d, text in clean.items()]
+    left = {r.doc_id: r.text for r in line_frequency.without_boilerplate(frame(spark, rows)).collect()}
+    assert left == {d: (shared if d % 150 == 1 else "") + text for d, text in clean.items()}
+
+
 # Invented credentials.
 ACCESS, KEY = "AKIA" + "Q7" * 8, "aB3" * 13 + "x"
 
