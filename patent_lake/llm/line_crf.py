@@ -21,9 +21,9 @@ from patent_lake.llm import arrays
 from patent_lake.llm.line_frequency import lines_of, repeated
 from patent_lake.llm.tables import by_batch
 
-# Training reads at most this many labelled documents, and this many lines of each.
+# Training reads all lines of at most this many labelled documents, as chains of up to so many lines.
 TRAINING_DOCUMENTS = 4000
-TRAINING_LINES = 64
+CHAIN_LINES = 64
 STEPS = 300
 
 
@@ -144,8 +144,11 @@ def score_batches(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[p
 def training_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.in_slices(batches):
         features, _, offsets = line_features(batch.column("text"))
-        chains = [features[a:min(b, a + TRAINING_LINES)].astype(np.float32).tobytes() for a, b in zip(offsets, offsets[1:])]
-        yield pa.record_batch({"quality": batch.column("quality"), "chain": pa.array(chains, pa.binary())})
+        cuts = [(row, a, min(b, a + CHAIN_LINES)) for row, (start, b) in enumerate(zip(offsets, offsets[1:]))
+                for a in range(start, b, CHAIN_LINES)]
+        chains = [features[a:b].astype(np.float32).tobytes() for _, a, b in cuts]
+        quality = batch.column("quality").take(pa.array([row for row, *_ in cuts], pa.int64()))
+        yield pa.record_batch({"quality": quality, "chain": pa.array(chains, pa.binary())})
 
 
 def trained(docs: DataFrame, labels: DataFrame) -> Model:
@@ -164,9 +167,8 @@ def trained(docs: DataFrame, labels: DataFrame) -> Model:
     width = line_features(pa.array(["a"]))[0].shape[1]
     chains, marks = [], []
     for quality, chain in zip(sample.column("quality").to_pylist(), sample.column("chain").to_pylist()):
-        if chain:
-            chains.append(np.frombuffer(chain, np.float32).reshape(-1, width).astype(float))
-            marks.append(quality)
+        chains.append(np.frombuffer(chain, np.float32).reshape(-1, width).astype(float))
+        marks.append(quality)
     if not chains:
         return Model(np.zeros(width), np.ones(width), np.zeros(width), 0.0, np.zeros((2, 2)))
     return fit(chains, marks)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -188,6 +189,15 @@ def test_packing_keeps_every_token(docs):
                for b in batches.values())
 
 
+def test_training_reads_every_line():
+    texts = ["\n".join(f"line {i}" for i in range(150)), "", "one"]
+    batch = pa.record_batch({"text": pa.array(texts), "quality": pa.array([1, 0, 0], pa.int32())})
+    chains = pa.Table.from_batches(line_crf.training_chains(iter([batch]))).to_pylist()
+    every = line_crf.line_features(batch.column("text"))[0].astype("float32")
+    assert b"".join(c["chain"] for c in chains if c["quality"]) == every[:150].tobytes()
+    assert b"".join(c["chain"] for c in chains if not c["quality"]) == every[150:].tobytes()
+
+
 def test_quality_on_held_out_documents(spark, sf001):
     from patent_lake.llm import jobs
 
