@@ -78,8 +78,8 @@ def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The secrets in each document: counts of the certain kinds, and all spans."""
     found = credentials.spans(documents(spark, tables_dir))
-    counts = (F.size(F.filter("found", lambda s, kind=i: s["kind"] == kind)).cast("long").alias(f"n_{name}")
-              for i, (name, *_) in enumerate(credentials.BASE))
+    counts = [F.size(F.filter("found", lambda s: s["kind"] == i)).cast("long").alias(f"n_{name}")
+              for i, (name, *_) in enumerate(credentials.BASE)]
     return found.select("doc_id", *counts,
                         F.sha2(credentials.written("found", len(credentials.BASE)), 256).alias("base_sha256"),
                         credentials.written("found", len(credentials.KINDS)).alias("spans"))
