@@ -47,13 +47,13 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in smaller ones: each has about ``SLICE_BYTES`` of
+def in_slices(batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in smaller ones: each has about ``slice_bytes`` of
     ``text`` at most, or one row. Arrays with a number for each byte stay small
     that way, however long the texts of a batch are together."""
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(size, dtype=np.int64) // SLICE_BYTES
+        part = np.cumsum(size, dtype=np.int64) // slice_bytes
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
         yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patent_lake.llm import (byte_bpe, credentials, digest_runs, length_buckets, line_crf, line_frequency, ngram_join,
-                             suffix_merge, suffix_trees, token_counts)
+                             suffix_merge, suffix_trees, token_alignment, token_counts)
 from patent_lake.llm.tables import documents
 from patent_lake.sinks.store import checkpoint_dir
 from patent_lake.sources.tables import read_table
@@ -101,3 +101,9 @@ def judge_by_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality measures of each document, and whether it stays."""
     return line_frequency.judged(documents(spark, tables_dir)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def align_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in each document."""
+    return token_alignment.with_alignment(documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"),
+                                          tokenizer_file("piece_bpe_32k.model"))
