@@ -10,7 +10,7 @@ for whole characters only: tokens that hold a part of a character, or
 one of its bytes, are placed by the bytes that they decode to.
 
 Texts repeat most of their words, and neither vocabulary has tokens that go on
-from one word to the next, so what each word gives is remembered. Documents
+from one word to the next, so each word of some megabytes of text is aligned once. Documents
 travel in packed rows of some megabytes of text with one table of their linked ids,
 so the corpus-wide counts are joined to a few tables, not to every document.
 """
@@ -20,9 +20,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
-from itertools import accumulate
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +31,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patent_lake.llm import arrays
-from patent_lake.llm.pieces import Memory, pieces
+from patent_lake.llm.pieces import pieces
 from patent_lake.llm.tables import by_batch, settled
 
-PACK_BYTES = 4 << 20
-REMEMBERED = 300_000
+PACK_BYTES = 8 << 20
+WORDS_AT_ONCE = 5000
 PACKED = ("doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, "
           "groups_sha256 array<string>, word_ends array<int>, words array<int>, link_ends array<int>, links array<int>, "
           "pairs array<long>, times array<long>")
@@ -43,34 +44,7 @@ ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 # In a piece of a sentencepiece vocabulary, this stands for a space.
 _SPACE = "▁"
-
-
-def token_ends(source: bytes, tokens: list[bytes], spans: list[tuple[int, int]]) -> list[int] | None:
-    """The byte of ``source`` at which each token ends; None if the tokens say
-    something else than ``source``. ``spans`` count bytes."""
-    ends, at = [], 0
-    for token, (begin, end) in zip(tokens, spans):
-        if begin != at or end - begin != len(token):
-            end = at + len(token)
-        if source[at:end] != token:
-            return None
-        ends.append(end)
-        at = end
-    return ends if at == len(source) else None
-
-
-def aligned(a: list[int], b: list[int], a_ends: list[int], b_ends: list[int]) -> tuple[str, int, int, int, list[int]]:
-    """The groups as text, the numbers of tokens and groups, and the links:
-    the id of A in the upper half of a number, that of B in the lower."""
-    groups, links, i, j, from_i, from_j = [], [], 0, 0, 0, 0
-    while i < len(a):
-        links.append(a[i] << 32 | b[j])
-        over = a_ends[i] - b_ends[j]
-        i, j = i + (over <= 0), j + (over >= 0)
-        if over == 0:
-            groups.append(f"{','.join(map(str, a[from_i:i]))}|{','.join(map(str, b[from_j:j]))}")
-            from_i, from_j = i, j
-    return ";".join(groups), len(a), len(b), len(groups), links
+_WORD = re.compile(r"[\t-\r ]+\S+")
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -81,44 +55,138 @@ def byte_level_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-@lru_cache(maxsize=1)
-def aligner(byte_level: str, sentence_pieces: str) -> tuple[Memory, re.Pattern]:
-    """What ``aligned`` gives for pieces of text (None where a tokenizer changes
-    the text), and a pattern for texts that can't be cut into pieces."""
-    import sentencepiece
-    from sentencepiece import sentencepiece_model_pb2 as proto
+class Side(NamedTuple):
+    """One tokenizer: from a text to the ids and the byte spans of its tokens,
+    and the bytes that each id decodes to."""
+    encode: Callable[[str], tuple[np.ndarray, np.ndarray, np.ndarray]]
+    decoded: list[bytes]
+    lengths: np.ndarray
+
+    def tokens(self, text: str, source: bytes) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids, and the byte at which each token ends; None if they say something
+        else than ``source``."""
+        ids, begin, end = self.encode(text)
+        if b"".join(map(self.decoded.__getitem__, ids.tolist())) != source:
+            return None
+        length = self.lengths[ids]
+        so_far = np.cumsum(length)
+        # Spans are right for whole characters; from there on, decoded bytes count.
+        right = np.maximum.accumulate(np.where(end - begin == length, np.arange(len(ids)), -1))
+        return ids, so_far + np.where(right < 0, 0, (end - so_far)[right])
+
+
+def byte_level_side(path: str) -> Side:
     from tokenizers import Tokenizer
 
-    first = Tokenizer.from_file(byte_level)
-    first.encode_special_tokens = True
+    model = Tokenizer.from_file(path)
+    model.encode_special_tokens = True
     alphabet = byte_level_alphabet()
-    first_bytes = {i: bytes(alphabet.get(c, 0) for c in token) for token, i in first.get_vocab().items()}
+    names = {i: name for name, i in model.get_vocab().items()}
+    decoded = [bytes(alphabet.get(c, 0) for c in names.get(i, "")) for i in range(max(names) + 1)]
+
+    def encode(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found = model.encode(text, add_special_tokens=False)
+        spans = np.array(found.offsets, np.int64).reshape(-1, 2)
+        if not text.isascii():
+            raw = np.frombuffer(text.encode(), np.uint8)
+            spans = np.append(np.flatnonzero(raw & 0xC0 != 0x80), len(raw))[spans]
+        return np.array(found.ids, np.int64), spans[:, 0], spans[:, 1]
+
+    return Side(encode, decoded, np.array([len(d) for d in decoded]))
+
+
+def sentence_piece_side(path: str) -> tuple[Side, re.Pattern]:
+    """The model, and a pattern for texts in which its tokens may go on from one
+    word to the next."""
+    import sentencepiece
+    from sentencepiece import sentencepiece_model_pb2 as proto
+
     model = proto.ModelProto()
-    with open(sentence_pieces, "rb") as f:
+    with open(path, "rb") as f:
         model.ParseFromString(f.read())
     # Pieces of text bring the space that the model would put before a whole text.
     model.normalizer_spec.add_dummy_prefix = False
-    second = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
-    kinds = proto.ModelProto.SentencePiece
-    second_bytes = [bytes.fromhex(_BYTE_PIECE.fullmatch(p.piece)[1]) if p.type == kinds.BYTE
-                    else p.piece.replace(_SPACE, " ").encode() for p in model.pieces]
-    # Some pieces go on over the white space after a word.
+    processor = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
+    byte = proto.ModelProto.SentencePiece.BYTE
+    decoded = [bytes.fromhex(_BYTE_PIECE.fullmatch(p.piece)[1]) if p.type == byte else p.piece.replace(_SPACE, " ").encode()
+               for p in model.pieces]
     over = {c for p in model.pieces for c in re.findall(r"(?<=[^\t-\r ▁])[\t-\r ▁]", p.piece)}
     whole = re.compile(f"[{re.escape(''.join(over)).replace(_SPACE, ' ')}]" if over else r"(?!)")
 
-    def one(text: str, a, b) -> tuple | None:
-        source = text.encode()
-        at = range(len(text) + 1) if text.isascii() else [0, *accumulate(len(c.encode()) for c in text)]
-        ids = [p.id for p in b.pieces]
-        a_ends = token_ends(source, [first_bytes[i] for i in a.ids], [(at[i], at[j]) for i, j in a.offsets])
-        b_ends = token_ends(source, [second_bytes[i] for i in ids], [(p.begin, p.end) for p in b.pieces])
-        return aligned(a.ids, ids, a_ends, b_ends) if a_ends and b_ends else None
+    def encode(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found = processor.encode(text, return_type="proto").pieces
+        return tuple(np.array([(p.id, p.begin, p.end) for p in found], np.int64).reshape(-1, 3).T)
 
-    def encode(texts: list[str]) -> list[tuple | None]:
-        return list(map(one, texts, first.encode_batch(texts, add_special_tokens=False),
-                        second.encode(texts, return_type="proto", num_threads=1)))
+    return Side(encode, decoded, np.array([len(d) for d in decoded])), whole
 
-    return Memory(encode, limit=REMEMBERED), whole
+
+@lru_cache(maxsize=1)
+def both_sides(byte_level: str, sentence_pieces: str) -> tuple[Side, Side, re.Pattern]:
+    return byte_level_side(byte_level), *sentence_piece_side(sentence_pieces)
+
+
+class Words(NamedTuple):
+    """What alignment gives for each of several words: its groups as text (None where a
+    tokenizer changes the word), and numbers of tokens of A, of B, and of groups. Then
+    all links: their word, and the id of A in the upper half of a number, that of B in the lower."""
+    groups: list[str | None]
+    numbers: np.ndarray
+    link_word: np.ndarray
+    link: np.ndarray
+
+
+def aligned(words: list[str], a: Side, b: Side) -> Words:
+    """Align ``words``, which stand in a row and whose ends no token crosses."""
+    text = "".join(words)
+    source = text.encode()
+    found = [side.tokens(text, source) for side in (a, b)]
+    if None in found:
+        if len(words) > 1:
+            return joined([aligned([w], a, b) for w in words])
+        return Words([None], np.zeros((1, 3), np.int64), np.empty(0, np.int64), np.empty(0, np.int64))
+    (a_ids, a_ends), (b_ids, b_ends) = found
+    word_ends = np.cumsum([len(w) if text.isascii() else len(w.encode()) for w in words])
+    cuts = np.intersect1d(a_ends, b_ends)
+    cut_word = np.searchsorted(word_ends, cuts)
+
+    # The groups as text: A's ids, then B's, in each; a line for each word.
+    groups = np.concatenate([np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)])
+    order = np.argsort(groups, kind="stable")
+    in_b = order >= len(a_ids)
+    names = np.concatenate([a_ids, b_ids])[order].tolist()
+    last = np.flatnonzero(np.diff(groups[order], append=len(cuts)))
+    marks = np.where(np.append(in_b[1:], False) & ~in_b, "|", ",").astype(object)
+    marks[last] = np.where(np.diff(cut_word, append=len(words)) > 0, "\n", ";")
+    written = "".join([x for pair in zip(map(str, names), marks.tolist()) for x in pair]).split("\n")[:-1]
+
+    a_starts, b_starts = (np.append(0, ends[:-1]) for ends in (a_ends, b_ends))
+    first = np.searchsorted(b_ends, a_starts, side="right")
+    times = np.searchsorted(b_starts, a_ends) - first
+    each = np.repeat(np.arange(len(a_ids)), times)
+    partner = np.arange(len(each)) - np.repeat(np.cumsum(times) - times - first, times)
+    of_word = [np.searchsorted(word_ends, ends) for ends in (a_ends, b_ends)]
+    numbers = [np.bincount(w, minlength=len(words)) for w in (*of_word, cut_word)]
+    return Words(written, np.stack(numbers, axis=1), of_word[0][each], a_ids[each] << 32 | b_ids[partner])
+
+
+def joined(parts: list[Words]) -> Words:
+    before = np.cumsum([0, *(len(p.groups) for p in parts)])
+    none = Words([], np.empty((0, 3), np.int64), np.empty(0, np.int64), np.empty(0, np.int64))
+    groups, numbers, link_word, link = zip(none, *parts)
+    return Words(list(chain.from_iterable(groups)), np.concatenate(numbers),
+                 np.concatenate([none.link_word, *(w + n for w, n in zip(link_word[1:], before))]), np.concatenate(link))
+
+
+def in_rows(words: list[str]) -> tuple[list[list[str]], np.ndarray]:
+    """``words`` in rows of some thousands that read like a text, and the place of each
+    in all rows together. What isn't a word after white space gets a row of its own."""
+    alone = np.array([not _WORD.fullmatch(w) for w in words], bool)
+    order = np.argsort(alone, kind="stable")
+    place = np.empty(len(words), np.int64)
+    place[order] = np.arange(len(words))
+    plain = [words[i] for i in order[:len(words) - alone.sum()]]
+    rows = [plain[i:i + WORDS_AT_ONCE] for i in range(0, len(plain), WORDS_AT_ONCE)]
+    return rows + [[words[i]] for i in np.flatnonzero(alone)], place
 
 
 def one_list(values, kind: pa.DataType) -> pa.Array:
@@ -136,25 +204,26 @@ def pack(batches: Iterator[pa.RecordBatch], byte_level: str, sentence_pieces: st
     """Align the texts of some megabytes, and put them into one row."""
     # The byte-level tokenizer would otherwise start threads of its own in each worker.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    known, whole = aligner(byte_level, sentence_pieces)
+    a, b, whole = both_sides(byte_level, sentence_pieces)
     for batch in arrays.in_slices(batches, PACK_BYTES):
-        place: dict[str, int] = {}
+        nth: dict[str, int] = {}
         docs = []
         for text in batch.column("text").to_pylist():
             parts = () if not text else [f" {text}"] if whole.search(text) else pieces(f" {text}")
-            docs.append([place.setdefault(p, len(place)) for p in parts])
-        found = known(list(place))
-        written = [w and w[0] for w in found]
-        docs = [[] if any(written[w] is None for w in words) else words for words in docs]
-        numbers = np.array([w[1:4] if w else (0, 0, 0) for w in found], np.int64).reshape(-1, 3)
-        links = [w[4] if w else () for w in found]
-        of_word = np.array([len(x) for x in links], np.int64)
-        flat = np.fromiter((x for word in links for x in word), np.int64, of_word.sum())
-        pairs, links = np.unique(flat, return_inverse=True)
-
-        words = np.fromiter((w for doc in docs for w in doc), np.int32)
+            docs.append([nth.setdefault(p, len(nth)) for p in parts])
+        rows, place = in_rows(list(nth))
+        found = joined([aligned(row, a, b) for row in rows])
+        written = [found.groups[i] for i in place]
+        if None in written:
+            docs = [[] if any(written[w] is None for w in words) else words for words in docs]
+        numbers = found.numbers[place]
+        order = np.argsort(word := np.argsort(place)[found.link_word], kind="stable")
+        of_word = np.bincount(word, minlength=len(nth))
+        pairs, links = np.unique(found.link[order], return_inverse=True)
+
+        words = np.fromiter(chain.from_iterable(docs), np.int32)
         ends = np.cumsum([len(doc) for doc in docs])
-        uses = np.bincount(words, minlength=len(found))
+        uses = np.bincount(words, minlength=len(nth))
         times = np.bincount(links, np.repeat(uses, of_word), len(pairs)).astype(np.int64)
         digests = [hashlib.sha256(";".join([written[w] for w in doc]).encode()).hexdigest() if doc else "" for doc in docs]
         columns = {"doc_id": batch.column("doc_id")}
