@@ -39,12 +39,12 @@ def inline_download(store: Store, tasks: DataFrame, fetcher: A.Fetcher, run_id:
     so every download finishes (and runs once) before anything is logged.
     """
     outcomes = A.download(tasks, fetcher).withColumn("run_id", F.lit(run_id))
-    store.write_runs(outcomes, "image_outcomes", covers={"run_id": run_id})
+    store.write_runs(outcomes, "image_outcomes", {"run_id": run_id})
     landed = store.read("image_outcomes", outcomes.schema).filter(F.col("run_id") == run_id)
     store.write_runs(A.blob_rows(landed).withColumn("run_id", F.lit(run_id)), BLOBS,
-                     covers={"run_id": run_id})
+                     {"run_id": run_id})
     failures = A.ledger_rows(landed, failures_only=True)
-    store.write_runs(failures, FAILURE_LEDGER, covers={"run_id": run_id})
+    store.write_runs(failures, FAILURE_LEDGER, {"run_id": run_id})
     return store.read(FAILURE_LEDGER, failures.schema).filter(F.col("run_id") == run_id).drop("run_id")
 
 
@@ -118,6 +118,6 @@ def export_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = qualified(spark, store.path(f"image_files/{new_attempt()}"))
     written = write_files(rows, folder, "path", "content")
     manifest = written.withColumn("run_id", F.lit("export"))
-    store.write_runs(manifest, "image_manifest", covers={"run_id": "export"})
+    store.write_runs(manifest, "image_manifest", {"run_id": "export"})
     return (store.read("image_manifest", manifest.schema).filter(F.col("run_id") == "export")
             .select("url", "path", "n_bytes", "sha256"))

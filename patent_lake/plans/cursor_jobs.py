@@ -114,7 +114,7 @@ def plan_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     Runs without a readable total are written to the store as errors."""
     plan, errors = P.plan_pages(Tables(spark, tables_dir).search_pages)
     Store.for_session(spark, tables_dir).write_runs(errors.withColumn("batch_id", F.lit("plan")),
-                                                    "plan_errors", "batch_id")
+                                                    "plan_errors", {"batch_id": "plan"})
     return plan
 
 

@@ -18,13 +18,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patent_lake.feeds import FEEDS, MAIN_FEED, ODS_BUCKETS, ODS_COLUMNS, ODS_COMMENTS, ODS_KEY
+from patent_lake.feeds import FEEDS, MAIN_FEED, ODS_BUCKETS
 from patent_lake.functions import json as J
-from patent_lake.operators import warehouse as W
 from patent_lake.plans.detail_jobs import enrich
 from patent_lake.plans.feed_runs import WORK_SCHEMA, fetch_and_land_details, fetch_and_sync
-from patent_lake.plans.ods_jobs import ODS_TABLE, latest_documents
-from patent_lake.plans.sync import documents_table
+from patent_lake.plans.ods_jobs import latest_documents, upsert_warehouse, warehouse
+from patent_lake.plans.sync import DOCUMENT_SCHEMA, documents_table
 from patent_lake.plans.work_jobs import WORK_TABLE
 from patent_lake.sinks.store import Store
 
@@ -55,13 +54,9 @@ def run_cycle(spark: SparkSession, store: Store, search_transport, detail_transp
     catalog = enrich(store, answers, work, "catalog", run_id)
     legal = enrich(store, answers, store.read_snapshot(WORK_TABLE), "law", run_id)
 
-    main = store.read(documents_table(MAIN_FEED)) if store.exists(documents_table(MAIN_FEED)) else None
-    current = store.snapshot_or_seed(ODS_TABLE, warehouse_seed if warehouse_seed is not None else
-                                     spark.createDataFrame([], ", ".join(f"`{c}` string" for c in ODS_COLUMNS)))
-    if main is not None:
-        docs = (main.withColumn("doc_uid", F.xxhash64("run_id", "page", "pos"))
-                .withColumn("doc_obj", J.as_object(J.parse("doc"))))
-        rows, _rejected = latest_documents(docs)
-        updated = W.with_comments(W.upsert(current.select(*ODS_COLUMNS), rows, ODS_KEY), ODS_COMMENTS)
-        store.write_snapshot(updated, ODS_TABLE, buckets=(buckets, "pid"))
-    return CycleResult(documents, catalog, legal, store.read_snapshot(ODS_TABLE) or current)
+    main = store.read(documents_table(MAIN_FEED), DOCUMENT_SCHEMA)
+    docs = (main.withColumn("doc_uid", F.xxhash64("run_id", "page", "pos"))
+            .withColumn("doc_obj", J.as_object(J.parse("doc"))))
+    rows, _rejected = latest_documents(docs)
+    seed = warehouse_seed if warehouse_seed is not None else warehouse(store)
+    return CycleResult(documents, catalog, legal, upsert_warehouse(store, seed, rows, buckets))

@@ -39,16 +39,16 @@ def _uid(*cols) -> F.Column:
     return F.xxhash64(*cols)
 
 
-def land_pages(store: Store, pages: DataFrame, run_id: str, table: str = LANDED_PAGES) -> DataFrame:
-    """Write fetched pages under ``run_id`` (replacing an earlier attempt of
-    the run) and return them as landed rows."""
+def land_pages(store: Store, pages: DataFrame, task_name: str, run_id: str, table: str = LANDED_PAGES) -> DataFrame:
+    """Write a feed's fetched pages under ``run_id`` (replacing an earlier attempt
+    of the run) and return them as landed rows."""
     rows = (pages.withColumn("run_id", F.lit(run_id))
             .withColumn("page_uid", _uid(F.col("run_id"), F.col("task_name"), F.col("page")))
             .select(*PAGE_COLUMNS))
-    store.write_runs(rows, table, ("task_name", "run_id"))
-    tasks = rows.select("task_name").distinct()
-    return (store.read(table, rows.schema).filter(F.col("run_id") == run_id)
-            .join(tasks, "task_name", "left_semi").select(*PAGE_COLUMNS))
+    run = {"task_name": task_name, "run_id": run_id}
+    store.write_runs(rows, table, run)
+    return (store.read(table, rows.schema).filter(F.col("run_id") == run_id).filter(F.col("task_name") == task_name)
+            .select(*PAGE_COLUMNS))
 
 
 def fetch_and_sync(spark: SparkSession, store: Store, task_name: str, topic: str, transport, run_id: str,
@@ -66,13 +66,13 @@ def fetch_and_sync(spark: SparkSession, store: Store, task_name: str, topic: str
                .filter(F.col("params")["express"].isNotNull()))
 
     def land_first(first: DataFrame) -> DataFrame:
-        landed = land_pages(store, first.drop("endpoint", "error"), run_id, LANDED_FIRST_PAGES)
+        landed = land_pages(store, first.drop("endpoint", "error"), task_name, run_id, LANDED_FIRST_PAGES)
         return landed.withColumn("endpoint", F.lit(feed.path)).withColumn("error", F.lit(None).cast("string"))
 
     # page 1 lands first and is planned from; the full run re-uses that
     # landed copy instead of fetching page 1 again
     pages = paged_scan(request, transport, land=land_first)
-    landed = land_pages(store, pages.drop("endpoint", "error", "page_uid", "run_id"), run_id)
+    landed = land_pages(store, pages.drop("endpoint", "error", "page_uid", "run_id"), task_name, run_id)
     work = None
     if feed.creates_work_rows:
         work = store.snapshot_or_seed(WORK_TABLE, (work_seed if work_seed is not None else
@@ -93,6 +93,6 @@ def fetch_and_land_details(spark: SparkSession, store: Store, work: DataFrame, t
                            "fetched_at", "body")
             .withColumn("run_id", F.lit(run_id))
             .withColumn("resp_uid", _uid(F.col("run_id"), F.col("endpoint"), F.col("pid"))))
-    store.write_runs(rows, LANDED_ANSWERS)
+    store.write_runs(rows, LANDED_ANSWERS, {"run_id": run_id})
     return (store.read(LANDED_ANSWERS, rows.schema).filter(F.col("run_id") == run_id)
             .select("resp_uid", "endpoint", "pid", "params", "http_status", "fetched_at", "body"))

@@ -50,18 +50,18 @@ def paged_api_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = Store.for_session(spark, tables_dir)
     requests = build_search_requests(spark, tables_dir).filter(F.col("params")["express"].isNotNull())
     index = landed_index(t).withColumn("run_id", F.lit("index"))
-    store.write_runs(index, "search_index")
+    store.write_runs(index, "search_index", {"run_id": "index"})
     transport = TableSearchIndex(store.read("search_index", index.schema).drop("run_id"))
 
     def land_first(df: DataFrame) -> DataFrame:
         rows = df.withColumn("run_id", F.lit("first"))
-        store.write_runs(rows, "scanned_first_pages")
+        store.write_runs(rows, "scanned_first_pages", {"run_id": "first"})
         return store.read("scanned_first_pages", rows.schema).filter(F.col("run_id") == "first").drop("run_id")
 
     pages = paged_scan(requests, transport, land=land_first)
     out = pages.select("task_name", "endpoint", "page", "params", "http_status", "body", "error")
     rows = out.withColumn("run_id", F.lit("scan"))
-    store.write_runs(rows, SCANNED_PAGES)
+    store.write_runs(rows, SCANNED_PAGES, {"run_id": "scan"})
     return store.read(SCANNED_PAGES, rows.schema).filter(F.col("run_id") == "scan").drop("run_id")
 
 
@@ -94,7 +94,7 @@ def fetch_details_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       F.col("endpoint_name")).alias("path"),
                          "pid", "params", "http_status", "body", "error")
     rows = out.withColumn("run_id", F.lit("fetch"))
-    store.write_runs(rows, DETAIL_FETCHES)
+    store.write_runs(rows, DETAIL_FETCHES, {"run_id": "fetch"})
     return store.read(DETAIL_FETCHES, rows.schema).filter(F.col("run_id") == "fetch").drop("run_id")
 
 

@@ -3,8 +3,8 @@ bulk-load export format.
 
 ``load_ods`` collapses documents to the latest version per ``(pid, pno)``,
 rejects NULL keys, projects the seventy warehouse columns and upserts them
-into the current warehouse snapshot, written bucketed on ``pid``. Loading
-the same documents twice gives the same table.
+into the warehouse table. Its rows are dealt to buckets by ``pid``; a load writes only the
+buckets in which a row changes. Loading the same documents twice gives the same table.
 
 ``export_ods_delimited`` writes the table as text lines: values joined by
 U+0001, rows separated by U+0002, NULL written ``\\N``; rows holding a
@@ -60,7 +60,8 @@ def export_ods_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     store = Store.for_session(spark, tables_dir)
     lines, quarantined = delimited_lines(t.ods_patent)
-    store.write_runs(quarantined.withColumn("run_id", F.lit("export")), "ods_export_rejected")
+    store.write_runs(quarantined.withColumn("run_id", F.lit("export")), "ods_export_rejected",
+                     {"run_id": "export"})
     write_load_file(lines, store.path(f"ods_load_file/{new_attempt()}"))
     return lines
 
@@ -74,18 +75,50 @@ def latest_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return W.ods_from_documents(latest), rejected
 
 
+def warehouse(store: Store) -> DataFrame:
+    """The stored warehouse table with its places: ``bucket`` of ``buckets``."""
+    return store.read(ODS_TABLE, ", ".join(f"`{c}` string" for c in ODS_COLUMNS) + ", buckets int, bucket int")
+
+
+def upsert_warehouse(store: Store, seed: DataFrame, rows: DataFrame, buckets: int = ODS_BUCKETS) -> DataFrame:
+    """Replace stored rows by those of ``rows`` (one per key) that differ, add new
+    keys, and return the table. Keys are dealt to buckets by ``pid``, and only
+    buckets with a changed row are written again.
+
+    Before the first load, ``seed`` stands for the table, and ``buckets`` sets how
+    many there are from then on.
+    """
+    stored = warehouse(store)
+    known = stored.select("buckets").first()
+    buckets = known["buckets"] if known else buckets
+    place = {"buckets": F.lit(buckets), "bucket": F.pmod(F.hash("pid"), F.lit(buckets))}
+    rows = rows.select(*ODS_COLUMNS).withColumns(place)
+    if known:
+        # NULL differs from every text that a value can be.
+        content = F.xxhash64(*(F.coalesce(F.col(f"`{c}`"), F.lit("\0")) for c in ODS_COLUMNS)).alias("content")
+        same = stored.select("bucket", *ODS_KEY, content)
+        rows = (rows.withColumn("content", content).join(same, ["bucket", *ODS_KEY, "content"], "left_anti").drop("content")
+                .persist(StorageLevel.MEMORY_AND_DISK))
+        touched = rows.select("buckets", "bucket").distinct()
+        stored = stored.join(touched, ["buckets", "bucket"], "left_semi")
+    else:
+        touched = store.spark.range(buckets).select(place["buckets"].alias("buckets"), F.col("id").cast("int").alias("bucket"))
+        stored = seed.select(*ODS_COLUMNS).withColumns(place)
+    store.write_runs(W.upsert(stored, rows, ODS_KEY), ODS_TABLE, touched)
+    rows.unpersist()
+    return W.with_comments(warehouse(store).select(*ODS_COLUMNS), ODS_COMMENTS)
+
+
 def load_ods(spark: SparkSession, tables_dir: str, buckets: int = ODS_BUCKETS) -> DataFrame:
-    """Upsert the latest main-feed documents into the warehouse snapshot;
-    returns the new table."""
+    """Upsert the latest main-feed documents into the warehouse table; returns it."""
     t = Tables(spark, tables_dir)
     store = Store.for_session(spark, tables_dir)
-    current = store.snapshot_or_seed(ODS_TABLE, t.ods_patent.select(*ODS_COLUMNS).dropDuplicates(list(ODS_KEY)))
     # documents are parsed once for both outputs; the cache is only a hint:
     # if evicted, the same landed documents are parsed again
     docs = main_feed_documents(t).persist(StorageLevel.MEMORY_AND_DISK)
     rows, rejected = latest_documents(docs)
-    store.write_runs(rejected.select("doc_uid", "run_id", "page", "pos", "pid", "pno"), "ods_load_rejected")
-    updated = W.with_comments(W.upsert(current, rows, ODS_KEY), ODS_COMMENTS)
-    store.write_snapshot(updated, ODS_TABLE, buckets=(buckets, "pid"))
+    store.write_runs(rejected.select("doc_uid", "run_id", "page", "pos", "pid", "pno"), "ods_load_rejected",
+                     docs.select("run_id"))
+    loaded = upsert_warehouse(store, t.ods_patent.dropDuplicates(list(ODS_KEY)), rows, buckets)
     docs.unpersist()
-    return store.read_snapshot(ODS_TABLE)
+    return loaded

@@ -39,6 +39,7 @@ from patent_lake.sinks.store import Store
 from patent_lake.sources.tables import Tables
 
 DOCUMENT_COLUMNS = ("run_id", "page", "pos", "pid", "pno", "date_key", "doc")
+DOCUMENT_SCHEMA = "run_id string, page int, pos int, pid string, pno string, date_key string, doc string"
 CURSOR_TABLE = "cursor_table"
 
 
@@ -50,6 +51,10 @@ def quarantine_table(feed: Feed) -> str:
     return f"quarantine/{feed.task_name}"
 
 
+def synced_table(feed: Feed) -> str:
+    return f"synced_runs/{feed.task_name}"
+
+
 @dataclass
 class SyncResult:
     documents: DataFrame
@@ -106,11 +111,11 @@ def sync_feed(store: Store, pages: DataFrame, cursor_table: DataFrame, feed: Fee
     rejected = (records.filter(F.col("date_key").isNull())
                 .withColumn("reason", F.lit(f"no readable {feed.cursor_field} date")))
     runs = parsed.select("run_id").distinct()
-    store.write_runs(kept, documents_table(feed), covers=runs)
+    store.write_runs(kept, documents_table(feed), runs)
     quarantine = (rejected.select("run_id", "page", "pos", "reason", "doc")
                   .unionByName(unreadable.select("run_id", "page", F.lit(None).cast("int").alias("pos"),
                                                  "reason", F.lit(None).cast("string").alias("doc"))))
-    store.write_runs(quarantine, quarantine_table(feed), covers=runs)
+    store.write_runs(quarantine, quarantine_table(feed), runs)
 
     docs = store.read(documents_table(feed), kept.schema).join(runs, "run_id", "left_semi")
 
@@ -118,7 +123,7 @@ def sync_feed(store: Store, pages: DataFrame, cursor_table: DataFrame, feed: Fee
         obj = docs.withColumn("doc_obj", J.as_object(J.parse("doc")))
         tasks = (A.derive_asset_tasks(obj).withColumn("task_name", F.lit(feed.task_name))
                  .select("run_id", *A.TASK_COLUMNS))
-        store.write_runs(tasks, f"image_tasks/{feed.task_name}", covers=runs)
+        store.write_runs(tasks, f"image_tasks/{feed.task_name}", runs)
 
     if feed.creates_work_rows and work is not None:
         keys = docs.filter("pid IS NOT NULL AND pno IS NOT NULL").select("pid", "pno")
@@ -142,16 +147,35 @@ def sync_feed(store: Store, pages: DataFrame, cursor_table: DataFrame, feed: Fee
                       store.read_snapshot(CURSOR_TABLE))
 
 
+def landed_runs(pages: DataFrame) -> DataFrame:
+    """The runs of landed pages, with what tells whether their files changed:
+    the newest file's time and the number of pages. Reads no bodies."""
+    return pages.groupBy("run_id").agg(F.max("_metadata.file_modification_time").cast("string").alias("changed_at"),
+                                       F.count("*").alias("pages"))
+
+
 def sync_job(spark: SparkSession, tables_dir: str, task_name: str) -> DataFrame:
     """Sync one feed from the landed tables of ``tables_dir`` into the
-    session's store; returns the documents of the feed's landed runs."""
+    session's store; returns the documents of the feed's landed runs.
+
+    Only runs that are new, or whose files changed since they were synced, are read
+    and written. They count as synced once everything else is stored.
+    """
     t = Tables(spark, tables_dir)
     store = Store.for_session(spark, tables_dir)
     feed = FEEDS_BY_NAME[task_name]
-    cursor_table = store.snapshot_or_seed(CURSOR_TABLE, t.sync_task)
-    work = store.snapshot_or_seed(WORK_TABLE, t.sub_task.select(*WT.WORK_COLUMNS)) \
-        if feed.creates_work_rows else None
-    return sync_feed(store, t.search_pages, cursor_table, feed, work).documents
+    pages = t.search_pages.filter(F.col("task_name") == task_name)
+    runs = landed_runs(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    synced = store.read(synced_table(feed), runs.schema)
+    changed = runs.join(synced, runs.columns, "left_anti")
+    if not changed.isEmpty():
+        cursor_table = store.snapshot_or_seed(CURSOR_TABLE, t.sync_task)
+        work = store.snapshot_or_seed(WORK_TABLE, t.sub_task.select(*WT.WORK_COLUMNS)) \
+            if feed.creates_work_rows else None
+        sync_feed(store, pages.join(changed, "run_id", "left_semi"), cursor_table, feed, work)
+        store.write_runs(changed, synced_table(feed), changed.select("run_id"))
+    documents = store.read(documents_table(feed), DOCUMENT_SCHEMA).join(runs, "run_id", "left_semi")
+    return documents.select(*DOCUMENT_COLUMNS)
 
 
 def sync_patents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def dedupe_work_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = Store.for_session(spark, tables_dir)
     rejected = WT.dedupe_work_rows(store.snapshot_or_seed(WORK_TABLE, t.sub_task))[1]
     store.write_runs(rejected.withColumn("run_id", F.lit("dedupe")), WORK_QUARANTINE,
-                     covers={"run_id": "dedupe"})
+                     {"run_id": "dedupe"})
     return change_work_table(store, t.sub_task, lambda work: WT.dedupe_work_rows(work)[0])
 
 

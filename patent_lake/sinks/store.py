@@ -3,12 +3,12 @@
 Jobs write into one root folder on shared storage:
 
 * **Run-partitioned tables** (documents, quarantine, asset tasks, ledgers,
-  blobs) are Parquet partitioned by the id of the run or micro-batch that
-  wrote them. Every write only adds files, under a new ``_attempt``
-  sub-partition. Once its files are complete, the partitions that the attempt
-  covers go into a small log beside the table; readers keep the latest logged
-  attempt of each partition. So a repeated run replaces its own earlier
-  output, also if it now has no rows, and half an attempt is never seen.
+  blobs, the warehouse) are plain Parquet, partitioned by what a job replaces as
+  a whole: a run, a micro-batch, a bucket of keys. Every write says which partitions it
+  covers and adds a marked row to each of them, beside its own rows, under a new
+  ``_attempt``. Readers keep the latest attempt of each partition. So a repeated
+  run replaces its own earlier output, also if it now has no rows, and nothing
+  is ever deleted.
 * **Snapshot tables** (cursor table, work table, warehouse) are rewritten as
   a whole: each change writes a new numbered version next to the old one
   and readers take the highest complete version, so a job never overwrites
@@ -30,6 +30,7 @@ import tempfile
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,12 +38,11 @@ from pyspark.sql import types as T
 STORE_CONF = "spark.patent_lake.store"
 # Version of the on-disk layout; a store written in another layout lives in
 # another folder and is never mixed in.
-STORE_LAYOUT = "layout-4"
+STORE_LAYOUT = "layout-5"
 _SNAPSHOT_PREFIX = "v="
-# Sub-partition of every run-partitioned write, and the file recording a
-# table's partition columns.
+# Sub-partition of every run-partitioned write, and the column of its marked rows.
 ATTEMPT = "_attempt"
-_KEYS_FILE = "_partition_columns"
+MARK = "_mark"
 
 
 def new_attempt() -> str:
@@ -131,79 +131,40 @@ class Store:
 
     # -- run-partitioned tables ---------------------------------------------
 
-    def write_runs(self, df: DataFrame, name: str, partition_col: str | tuple[str, ...] = "run_id",
-                   covers: DataFrame | dict | None = None) -> str:
-        """Add rows partitioned by run (or by several columns) as a new
-        attempt; returns the attempt token. Earlier attempts stay on disk and
-        are hidden by ``read``.
+    def write_runs(self, df: DataFrame, name: str, covers: DataFrame | dict) -> None:
+        """Replace partitions of ``name`` with the rows of ``df``.
 
-        ``covers`` names partitions that this attempt replaces even if it has
-        no rows for them: one as a dict, or several as a DataFrame.
+        ``covers`` names these partitions, one as a dict or several as a
+        DataFrame; its keys are the partition columns, which ``df`` has as well. A
+        partition without rows in ``df`` becomes empty.
         """
-        cols = (partition_col,) if isinstance(partition_col, str) else tuple(partition_col)
-        self._remember_keys(name, cols)
-        attempt = new_attempt()
-        (df.withColumn(ATTEMPT, F.lit(attempt)).write.mode("append")
-         .partitionBy(*cols, ATTEMPT)
-         .parquet(self.path(name)))
-        log = self._written(name, cols, attempt)
         if isinstance(covers, dict):
-            covers = self.spark.createDataFrame([tuple(str(covers[c]) for c in cols)], ", ".join(f"{c} string" for c in cols))
-        if covers is not None:
-            log = log.union(covers.select(*(F.col(c).cast("string") for c in cols)))
-        log.distinct().withColumn(ATTEMPT, F.lit(attempt)).coalesce(1).write.mode("append").parquet(self._log(name))
-        return attempt
-
-    def _log(self, name: str) -> str:
-        return f"{self.root}/attempt_log/{name}"
-
-    def _written(self, name: str, cols: tuple[str, ...], attempt: str) -> DataFrame:
-        """The partitions in which an attempt left files."""
-        fs, base = _hadoop_fs(self.spark, f"{self.path(name)}/{'*=*/' * len(cols)}{ATTEMPT}={attempt}")
-        unescape = self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
-        rows = []
-        for status in fs.globStatus(base) or ():
-            parts = status.getPath().toString().split("/")[-1 - len(cols):-1]
-            values = [unescape(part.split("=", 1)[1]) for part in parts]
-            rows.append(tuple(None if v == "__HIVE_DEFAULT_PARTITION__" else v for v in values))
-        return self.spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
-
-    def _remember_keys(self, name: str, cols: tuple[str, ...]) -> None:
-        """Record the partition columns as the name of an empty marker file
-        (names starting with '_' and without '=' are invisible to Spark's
-        readers)."""
-        fs, p = _hadoop_fs(self.spark, f"{self.path(name)}/{_KEYS_FILE}.{','.join(cols)}")
-        if not fs.exists(p):
-            fs.create(p, False).close()
-
-    def _keys(self, name: str) -> list[str]:
-        fs, p = _hadoop_fs(self.spark, self.path(name))
-        if fs.exists(p):
-            for st in fs.listStatus(p):
-                n = st.getPath().getName()
-                if n.startswith(_KEYS_FILE + "."):
-                    return n.split(".", 1)[1].split(",")
-        return ["run_id"]
+            covers = self.spark.range(1).select(*(F.lit(v).alias(c) for c, v in covers.items()))
+        keys = covers.columns
+        marks = covers.select(*(F.col(c).cast(df.schema[c].dataType) for c in keys)).distinct().withColumn(MARK, F.lit(True))
+        rows = df.select(*(c for c in df.columns if c not in keys), F.lit(False).alias(MARK), *keys)
+        (rows.unionByName(marks, allowMissingColumns=True).withColumn(ATTEMPT, F.lit(new_attempt()))
+         .write.mode("append").partitionBy(*keys, ATTEMPT).parquet(self.path(name)))
 
     def read(self, name: str, schema=None) -> DataFrame:
         """A run-partitioned table, latest attempt of each partition. With
-        ``schema`` (partition columns included) a table with no rows yet
+        ``schema`` (partition columns included) a table that was never written
         reads as empty."""
-        if schema is not None and not (path_exists(self.spark, self._log(name)) and self._has_files(name)):
-            return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
-            reader = reader.schema(_with_attempt(schema))
-        raw = reader.parquet(self.path(name))
-        keys = self._keys(name)
-        log = self.spark.read.schema(", ".join(f"{c} string" for c in (*keys, ATTEMPT))).parquet(self._log(name))
-        latest = log.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(F.max(ATTEMPT).alias("_latest"))
-        match = [raw[k].eqNullSafe(latest[f"_k_{k}"].cast(raw.schema[k].dataType)) for k in keys]
-        return raw.join(latest, [*match, raw[ATTEMPT] == latest["_latest"]], "left_semi").drop(ATTEMPT)
-
-    def _has_files(self, name: str) -> bool:
-        fs, p = _hadoop_fs(self.spark, self.path(name))
-        return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
+            reader = reader.schema(_with_own_columns(schema))
+        try:
+            raw = reader.parquet(self.path(name))
+        except AnalysisException as missing:
+            if schema is None or missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+        # Spark puts partition columns last.
+        keys = raw.columns[raw.columns.index(MARK) + 1:-1]
+        latest = raw.filter(MARK).groupBy(*(F.col(k).alias(f"_k_{k}") for k in keys)).agg(F.max(ATTEMPT).alias("_latest"))
+        match = [raw[k].eqNullSafe(latest[f"_k_{k}"]) for k in keys]
+        return (raw.filter(~F.col(MARK)).join(latest, [*match, raw[ATTEMPT] == latest["_latest"]], "left_semi")
+                .drop(MARK, ATTEMPT))
 
     # -- snapshot tables ----------------------------------------------------
 
@@ -250,7 +211,7 @@ class Store:
         return seed if current is None else current
 
 
-def _with_attempt(schema):
+def _with_own_columns(schema):
     if isinstance(schema, str):
-        return f"{schema}, {ATTEMPT} string"
-    return T.StructType(list(schema.fields) + [T.StructField(ATTEMPT, T.StringType())])
+        return f"{schema}, {MARK} boolean, {ATTEMPT} string"
+    return T.StructType([*schema.fields, T.StructField(MARK, T.BooleanType()), T.StructField(ATTEMPT, T.StringType())])

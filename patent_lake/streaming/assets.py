@@ -21,7 +21,7 @@ from patent_lake.functions.dates import date_key
 from patent_lake.operators import assets as A
 from patent_lake.plans.landed import used_records
 from patent_lake.sinks.queue import write_queue
-from patent_lake.sinks.store import Store, new_attempt
+from patent_lake.sinks.store import Store
 from patent_lake.sources.queue import read_queue
 from patent_lake.sources.tables import Tables, stream_table
 
@@ -39,14 +39,14 @@ def process_batch(store: Store, messages: DataFrame, fetcher: A.Fetcher, batch_i
     """Download one micro-batch of task messages and record its outcomes."""
     tasks, bad = A.decode_messages(messages)
     bid = F.lit(batch_id).cast("bigint")
-    store.write_runs(bad.withColumn("batch_id", bid), QUARANTINE, "batch_id", {"batch_id": batch_id})
+    store.write_runs(bad.withColumn("batch_id", bid), QUARANTINE, {"batch_id": batch_id})
     outcomes = A.download(tasks, fetcher).withColumn("batch_id", bid)
-    store.write_runs(outcomes, OUTCOMES, "batch_id", {"batch_id": batch_id})
+    store.write_runs(outcomes, OUTCOMES, {"batch_id": batch_id})
     landed = store.read(OUTCOMES, outcomes.schema).filter(F.col("batch_id") == batch_id)
     blobs = A.blob_rows(landed)
-    store.write_runs(blobs.withColumn("batch_id", bid), BLOBS, "batch_id", {"batch_id": batch_id})
+    store.write_runs(blobs.withColumn("batch_id", bid), BLOBS, {"batch_id": batch_id})
     ledger = A.ledger_rows(landed, failures_only=False).select(*LEDGER_COLUMNS, "batch_id")
-    store.write_runs(ledger, LEDGER, "batch_id", {"batch_id": batch_id})
+    store.write_runs(ledger, LEDGER, {"batch_id": batch_id})
 
 
 def run_asset_stream(source: DataFrame, fetcher: A.Fetcher, store: Store, available_now: bool = True):
@@ -99,4 +99,4 @@ def deliver_synced_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = used_records(t, *IMAGE_FEEDS, fields=(IMAGE_KEY_FIELD, IMAGE_URL_FIELD, "ad"))
     synced = records.withColumn("pos", F.col("pos").cast("int")).filter(date_key(J.member_text("rec_obj", "ad")).isNotNull())
     store = Store.for_session(spark, tables_dir)
-    return deliver(Store(spark, store.path(f"image_delivery/{new_attempt()}")), synced, A.store_fetcher(t.image_store))
+    return deliver(Store(spark, store.path("image_delivery")), synced, A.store_fetcher(t.image_store))

@@ -43,7 +43,8 @@ def run_stream_cursor(spark: SparkSession, source: DataFrame, task: DataFrame, s
     state = newest_per_feed(source, task)
 
     def write_state(batch: DataFrame, batch_id: int) -> None:
-        store.write_runs(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), STATE_TABLE, "batch_id")
+        store.write_runs(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), STATE_TABLE,
+                         {"batch_id": batch_id})
 
     writer = (state.writeStream.outputMode("complete")
               .foreachBatch(write_state)
@@ -57,8 +58,8 @@ def current_cursors(store: Store, task: DataFrame) -> DataFrame:
     newest date the stream has seen for the feed."""
     schema = "task_name string, inc_col string, stream_max_dt string, batch_id bigint"
     state = store.read(STATE_TABLE, schema)
-    latest = state.filter(F.col("batch_id") == state.agg(F.max("batch_id")).first()[0]) \
-        if store.exists(STATE_TABLE) else state
+    newest = state.agg(F.max("batch_id")).first()[0]
+    latest = state.filter(F.col("batch_id").eqNullSafe(newest))
     return (per_cursor_row(task, latest.drop("batch_id"))
             .select("task_name", F.greatest("max_dt", "stream_max_dt").alias("max_dt")))
 

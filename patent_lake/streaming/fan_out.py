@@ -22,10 +22,10 @@ Route = Callable[[DataFrame], DataFrame]
 def fan_out(store: Store, batch: DataFrame, batch_id: int, landing: str, routes: dict[str, Route]) -> None:
     bid = F.lit(batch_id).cast("bigint")
     landed_rows = batch.withColumn("batch_id", bid)
-    store.write_runs(landed_rows, landing, "batch_id")
+    store.write_runs(landed_rows, landing, {"batch_id": batch_id})
     landed = store.read(landing, landed_rows.schema).filter(F.col("batch_id") == batch_id).drop("batch_id")
     for table, route in routes.items():
-        store.write_runs(route(landed).withColumn("batch_id", bid), table, "batch_id")
+        store.write_runs(route(landed).withColumn("batch_id", bid), table, {"batch_id": batch_id})
 
 
 def start_fan_out(source: DataFrame, store: Store, name: str, routes: dict[str, Route],

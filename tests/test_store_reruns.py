@@ -21,18 +21,19 @@ def rows(df):
 
 def test_an_empty_rerun_replaces_earlier_rows(spark, store):
     df = spark.createDataFrame([(1, "a b/c"), (2, "007"), (3, None)], "x int, run_id string")
-    store.write_runs(df, "t")
+    assert rows(store.read("t", df.schema)) == []
+    store.write_runs(df, "t", df.select("run_id"))
     assert rows(store.read("t", df.schema).select("x")) == [(1,), (2,), (3,)]
-    store.write_runs(df.filter("false"), "t", covers={"run_id": "a b/c"})
-    store.write_runs(df.filter("false"), "t", covers=df.filter("x = 2").select("run_id"))
+    store.write_runs(df.filter("false"), "t", {"run_id": "a b/c"})
+    store.write_runs(df.filter("false"), "t", df.filter("x = 2").select("run_id"))
     assert rows(store.read("t", df.schema).select("x")) == [(3,)]
 
 
 def test_half_an_attempt_stays_hidden(spark, store):
     df = spark.createDataFrame([(1, "r")], "x int, run_id string")
-    store.write_runs(df, "t")
-    # A job that stops before its attempt is logged leaves such files.
-    df.withColumn("x", F.lit(9)).withColumn(S.ATTEMPT, F.lit(S.new_attempt())).write.mode("append").partitionBy(
+    store.write_runs(df, "t", df.select("run_id"))
+    # Files without the marked row of their partition.
+    df.withColumn("x", F.lit(9)).withColumn(S.MARK, F.lit(False)).withColumn(S.ATTEMPT, F.lit(S.new_attempt())).write.mode("append").partitionBy(
         "run_id", S.ATTEMPT).parquet(store.path("t"))
     assert rows(store.read("t").select("x")) == [(1,)]
 
