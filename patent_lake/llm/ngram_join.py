@@ -29,9 +29,11 @@ from patent_lake.llm.repeats import GROUP_BYTES, PACKED, deal, packed, unpacked
 from patent_lake.llm.tables import (NO_ID, by_batch, group_count, id_back, id_or_last, keep_rows, light, settled, text_key,
                                      text_or_empty)
 
-# The order of shingles comes from counts in this many cells (8 bytes each on
-# the driver and in each Python worker), whatever the number of shingles.
-SKETCH_BITS = 18
+# The order of shingles comes from counts in this many cells (4 bytes each on the driver and
+# in each Python worker), whatever the number of shingles. With few cells, shingles of
+# near copies hide among unique ones, and every two of the copies become candidates.
+SKETCH_BITS = 22
+BLOCK_BITS = 16
 MOST_MATCHES = 3
 # Candidates that a document may expect for each further match it asks for.
 CANDIDATES = 100
@@ -69,12 +71,26 @@ def cell(shingles: np.ndarray) -> np.ndarray:
 
 
 def count_cells(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """How many shingles fall into each cell."""
-    cells = np.zeros(1 << SKETCH_BITS, np.int64)
-    for batch in batches:
-        cells += np.bincount(cell(shingles_of(batch.column("text"), size)[1]), minlength=len(cells))
-    used = np.flatnonzero(cells)
-    yield pa.record_batch({"cell": used, "n": cells[used]})
+    """How many shingles fall into each cell, in compressed blocks of cells."""
+    cells = np.zeros(1 << SKETCH_BITS, np.uint32)
+    for batch in arrays.in_slices(batches):
+        np.add.at(cells, cell(shingles_of(batch.column("text"), size)[1]), np.uint32(1))
+    blocks = [pa.compress(part.tobytes(), "zstd", asbytes=True) for part in cells.reshape(-1, 1 << BLOCK_BITS)]
+    yield pa.record_batch({"block": pa.array(range(len(blocks)), pa.int32()), "counts": pa.array(blocks, pa.binary())})
+
+
+def block_counts(counts: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(pa.decompress(counts.as_buffer(), 4 << BLOCK_BITS, "zstd"), np.uint32)
+
+
+def add_blocks(key: tuple, parts: pa.Table) -> pa.Table:
+    """The counts of one block of cells over all partitions. They stop short of overflowing."""
+    total = np.zeros(1 << BLOCK_BITS, np.uint64)
+    for part in parts.column("counts"):
+        total += block_counts(part)
+    total = np.minimum(total, np.iinfo(np.uint32).max).astype(np.uint32)
+    return pa.table({"block": [key[0]], "counts": pa.array([pa.compress(total.tobytes(), "zstd", asbytes=True)], pa.binary())},
+                    schema=parts.schema)
 
 
 def prefix_length(n, percent: int):
@@ -83,7 +99,7 @@ def prefix_length(n, percent: int):
 
 
 def prefixes(batches: Iterator[pa.RecordBatch], size: int, percent: int, cells: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in arrays.in_slices(batches):
         sizes, keys, firsts = [], [], []
         for shingles in shingle_sets(batch.column("text"), size):
             n = len(shingles)
@@ -129,7 +145,7 @@ def set_key(shingles: np.ndarray) -> bytes:
 
 def full_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The whole sets of the rows whose text has the set that they ask for."""
-    for batch in batches:
+    for batch in arrays.in_slices(batches):
         found = [(row, s) for row, key, s in zip(batch.column("row").to_pylist(), batch.column("set_key").to_pylist(),
                                                  shingle_sets(batch.column("text"), size)) if set_key(s) == key]
         ends = np.cumsum([0, *(len(s) for _, s in found)]).astype(np.int32)
@@ -169,10 +185,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     come last and give NULL where no other row is in their component.
     """
     texts = docs.select(id_or_last(), text_or_empty(), text_key())
-    counted = (by_batch(texts, partial(count_cells, size=size), "cell long, n long")
-               .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
-    cells = np.zeros(1 << SKETCH_BITS, np.int64)
-    cells[counted.column("cell").to_numpy()] = counted.column("n").to_numpy()
+    counted = (by_batch(texts, partial(count_cells, size=size), "block int, counts binary")
+               .groupBy("block").applyInArrow(add_blocks, "block int, counts binary").toArrow())
+    cells = np.zeros(1 << SKETCH_BITS, np.uint32)
+    for block, counts in zip(counted.column("block").to_pylist(), counted.column("counts")):
+        cells[block << BLOCK_BITS:(block + 1) << BLOCK_BITS] = block_counts(counts)
     rows = settled(texts.mapInArrow(partial(prefixes, size=size, percent=percent, cells=cells),
                                     "doc_id long, text_key long, n long, set_key binary, prefix array<long>")
                    .withColumn("row", F.monotonically_increasing_id()))
