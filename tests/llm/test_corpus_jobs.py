@@ -183,7 +183,7 @@ def test_packing_keeps_every_token(docs):
     for r in rows:
         total[r.doc_id] = total.get(r.doc_id, 0) + r.n_tokens
         batches.setdefault(r.batch, []).append(r)
-        assert r.n_tokens <= r.padded_to <= length_buckets.MAX_LENGTH
+        assert len(r.ids) == r.n_tokens <= r.padded_to <= length_buckets.MAX_LENGTH
     assert total == {d: len(encode(t or "")) for d, t in made_rows()}
     assert all(len({r.padded_to for r in b}) == 1 and sum(r.padded_to for r in b) <= length_buckets.BATCH_TOKENS
                for b in batches.values())
@@ -224,6 +224,13 @@ def test_pipeline(spark, docs):
         docs = stage(spark, docs, "")
         if number < 4:
             assert docs.columns == before.columns and docs.dtypes == before.dtypes
-    kept = {r.doc_id for r in docs.collect()}
+    packed = sorted(docs.collect(), key=lambda r: (r.doc_id, r.part))
+    tokens: dict = {}
+    for r in packed:
+        assert r.start == len(tokens.setdefault(r.doc_id, []))
+        tokens[r.doc_id] += r.ids
+    decode = length_buckets.encoding(vocabulary()).decode
+    assert {doc: decode(ids) for doc, ids in tokens.items()} == {r.doc_id: r.text for r in before.collect()}
+    kept = set(tokens)
     # 2 and 4 copy 1 or almost do; short and repetitive texts fail the rules.
     assert {1, 5, 18, 21} <= kept and not kept & {2, 8, 9, 11, 14, 15, 22}
