@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patent_lake.llm.tables import id_back, id_or_last, text_key, text_or_empty
+from patent_lake.llm.tables import id_back, id_or_last, keyed, text_key, text_or_empty
 
 SCOPE = 300
 MASK = "[removed]"
@@ -94,20 +94,19 @@ def masked(docs: DataFrame) -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by ``MASK``. All rows and
     columns stay; ``n_chars``, where there is one, follows the new text."""
     found = (spans(docs).filter(F.size("found") > 0).groupBy(id_or_last(), "text_key")
-             .agg(F.first("found").alias("found")).withColumnsRenamed({c: f"_{c}" for c in ("doc_id", "text_key", "found")}))
+             .agg(F.first("found").alias("found")))
     # Overlapping secrets are one; then the text between them stays.
-    runs = F.aggregate("_found", F.array().cast("array<struct<start:int,end:int>>"), lambda runs, s: F.when(
+    runs = F.aggregate("found", F.array().cast("array<struct<start:int,end:int>>"), lambda runs, s: F.when(
         (F.size(runs) > 0) & (s["start"] <= F.coalesce(F.try_element_at(runs, F.lit(-1))["end"], F.lit(-1))),
         F.concat(F.slice(runs, 1, F.greatest(F.size(runs) - 1, F.lit(0))), F.array(F.struct(
             F.try_element_at(runs, F.lit(-1))["start"].alias("start"),
             F.greatest(F.try_element_at(runs, F.lit(-1))["end"], s["end"]).alias("end")))))
         .otherwise(F.concat(runs, F.array(F.struct(s["start"].alias("start"), s["end"].alias("end"))))))
-    kept = F.transform("_runs", lambda run, i: F.substring(
-        "text", F.coalesce(F.get("_runs", i - 1)["end"], F.lit(0)) + 1,
-        run["start"] - F.coalesce(F.get("_runs", i - 1)["end"], F.lit(0))))
-    rest = F.substring("text", F.element_at("_runs", -1)["end"] + 1, F.length("text"))
-    rows = docs.withColumns({"_doc_id": id_or_last(), "_text_key": text_key()})
-    joined = rows.join(found, ["_doc_id", "_text_key"], "left")
-    text = F.when(F.col("_found").isNull(), F.col("text")).otherwise(F.array_join(F.concat(kept, F.array(rest)), MASK))
-    out = joined.withColumn("_runs", runs).withColumn("text", text).select(docs.columns)
+    kept = F.transform("runs", lambda run, i: F.substring(
+        "row.text", F.coalesce(F.get("runs", i - 1)["end"], F.lit(0)) + 1,
+        run["start"] - F.coalesce(F.get("runs", i - 1)["end"], F.lit(0))))
+    rest = F.substring("row.text", F.element_at("runs", -1)["end"] + 1, F.length("row.text"))
+    joined = keyed(docs).join(found, ["doc_id", "text_key"], "left")
+    text = F.when(F.col("found").isNull(), F.col("row.text")).otherwise(F.array_join(F.concat(kept, F.array(rest)), MASK))
+    out = joined.withColumn("runs", runs).select(*(text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out

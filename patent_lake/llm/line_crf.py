@@ -132,7 +132,8 @@ def score_batches(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[p
         features, length, offsets = line_features(batch.column("text"))
         good = ((features - model.mean) / model.scale) @ model.weights + model.bias
         sizes = np.diff(offsets)
-        scores = np.full(len(batch), 0.5)
+        # A text without lines has nothing good in it.
+        scores = np.zeros(len(batch))
         for size in np.unique(sizes[sizes > 0]):
             rows = np.flatnonzero(sizes == size)
             lines = offsets[rows][:, None] + np.arange(size)

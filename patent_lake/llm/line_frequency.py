@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patent_lake.llm import arrays
-from patent_lake.llm.tables import by_batch, id_or_last, settled, text_key
+from patent_lake.llm.tables import by_batch, id_or_last, keyed, settled, text_key
 
 MIN_WORDS = 50
 # Share of words in repeated three-word windows, in per cent.
@@ -128,7 +128,7 @@ def judged(docs: DataFrame, host: str = "source") -> DataFrame:
 
 
 def drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Remove the lines whose hash is in ``_boilerplate``."""
+    """Remove the lines whose hash is in the last column."""
     for batch in arrays.in_slices(batches):
         data, offsets = arrays.flat_bytes(batch.column("text"))
         starts, ends, text = lines_of(data, offsets)
@@ -139,24 +139,24 @@ def drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes[filled] = normal_hashes(arrays.span_hashes(lower(data), begin, end), first[filled], last[filled]).view(np.int64)
         line_offsets = np.searchsorted(text, np.arange(len(batch) + 1))
         texts = batch.column("text").to_pylist()
-        for i, gone in enumerate(batch.column("_boilerplate").to_pylist()):
+        for i, gone in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
             if gone:
                 a, b = line_offsets[i], line_offsets[i + 1]
                 drop = np.isin(hashes[a:b], gone) & (last > first)[a:b]
                 texts[i] = "\n".join(x for x, d in zip(texts[i].split("\n"), drop) if not d)
         place = batch.schema.get_field_index("text")
-        yield batch.set_column(place, "text", pa.array(texts, pa.string())).drop_columns(["_boilerplate"])
+        yield batch.set_column(place, "text", pa.array(texts, pa.string())).drop_columns([batch.schema.names[-1]])
 
 
 def without_boilerplate(docs: DataFrame, host: str = "source") -> DataFrame:
     """The rows of ``docs`` that pass, with all of their columns, and without
     the lines that are above the limit. ``n_chars``, where there is one,
     follows the new text."""
-    passed = (judged(docs, host).filter("kept")
-              .groupBy(id_or_last().alias("_doc_id"), F.col("text_key").alias("_text_key"), F.col("host").alias("_host"))
-              .agg(F.first("boilerplate").alias("_boilerplate")))
-    rows = docs.withColumns({"_doc_id": id_or_last(), "_text_key": text_key(),
-                             "_host": F.coalesce(F.col(host).cast("string"), F.lit(""))})
-    found = rows.join(passed, ["_doc_id", "_text_key", "_host"]).select(*docs.columns, "_boilerplate")
+    passed = (judged(docs, host).filter("kept").groupBy(id_or_last(), "text_key", "host")
+              .agg(F.first("boilerplate").alias("boilerplate")))
+    rows = keyed(docs).withColumn("host", F.coalesce(F.col(f"row.`{host}`").cast("string"), F.lit("")))
+    # The lines to drop come last, under a name that no other column has.
+    last = max(docs.columns, key=len) + "_boilerplate"
+    found = rows.join(passed, ["doc_id", "text_key", "host"]).select("row.*", F.col("boilerplate").alias(last))
     left = found.mapInArrow(drop_lines, docs.schema)
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else left

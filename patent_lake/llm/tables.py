@@ -38,13 +38,18 @@ def text_key() -> Column:
     return F.xxhash64(text_or_empty()).alias("text_key")
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text_key`` of each row, beside the whole row as ``row``,
+    where its columns can't clash with others."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), id_or_last(), text_key())
+
+
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all columns, whose ``doc_id`` and
     ``text_key`` are in ``chosen``; of repeated rows one."""
-    keys = chosen.select(id_or_last().alias("_doc_id"), F.col("text_key").alias("_text_key"))
-    rows = docs.withColumns({"_doc_id": id_or_last(), "_text_key": text_key()})
-    return (rows.join(keys, ["_doc_id", "_text_key"], "left_semi")
-            .dropDuplicates(["_doc_id", "_text_key"]).select(docs.columns))
+    keys = chosen.select(id_or_last(), "text_key")
+    return (keyed(docs).join(keys, ["doc_id", "text_key"], "left_semi").dropDuplicates(["doc_id", "text_key"])
+            .select("row.*"))
 
 
 def by_batch(df: DataFrame, function: Callable, schema: str) -> DataFrame:

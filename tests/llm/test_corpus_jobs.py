@@ -14,7 +14,7 @@ from patent_lake.llm import (byte_bpe, components, credentials, digest_runs, len
                              ngram_join, suffix_merge, suffix_trees, token_counts)
 from tests.llm import brute_force as plain
 
-SCHEMA = "text string, doc_id long, source string, n_chars long, row long, found string, component string"
+SCHEMA = "text string, doc_id long, source string, n_chars long, row long, found string, component string, runs int, _doc_id string, _text_key int, boilerplate int"
 
 
 def made_rows() -> list[tuple]:
@@ -38,7 +38,7 @@ def made_rows() -> list[tuple]:
 
 
 def frame(spark, rows):
-    return spark.createDataFrame([(t, d, "host", len(t or ""), 7, "x", "y") for d, t in rows], SCHEMA).repartition(3)
+    return spark.createDataFrame([(t, d, "host", len(t or ""), 7, "x", "y", 1, "z", 2, 3) for d, t in rows], SCHEMA).repartition(3)
 
 
 @pytest.fixture(scope="module")
