@@ -35,6 +35,7 @@ from patent_lake.llm.tables import (NO_ID, by_batch, group_count, id_back, id_or
 SKETCH_BITS = 22
 BLOCK_BITS = 16
 MOST_MATCHES = 3
+PARITY_BITS = 256
 # Candidates that a document may expect for each further match it asks for.
 CANDIDATES = 100
 
@@ -100,17 +101,19 @@ def prefix_length(n, percent: int):
 
 def prefixes(batches: Iterator[pa.RecordBatch], size: int, percent: int, cells: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in arrays.in_slices(batches):
-        sizes, keys, firsts = [], [], []
+        sizes, keys, firsts, parities = [], [], [], []
         for shingles in shingle_sets(batch.column("text"), size):
             n = len(shingles)
             # Shingles are in order already, and stay so within a count.
             rank = np.argsort(cells[cell(shingles)], kind="stable")
             sizes.append(n)
             keys.append(set_key(shingles))
+            parities.append(parity(shingles))
             firsts.append(shingles[rank[:prefix_length(n, percent) + MOST_MATCHES - 1]] if n else shingles)
         ends = np.cumsum([0, *map(len, firsts)]).astype(np.int32)
         yield pa.record_batch({
             "doc_id": batch.column("doc_id"), "text_key": batch.column("text_key"), "n": pa.array(sizes, pa.int64()), "set_key": pa.array(keys, pa.binary()),
+            "parity": pa.array(parities, pa.list_(pa.int64())),
             "prefix": pa.ListArray.from_arrays(ends, pa.array(np.concatenate([*firsts, np.empty(0, np.uint64)]).view(np.int64)))})
 
 
@@ -143,6 +146,13 @@ def set_key(shingles: np.ndarray) -> bytes:
     return np.array([len(shingles), shingles.sum(), arrays.mix(shingles).sum()], np.uint64).tobytes()
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the set falls into each of ``PARITY_BITS`` classes, as 64-bit
+    numbers. Each class that differs between two sets takes a shingle that only one of them has."""
+    odd = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def full_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The whole sets of the rows whose text has the set that they ask for."""
     for batch in arrays.in_slices(batches):
@@ -175,6 +185,13 @@ def may_match(percent: int, matches: Column) -> Column:
             & (F.col("n") - F.col("at") >= common) & (F.col("n_b") - F.col("at_b") >= common))
 
 
+def may_be_similar(percent: int) -> Column:
+    """Whether two sets can be similar by their sizes and parities."""
+    differing = sum(F.bit_count(F.get("parity", F.lit(i)).bitwiseXOR(F.get("parity_b", F.lit(i)))) for i in range(PARITY_BITS // 64))
+    total = F.col("n") + F.col("n_b")
+    return differing <= total - 2 * F.ceil(total * percent / (100 + percent))
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest ``doc_id`` that links lead to), ``stays``
@@ -191,11 +208,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     for block, counts in zip(counted.column("block").to_pylist(), counted.column("counts")):
         cells[block << BLOCK_BITS:(block + 1) << BLOCK_BITS] = block_counts(counts)
     rows = settled(texts.mapInArrow(partial(prefixes, size=size, percent=percent, cells=cells),
-                                    "doc_id long, text_key long, n long, set_key binary, prefix array<long>")
+                                    "doc_id long, text_key long, n long, set_key binary, parity array<long>, prefix array<long>")
                    .withColumn("row", F.monotonically_increasing_id()))
 
     # Equal sets are one node: their first row.
-    first = F.min(F.struct("doc_id", "row", "n", "prefix")).alias("first")
+    first = F.min(F.struct("doc_id", "row", "n", "prefix", "parity")).alias("first")
     nodes = settled(rows.filter("n > 0").groupBy("set_key").agg(first).select("set_key", "first.*"))
     groups = group_count(texts, GROUP_BYTES)
     shared = settled(nodes.mapInArrow(partial(deal_shingles, groups=groups), PACKED)
@@ -214,18 +231,19 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     part = components(links)
 
     # Pairs of different components: one of the two isn't in the centre's.
+    asked = asked.join(nodes.select("row", "parity"), "row")
     placed = (shared.join(asked, "row").join(part, F.col("row") == F.col("node"), "left")
               .withColumn("component", F.coalesce("component", "row")).drop("node"))
     placed = settled(placed)
     main = placed.join(centre.select("shingle", F.col("b").alias("row")), ["shingle", "row"])
     main = main.select("shingle", F.col("component").alias("main"))
     others = placed.join(main, "shingle").filter("component != main")
-    second = others.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("row", "n", "at", "matches", "component")))
+    second = others.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("row", "n", "at", "matches", "component", "parity")))
     need = F.greatest("matches", "matches_b")
     near = [F.col("at") < prefix_length_column(percent) + need - 1,
             F.col("at_b") < prefix_length_column(percent, "n_b") + need - 1]
     pairs = (placed.join(second, "shingle").filter(F.col("component") != F.col("component_b"))
-             .filter(may_match(percent, need) & near[0] & near[1])
+             .filter(may_match(percent, need) & near[0] & near[1] & may_be_similar(percent))
              .select(F.least("row", "row_b").alias("a"), F.greatest("row", "row_b").alias("b"), "shingle", need.alias("need"))
              .distinct().groupBy("a", "b").agg(F.count("*").alias("found"), F.first("need").alias("need"))
              .filter("found >= need").select("a", "b"))
