@@ -9,7 +9,7 @@ Jobs write into one root folder on shared storage:
   ``_attempt``. Readers keep the latest attempt of each partition. So a repeated
   run replaces its own earlier output, also if it now has no rows, and nothing
   is ever deleted.
-* **Snapshot tables** (cursor table, work table, warehouse) are rewritten as
+* **Snapshot tables** (cursor table, work table) are rewritten as
   a whole: each change writes a new numbered version next to the old one
   and readers take the highest complete version, so a job never overwrites
   a path it is reading and a crash mid-write leaves the last version intact.
