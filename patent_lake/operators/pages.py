@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from patent_lake.feeds import RUN_CAP_RECORDS
+from patent_lake.feeds import FEEDS, MAIN_FEED, RUN_CAP_RECORDS
 from patent_lake.functions import json as J
 from patent_lake.functions.dates import date_key
 
@@ -137,6 +137,14 @@ def with_field_date(records: DataFrame, field: str) -> DataFrame:
     return records.withColumn("date_key", date_key(J.member_text("rec_obj", field)))
 
 
+def with_feed_date(records: DataFrame) -> DataFrame:
+    """Adds ``date_key`` from the cursor field of each record's feed; feeds that
+    aren't defined are read like the main one."""
+    fields = F.create_map(*(F.lit(v) for f in FEEDS for v in (f.task_name, f.cursor_field)))
+    field = F.coalesce(F.try_element_at(fields, F.col("task_name")), F.lit(MAIN_FEED.cursor_field))
+    return records.withColumn("date_key", date_key(J.member_text("rec_obj", field)))
+
+
 def first_page_totals(pages: DataFrame) -> DataFrame:
     """Per run, from its latest status-200 JSON-object copy of page 1:
     ``task_name, run_id, total, page_row`` (NULL when unreadable)."""

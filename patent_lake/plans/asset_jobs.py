@@ -78,25 +78,29 @@ def asset_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.failure_summary(Tables(spark, tables_dir).asset_ledger)
 
 
-def retry_failed_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Downloads that only ever failed although their URL is well formed,
-    queued again as task messages.
+def retry_messages(ledger: DataFrame) -> DataFrame:
+    """One task message per image that only ever failed although its URL is well formed.
 
     A message carries the failures it answers, so each new failure is queued
     once, whatever was published for the image before."""
-    t = Tables(spark, tables_dir)
-    store = Store.for_session(spark, tables_dir)
-    retry = A.retry_candidates(t.asset_ledger)
+    retry = A.retry_candidates(ledger)
     group = ["task_name", "key_value", "image_url"]
     keys = retry.select(*[F.col(c).alias(f"_r_{c}") for c in group], "failures", "last_failed_at")
-    ledger = t.asset_ledger.select("task_name", "key_field", "key_value", "image_field_name", "image_url")
+    ledger = ledger.select("task_name", "key_field", "key_value", "image_field_name", "image_url")
     match = [ledger[c].eqNullSafe(keys[f"_r_{c}"]) for c in group]
     # The least names, not any: a repeated run has to make the same messages.
     tasks = (ledger.join(keys, match).groupBy(*group, "failures", "last_failed_at")
              .agg(F.min(F.struct("key_field", "image_field_name")).alias("names"))
              .select(*group, "names.*", "failures", "last_failed_at"))
-    publish(store, A.task_messages(tasks, "failures", "last_failed_at"))
-    return retry
+    return A.task_messages(tasks, "failures", "last_failed_at")
+
+
+def retry_failed_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Downloads that only ever failed although their URL is well formed,
+    queued again as task messages."""
+    ledger = Tables(spark, tables_dir).asset_ledger
+    publish(Store.for_session(spark, tables_dir), retry_messages(ledger))
+    return A.retry_candidates(ledger)
 
 
 def duplicate_images(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,11 +11,13 @@ from patent_lake.plans import (
     ods_jobs,
     rights_jobs,
     sync,
+    typed_documents,
     warehouse_jobs,
     work_jobs,
 )
 from patent_lake.streaming import assets as asset_stream
 from patent_lake.streaming import cursor as cursor_stream
+from patent_lake.streaming import feed_sync
 
 JOBS = {
     "records_since_cursor": cursor_jobs.records_since_cursor,
@@ -74,6 +76,10 @@ JOBS = {
     "stream_cursor": cursor_stream.stream_cursor,
     "asset_stream": asset_stream.asset_stream,
     "deliver_synced_images": asset_stream.deliver_synced_images,
+    "run_cursor_audit": cursor_jobs.run_cursor_audit,
+    "typed_feed_documents": typed_documents.typed_feed_documents,
+    "recover_failed_images": asset_stream.recover_failed_images,
+    "stream_feed_sync": feed_sync.stream_feed_sync,
     "sync_patents": sync.sync_patents,
     "sync_transfers": sync.sync_transfers,
     "sync_transfer_records": sync.sync_transfer_records,

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from patent_lake.feeds import FEEDS, MAIN_FEED, PAGE_ROW, RUN_CAP_RECORDS
 from patent_lake.functions import json as J
-from patent_lake.functions.dates import previous_day_key
+from patent_lake.functions.dates import cursor_to_date, previous_day_key
 from patent_lake.operators import cursor as C
 from patent_lake.operators import pages as P
 from patent_lake.operators.ordering import ranked_slice
+from patent_lake.operators.prefix import running_before
 from patent_lake.plans.landed import all_landed_records, dated_used_records, used_records, with_task_date
 from patent_lake.sinks.store import Store
 from patent_lake.sources.tables import Tables
@@ -59,15 +60,17 @@ def feed_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.freshness(t.sync_task, dated, landings)
 
 
+def asked_since(pages: DataFrame) -> DataFrame:
+    """The date that each run's search expressions ask from; runs without one are left out."""
+    since = F.substring(F.substring_index(F.col("params")["express"], ">=", -1), 1, 8)
+    return (pages.select(*P.RUN_KEY, since.alias("since")).filter(F.col("since").rlike("^[0-9]{8}$"))
+            .groupBy(*P.RUN_KEY).agg(F.max("since").alias("since")))
+
+
 def missed_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed records dated before the cursor of the run that fetched them."""
     t = Tables(spark, tables_dir)
-    since = (t.search_pages
-             .select(*P.RUN_KEY, F.substring(F.substring_index(F.col("params")["express"], ">=", -1), 1, 8)
-                     .alias("since"))
-             .filter(F.col("since").rlike("^[0-9]{8}$"))
-             .groupBy(*P.RUN_KEY).agg(F.max("since").alias("since")))
-    return (dated_used_records(t).join(since, list(P.RUN_KEY))
+    return (dated_used_records(t).join(asked_since(t.search_pages), list(P.RUN_KEY))
             .filter(F.col("date_key") < F.col("since"))
             .select("task_name", "run_id", "page", "pos", "pid", "date_key", "since"))
 
@@ -211,14 +214,30 @@ def sync_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                   .agg(F.count(F.when(F.col("date_key").isNotNull(), 1)).alias("records_kept"),
                        F.count(F.when(F.col("date_key").isNull(), 1)).alias("records_rejected"),
                        F.max("date_key").alias("newest_key")))
-    since = (pages.select(*P.RUN_KEY, F.substring(F.substring_index(F.col("params")["express"], ">=", -1), 1, 8)
-                          .alias("since"))
-             .filter(F.col("since").rlike("^[0-9]{8}$"))
-             .groupBy(*P.RUN_KEY).agg(F.max("since").alias("since")))
-    out = (page_counts.join(rec_counts, list(P.RUN_KEY), "left").join(since, list(P.RUN_KEY), "left"))
+    out = (page_counts.join(rec_counts, list(P.RUN_KEY), "left").join(asked_since(pages), list(P.RUN_KEY), "left"))
     return out.select("task_name", "run_id", "since",
                       F.col("pages_landed").cast("bigint"), F.col("pages_used").cast("bigint"),
                       F.col("pages_unreadable").cast("bigint"),
                       F.coalesce("records_kept", F.lit(0)).cast("bigint").alias("records_kept"),
                       F.coalesce("records_rejected", F.lit(0)).cast("bigint").alias("records_rejected"),
                       "newest_key")
+
+
+def run_cursor_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, the date it asked from beside the cursor in force when it began,
+    the greatest date landed before. Days between them were never asked for.
+
+    Runs and landings are joined as of their times by one running maximum."""
+    t = Tables(spark, tables_dir)
+    runs = t.search_pages.groupBy(*P.RUN_KEY).agg(F.min("fetched_at").alias("at"))
+    landings = (P.with_feed_date(all_landed_records(t)).groupBy("task_name", F.col("landed_at").alias("at"))
+                .agg(F.max("date_key").alias("date_key")))
+    # A run comes before what landed at the same time.
+    events = (runs.withColumn("landing", F.lit(0))
+              .unionByName(landings.withColumn("landing", F.lit(1)), allowMissingColumns=True).withColumn("n", F.lit(0)))
+    in_force = (running_before(events, ["task_name"], F.date_trunc("hour", "at"), ["at", "landing", "run_id"], "n", "date_key")
+                .filter("landing = 0").withColumnRenamed("max_before", "cursor_in_force"))
+    skipped = F.date_diff(cursor_to_date("since"), cursor_to_date("cursor_in_force"))
+    return (in_force.join(asked_since(t.search_pages), list(P.RUN_KEY), "left")
+            .select("task_name", "run_id", F.col("at").alias("started_at"), "since", "cursor_in_force",
+                    skipped.alias("skipped_days")))

@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 STORE_CONF = "spark.patent_lake.store"
 # Version of the on-disk layout; a store written in another layout lives in
 # another folder and is never mixed in.
-STORE_LAYOUT = "layout-5"
+STORE_LAYOUT = "layout-6"
 _SNAPSHOT_PREFIX = "v="
 # Sub-partition of every run-partitioned write, and the column of its marked rows.
 ATTEMPT = "_attempt"

@@ -89,8 +89,8 @@ class SearchReader(DataSourceReader):
             raw = json.loads(body).get("total")
             total = 0 if raw == "" else int(raw)
         except (ValueError, TypeError, AttributeError):
-            total = None
-        n = 1 if total is None else max(1, math.ceil(min(total, self.cap) / self.page_row))
+            raise RuntimeError(f"page 1 of {self.feed.task_name} gives no readable total to plan pages from") from None
+        n = max(1, math.ceil(min(total, self.cap) / self.page_row))
         step = self.pages_per_partition
         return [PageRange(p, min(p + step - 1, n)) for p in range(1, n + 1, step)]
 

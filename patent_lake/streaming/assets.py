@@ -19,8 +19,8 @@ from patent_lake.feeds import IMAGE_FEEDS, IMAGE_KEY_FIELD, IMAGE_URL_FIELD
 from patent_lake.functions import json as J
 from patent_lake.functions.dates import date_key
 from patent_lake.operators import assets as A
+from patent_lake.plans.asset_jobs import TASK_TOPIC, publish, retry_messages
 from patent_lake.plans.landed import used_records
-from patent_lake.sinks.queue import write_queue
 from patent_lake.sinks.store import Store
 from patent_lake.sources.queue import read_queue
 from patent_lake.sources.tables import Tables, stream_table
@@ -69,34 +69,60 @@ def asset_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream every queued image task through download; returns the ledger
     (one row per decodable message) over the whole stream."""
     t = Tables(spark, tables_dir)
-    store = Store.for_session(spark, tables_dir)
+    # Landed messages aren't on the task topic, so their stream has a store of its own.
+    store = Store(spark, Store.for_session(spark, tables_dir).path("landed_image_messages"))
     source = stream_table(spark, tables_dir, "asset_messages")
     query = run_asset_stream(source, A.store_fetcher(t.image_store), store)
     query.awaitTermination()
     return store.read(LEDGER, ledger_schema()).select(*LEDGER_COLUMNS)
 
 
-def deliver(store: Store, records: DataFrame, fetcher: A.Fetcher) -> DataFrame:
-    """Publish one image task per record to the store's topic, download them
-    through the stream, and return the outcome of each.
+def download_queued(store: Store, fetcher: A.Fetcher) -> None:
+    """Download every task that waits on the store's topic, whichever job published it."""
+    tasks = read_queue(store.spark, "images", folder=store.path(TASK_TOPIC))
+    run_asset_stream(tasks, fetcher, store).awaitTermination()
+
+
+def deliver_messages(store: Store, messages: DataFrame, fetcher: A.Fetcher) -> DataFrame:
+    """Publish task messages to the store's topic, download what waits there, and
+    return the outcome of each of these messages.
 
-    ``records`` has ``task_name``, ``run_id``, ``page``, ``pos`` and
-    ``rec_obj``. Calling it again after a stop, with the same store, goes on
-    where it stopped: neither tasks nor outcomes are repeated.
+    Calling it again after a stop, with the same store, goes on where it
+    stopped: neither tasks nor outcomes are repeated.
     """
-    topic = store.path("image_task_topic")
-    write_queue(A.task_messages(A.derive_asset_tasks(records, "rec_obj"), *PLACE), folder=topic)
-    run_asset_stream(read_queue(store.spark, "images", folder=topic), fetcher, store).awaitTermination()
+    publish(store, messages)
+    download_queued(store, fetcher)
+    outcomes = store.read(OUTCOMES, f"value string, {ledger_schema()}")
+    return outcomes.join(messages.select("value"), "value", "left_semi")
+
+
+def deliver(store: Store, records: DataFrame, fetcher: A.Fetcher) -> DataFrame:
+    """Deliver one image task per record, with ``task_name``, ``run_id``,
+    ``page``, ``pos`` and ``rec_obj``, and return the outcome of each."""
+    messages = A.task_messages(A.derive_asset_tasks(records, "rec_obj"), *PLACE)
     place = F.from_json("value", "run_id string, page int, pos int")
-    return (store.read(OUTCOMES, f"value string, {ledger_schema()}").withColumn("place", place)
+    return (deliver_messages(store, messages, fetcher).withColumn("place", place)
             .select("task_name", "place.*", "key_value", "image_url", "down_status", "error_info", "n_bytes", "sha256"))
 
 
 def deliver_synced_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Follow every image of newly synced patents from its landed page, through
-    a topic of its own, to stored bytes or a logged failure."""
+    the task topic, to stored bytes or a logged failure."""
     t = Tables(spark, tables_dir)
     records = used_records(t, *IMAGE_FEEDS, fields=(IMAGE_KEY_FIELD, IMAGE_URL_FIELD, "ad"))
     synced = records.withColumn("pos", F.col("pos").cast("int")).filter(date_key(J.member_text("rec_obj", "ad")).isNotNull())
-    store = Store.for_session(spark, tables_dir)
-    return deliver(Store(spark, store.path("image_delivery")), synced, A.store_fetcher(t.image_store))
+    return deliver(Store.for_session(spark, tables_dir), synced, A.store_fetcher(t.image_store))
+
+
+def recover(store: Store, ledger: DataFrame, fetcher: A.Fetcher) -> DataFrame:
+    """Download again every image that only ever failed by ``ledger``, through
+    the same topic as new images; returns the new outcome of each."""
+    return (deliver_messages(store, retry_messages(ledger), fetcher)
+            .select("task_name", "key_value", "image_url", "down_status", "error_info", "n_bytes", "sha256"))
+
+
+def recover_failed_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Download again every image that only ever failed, to stored bytes or a
+    newly logged failure."""
+    t = Tables(spark, tables_dir)
+    return recover(Store.for_session(spark, tables_dir), t.asset_ledger, A.store_fetcher(t.image_store))

@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from patent_lake.operators.assets import store_fetcher
 from patent_lake.plans.cycle import run_cycle
 from patent_lake.plans.fetch_jobs import landed_index
 from patent_lake.feeds import FEEDS_BY_NAME
@@ -22,7 +23,7 @@ def test_cycle_runs_every_step_and_reruns_cleanly(spark, sf001):
     search = TableSearchIndex(landed_index(t).persist())
     details = TableDetailAnswers(t.detail_responses)
     topics = {name: "topic" for name in ("sync.patent_search", "sync.transfer_search", "sync.pledge_record_search")}
-    first = run_cycle(spark, store, search, details, topics, "c1", t.sync_task, t.sub_task, t.ods_patent)
+    first = run_cycle(spark, store, search, details, store_fetcher(t.image_store), topics, "c1", t.sync_task, t.sub_task, t.ods_patent)
     docs1 = {k: sorted(map(str, v.collect())) for k, v in first.documents.items()}
     assert sum(len(v) for v in docs1.values()) > 0
     cursor1 = sorted((r.task_name, r.max_dt) for r in store.read_snapshot(CURSOR_TABLE).collect())
@@ -33,9 +34,13 @@ def test_cycle_runs_every_step_and_reruns_cleanly(spark, sf001):
     assert work.filter(F.col("pid").isin(list(done)) & (F.col("patent_detail_status") != 1)).count() == 0
     assert first.warehouse.groupBy("pid", "pno").count().filter("count > 1").count() == 0
 
+    # every image of the synced documents has its outcome
+    wanted = {(n, r.pid) for n, d in first.documents.items() if "_record_" not in n for r in d.select("pid").collect()}
+    assert {(r.task_name, r.key_value) for r in first.images.collect()} == wanted
+
     # the next cycle asks from the advanced cursors, inclusive
     after = dict(cursor1)
-    again = run_cycle(spark, store, search, details, topics, "c2", t.sync_task, t.sub_task, t.ods_patent)
+    again = run_cycle(spark, store, search, details, store_fetcher(t.image_store), topics, "c2", t.sync_task, t.sub_task, t.ods_patent)
     for name, docs in again.documents.items():
         run2 = docs.filter(F.col("run_id") == "c2")
         assert run2.filter(F.col("date_key") < after[name]).count() == 0

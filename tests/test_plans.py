@@ -15,7 +15,8 @@ SIDE_EFFECTS = {"sync_patents", "sync_transfers", "sync_transfer_records", "sync
                 "enrich_catalog", "enrich_legal", "feed_asset_download", "publish_asset_tasks", "retry_failed_assets",
                 "export_images", "export_ods_delimited", "load_ods", "dedupe_work_rows", "delete_finished_work_rows",
                 "derive_work_rows", "stream_cursor", "asset_stream", "paged_api_scan", "fetch_details_by_key",
-                "converge_capped_sync", "refresh_work_table", "deliver_synced_images"}
+                "converge_capped_sync", "refresh_work_table", "deliver_synced_images",
+                "recover_failed_images", "stream_feed_sync", "typed_feed_documents"}
 PURE = sorted(set(JOBS) - SIDE_EFFECTS - {"plan_pages"})
 
 

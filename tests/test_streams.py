@@ -11,6 +11,7 @@ from patent_lake.functions import json as J
 from patent_lake.sinks.store import Store
 from patent_lake.streaming import assets as S
 from patent_lake.streaming import cursor as C
+from patent_lake.streaming import feed_sync
 from patent_lake.operators.assets import store_fetcher
 
 MESSAGES = "msg_offset bigint, msg_ts timestamp, value string"
@@ -100,3 +101,38 @@ def test_every_synced_image_has_one_outcome(spark, odd):
     out = S.deliver_synced_images(spark, odd)
     assert out.count() == out.select("task_name", "run_id", "page", "pos").distinct().count() > 0
     assert out.filter("down_status = 1 AND sha256 IS NULL OR down_status = 0 AND error_info IS NULL").isEmpty()
+
+
+def test_only_images_that_failed_again_are_recovered_twice(spark):
+    # made-up ledger rows and captured image answers
+    images = spark.createDataFrame([("http://h/a.gif", 200, b"AAAA")], "url string, http_status int, content binary")
+    schema = ("task_name string, key_field string, key_value string, image_field_name string, image_url string, "
+              "down_status int, error_info string, update_time timestamp_ntz")
+    at = [dt.datetime(2024, 1, day) for day in (1, 2)]
+    ledger = spark.createDataFrame([("t", "pid", key, "IMGO", url, status, None, at[0]) for key, url, status in [
+        ("P1", "http://h/a.gif", 0), ("P1", "http://h/a.gif", 0), (None, "http://h/gone.gif", 0), ("P3", "ftp://h/a.gif", 0),
+        ("P4", "http://h/b.gif", 0), ("P4", "http://h/b.gif", 1)]], schema)
+    store = Store(spark, tempfile.mkdtemp(prefix="run-"))
+    first = S.recover(store, ledger, store_fetcher(images))
+    assert sorted((str(r.key_value), r.down_status, r.n_bytes) for r in first.collect()) == [("None", 0, None), ("P1", 1, 4)]
+    logged = store.read(S.LEDGER).withColumn("update_time", F.lit(at[1]).cast("timestamp_ntz")).select(*ledger.columns)
+    again = S.recover(store, ledger.unionByName(logged), store_fetcher(images)).collect()
+    assert [(r.key_value, r.down_status) for r in again] == [(None, 0)]
+    assert store.read(S.LEDGER).count() == 3
+
+
+def test_a_late_repeat_of_a_page_is_dropped(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    pages = f"{root}/pages"
+    schema = "task_name string, run_id string, page int, http_status int, body string"
+    # made-up search pages
+    body = '{"context":{"records":[{"pid":"P1","IMGO":"http://h/a.gif","ad":"2021/05/01 00:00:00"},7]}}'
+    page, broken = ("sync.patent_search", "r1", 1, 200, body), ("sync.patent_search", "r1", 2, 502, None)
+    store = Store(spark, f"{root}/store")
+    for i, rows in enumerate([[page, broken], [page, broken, page]]):
+        write_file(spark, rows, schema, pages, f"p{i}")
+        source = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(pages)
+        feed_sync.sync_stream(store, source).awaitTermination()
+        got = sorted((r.page, r.route, r.pos, r.image_task) for r in feed_sync.synced_rows(store).collect())
+        assert got == [(1, "document", 0, True), (1, "rejected_record", 1, False), (2, "unreadable_page", None, None)]
+        assert spark.read.parquet(store.path(S.TASK_TOPIC)).count() == 1
