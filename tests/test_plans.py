@@ -53,3 +53,23 @@ def test_hot_keys_aggregate_partially(spark, sf001):
     for name in ("applicant_portfolio", "latest_legal_event", "duplicate_images"):
         plan = plan_text(JOBS[name](spark, sf001))
         assert "partial_" in plan, name
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    """Spark broadcasts nothing by its own estimate, as if every table were large."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_rows_of_one_run_do_not_meet_in_one_task(spark, tmp_path, no_small_tables):
+    from patent_lake.sinks.store import Store
+
+    store = Store(spark, str(tmp_path))
+    store.write_runs(spark.range(100).selectExpr("id", "'r' AS run_id"), "rows", {"run_id": "r"})
+    rows = store.read("rows")
+    assert "SortMergeJoin" not in plan_text(rows)
+    assert rows.count() == 100
