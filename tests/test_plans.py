@@ -3,6 +3,8 @@ products, and filters pushed into the scans."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from patent_lake.plans.catalog import JOBS
@@ -73,3 +75,8 @@ def test_rows_of_one_run_do_not_meet_in_one_task(spark, tmp_path, no_small_table
     rows = store.read("rows")
     assert "SortMergeJoin" not in plan_text(rows)
     assert rows.count() == 100
+
+
+@pytest.mark.parametrize("name", ["deliver_synced_images"])
+def test_stored_images_of_one_run_do_not_meet_in_one_task(spark, sf001, name, no_small_tables):
+    assert not re.search(r"SortMergeJoin \[[^\]]*_attempt#", plan_text(JOBS[name](spark, sf001)))
