@@ -77,6 +77,6 @@ def test_rows_of_one_run_do_not_meet_in_one_task(spark, tmp_path, no_small_table
     assert rows.count() == 100
 
 
-@pytest.mark.parametrize("name", ["deliver_synced_images"])
+@pytest.mark.parametrize("name", ["deliver_synced_images", "feed_asset_download"])
 def test_stored_images_of_one_run_do_not_meet_in_one_task(spark, sf001, name, no_small_tables):
     assert not re.search(r"SortMergeJoin \[[^\]]*_attempt#", plan_text(JOBS[name](spark, sf001)))
