@@ -68,8 +68,9 @@ class TableSearchIndex:
     ``(task_name, date_key, pid, pno, doc)``, one row per record key.
 
     Only the first ``cap`` records of a feed can be asked for by a capped
-    run, so ranking keeps at most that many rows per feed (Spark limits
-    each partition before the shuffle); totals are plain counts.
+    run, so ranking keeps at most that many rows per feed. It moves the keys
+    alone, and of no days past the ``cap``-th record; documents are looked up
+    for the ranked keys. Totals are sums of the counts per day.
     """
 
     def __init__(self, records: DataFrame, cap: int = RUN_CAP_RECORDS):
@@ -82,13 +83,23 @@ class TableSearchIndex:
             "_page": F.col("params")["page"].try_cast("int"),
             "_row": F.col("params")["page_row"].try_cast("int"),
         })
+        # A few scans, days and ranked keys per feed are sent to all tasks: by feed, most records would meet in one.
         scans = reqs.select("task_name", "_since").distinct()
-        matching = (self.records.join(scans, "task_name")
+        matching = (self.records.join(F.broadcast(scans), "task_name")
                     .filter(F.col("date_key") >= F.col("_since")))
-        totals = matching.groupBy("task_name", "_since").agg(F.count(F.lit(1)).alias("_total"))
-        w = Window.partitionBy("task_name", "_since").orderBy("date_key", "pid", "pno")
-        ranked = (matching.withColumn("_rank", F.row_number().over(w))
-                  .filter(F.col("_rank") <= self.cap))
+        days = matching.groupBy("task_name", "_since", "date_key").agg(F.count(F.lit(1)).alias("_n"))
+        totals = days.groupBy("task_name", "_since").agg(F.sum("_n").alias("_total"))
+        scan = Window.partitionBy("task_name", "_since")
+        earlier = F.sum("_n").over(scan.orderBy("date_key").rowsBetween(Window.unboundedPreceding, -1))
+        first_days = (days.withColumn("_earlier", F.coalesce(earlier, F.lit(0))).filter(F.col("_earlier") < self.cap)
+                      .select("task_name", "_since", "date_key"))
+        keys = (matching.select("task_name", "_since", "date_key", "pid", "pno")
+                .join(F.broadcast(first_days), ["task_name", "_since", "date_key"])
+                .withColumn("_rank", F.row_number().over(scan.orderBy("date_key", "pid", "pno")))
+                .filter(F.col("_rank") <= self.cap)
+                .select("_since", "_rank", *(F.col(c).alias(f"_k_{c}") for c in ("task_name", "pid", "pno"))))
+        same = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in ("task_name", "pid", "pno")]
+        ranked = self.records.join(F.broadcast(keys), same).select("task_name", "_since", "_rank", "doc")
         pages = (reqs.select("task_name", "_since", "_page", "_row").distinct()
                  .join(ranked, ["task_name", "_since"])
                  .filter(F.ceil(F.col("_rank") / F.col("_row")) == F.col("_page"))

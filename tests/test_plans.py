@@ -80,3 +80,16 @@ def test_rows_of_one_run_do_not_meet_in_one_task(spark, tmp_path, no_small_table
 @pytest.mark.parametrize("name", ["deliver_synced_images", "feed_asset_download"])
 def test_stored_images_of_one_run_do_not_meet_in_one_task(spark, sf001, name, no_small_tables):
     assert not re.search(r"SortMergeJoin \[[^\]]*_attempt#", plan_text(JOBS[name](spark, sf001)))
+
+
+def test_search_ranks_keys_without_moving_documents_by_feed(spark, no_small_tables):
+    from patent_lake.sources.search_api import TableSearchIndex
+
+    # made-up records, more on one day than a run may return
+    recs = spark.range(300).selectExpr("'f' AS task_name", "IF(id < 200, '20200102', '20200103') AS date_key",
+                                       "format_string('P%03d', id) AS pid", "IF(id % 2 = 0, 'CN', NULL) AS pno", "concat('\"', id, '\"') AS doc")
+    request = spark.createDataFrame([("f", "/x", {"express": "t AND (d>=20200101)", "page": "2", "page_row": "5"})],
+                                    "task_name string, endpoint string, params map<string,string>")
+    answer = TableSearchIndex(recs, cap=10).answer(request)
+    assert not re.search(r"SortMergeJoin \[task_name#\d+\]", plan_text(answer))
+    assert answer.first()["body"] == '{"total":300,"page_row":"5","context":{"records":["5","6","7","8","9"]}}'
