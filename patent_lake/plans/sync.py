@@ -110,7 +110,8 @@ def sync_feed(store: Store, pages: DataFrame, cursor_table: DataFrame, feed: Fee
     kept = records.filter(F.col("date_key").isNotNull())
     rejected = (records.filter(F.col("date_key").isNull())
                 .withColumn("reason", F.lit(f"no readable {feed.cursor_field} date")))
-    runs = parsed.select("run_id").distinct()
+    # One row per run, sent to all tasks: a shuffle would put all documents of a run into one.
+    runs = F.broadcast(parsed.select("run_id").distinct())
     store.write_runs(kept, documents_table(feed), runs)
     quarantine = (rejected.select("run_id", "page", "pos", "reason", "doc")
                   .unionByName(unreadable.select("run_id", "page", F.lit(None).cast("int").alias("pos"),
@@ -135,7 +136,7 @@ def sync_feed(store: Store, pages: DataFrame, cursor_table: DataFrame, feed: Fee
 
     first_bad = unreadable.groupBy(*P.RUN_KEY).agg(F.min("page").alias("first_bad_page"))
     counted = (docs.select(F.lit(feed.task_name).alias("task_name"), "run_id", "page", "date_key")
-               .join(first_bad, list(P.RUN_KEY), "left")
+               .join(F.broadcast(first_bad), list(P.RUN_KEY), "left")
                .filter(F.col("first_bad_page").isNull() | (F.col("page") < F.col("first_bad_page"))))
     feed_cursor = cursor_table.filter(F.col("task_name") == feed.task_name)
     advanced = C.advance_cursor(counted, feed_cursor)
@@ -172,9 +173,9 @@ def sync_job(spark: SparkSession, tables_dir: str, task_name: str) -> DataFrame:
         cursor_table = store.snapshot_or_seed(CURSOR_TABLE, t.sync_task)
         work = store.snapshot_or_seed(WORK_TABLE, t.sub_task.select(*WT.WORK_COLUMNS)) \
             if feed.creates_work_rows else None
-        sync_feed(store, pages.join(changed, "run_id", "left_semi"), cursor_table, feed, work)
+        sync_feed(store, pages.join(F.broadcast(changed), "run_id", "left_semi"), cursor_table, feed, work)
         store.write_runs(changed, synced_table(feed), changed.select("run_id"))
-    documents = store.read(documents_table(feed), DOCUMENT_SCHEMA).join(runs, "run_id", "left_semi")
+    documents = store.read(documents_table(feed), DOCUMENT_SCHEMA).join(F.broadcast(runs), "run_id", "left_semi")
     return documents.select(*DOCUMENT_COLUMNS)
 
 

@@ -93,3 +93,7 @@ def test_search_ranks_keys_without_moving_documents_by_feed(spark, no_small_tabl
     answer = TableSearchIndex(recs, cap=10).answer(request)
     assert not re.search(r"SortMergeJoin \[task_name#\d+\]", plan_text(answer))
     assert answer.first()["body"] == '{"total":300,"page_row":"5","context":{"records":["5","6","7","8","9"]}}'
+
+
+def test_synced_documents_of_one_run_do_not_meet_in_one_task(spark, sf001, no_small_tables):
+    assert "SortMergeJoin" not in plan_text(JOBS["sync_patents"](spark, sf001))
