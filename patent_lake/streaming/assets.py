@@ -93,7 +93,8 @@ def deliver_messages(store: Store, messages: DataFrame, fetcher: A.Fetcher) -> D
     publish(store, messages)
     download_queued(store, fetcher)
     outcomes = store.read(OUTCOMES, f"value string, {ledger_schema()}")
-    return outcomes.join(messages.select("value"), "value", "left_semi")
+    # Spark takes messages made from long records for far fewer bytes than they are, and would send all of them to every task.
+    return outcomes.join(messages.select("value").hint("merge"), "value", "left_semi")
 
 
 def deliver(store: Store, records: DataFrame, fetcher: A.Fetcher) -> DataFrame:

@@ -82,6 +82,18 @@ def test_stored_images_of_one_run_do_not_meet_in_one_task(spark, sf001, name, no
     assert not re.search(r"SortMergeJoin \[[^\]]*_attempt#", plan_text(JOBS[name](spark, sf001)))
 
 
+@pytest.mark.parametrize("name", ["deliver_synced_images", "recover_failed_images"])
+def test_task_messages_are_not_broadcast(spark, sf001, name):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1g")  # as if Spark took every table for a small one
+    try:
+        plan = plan_text(JOBS[name](spark, sf001))
+    finally:
+        spark.conf.set(setting, before)
+    assert re.search(r"SortMergeJoin \[value#\d+\], \[value#\d+\], LeftSemi", plan)
+
+
 def test_search_ranks_keys_without_moving_documents_by_feed(spark, no_small_tables):
     from patent_lake.sources.search_api import TableSearchIndex
 
