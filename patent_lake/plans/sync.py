sync_patents: don't shuffle pages to drop replaced copies

Symptom: Once the landed pages outgrew Spark's broadcast limit, a sync shuffled every page with all of its records; on small tables it shuffled almost nothing, so shuffle grew far faster than the input.
Evidence: The ids of replaced page copies are few, but Spark estimated them as large as the pages and began to shuffle both sides before it knew. sync_patents wrote 0.04 MB of shuffle over 2 MB of input, and over 18 MB of input 1.0 MB in one run and 21.3 MB in another.
Fix: The ids are stored and counted before the join. Spark then knows their size and sends them to the pages; if they are ever many, it still shuffles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 787 -> 507 s, shuffle 0.21 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 2.72 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2341 -> 833 s, shuffle 1.27 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 30.13 -> 16.16 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 134 -> 474 MB; with hot keys, at 1 GB of input CPU 751 -> 407 s, shuffle 0.21 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 2.73 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -73,16 +73,18 @@ def parse_feed_pages(pages: DataFrame, feed: Feed) -> DataFrame:
     return parsed.select(*P.PAGE_KEY, "page_uid", "fetched_at", "usable", "records", reason.alias("reason"))
 
 
-def unnest_feed(parsed: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
-    """Records of the used copies of parsed pages, as document rows
-    (run_id, page, pos, pid, pno, date_key, doc), and the unreadable pages
-    (task_name, run_id, page, reason)."""
-    usable = parsed.filter("usable")
+def older_copies(parsed: DataFrame) -> DataFrame:
+    """The ``page_uid`` of usable copies of parsed pages that a newer usable copy replaces."""
     newest_first = Window.partitionBy(*P.PAGE_KEY).orderBy(F.desc("fetched_at"), F.desc("page_uid"))
-    # Few pages land twice: their ids are joined, so no record takes part in choosing.
-    older = (usable.select(*P.PAGE_KEY, "fetched_at", "page_uid").withColumn("_rn", F.row_number().over(newest_first))
-             .filter("_rn > 1").select("page_uid"))
-    used = usable.join(older, "page_uid", "left_anti")
+    return (parsed.filter("usable").select(*P.PAGE_KEY, "fetched_at", "page_uid")
+            .withColumn("_rn", F.row_number().over(newest_first)).filter("_rn > 1").select("page_uid"))
+
+
+def unnest_feed(parsed: DataFrame, older: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
+    """Records of the used copies of parsed pages (all usable ones but ``older``), as
+    document rows (run_id, page, pos, pid, pno, date_key, doc), and the unreadable
+    pages (task_name, run_id, page, reason)."""
+    used = parsed.filter("usable").join(older, "page_uid", "left_anti")
     recs = P.with_field_date(P.explode_records(used), feed.cursor_field)
     docs = recs.select(
         "run_id", "page", F.col("pos").cast("int").alias("pos"),
@@ -105,7 +107,11 @@ def sync_feed(store: Store, pages: DataFrame, cursor_table: DataFrame, feed: Fee
     landed pages are parsed again with the same result.
     """
     parsed = parse_feed_pages(pages, feed).persist(StorageLevel.MEMORY_AND_DISK)
-    records, unreadable = unnest_feed(parsed, feed)
+    # Few pages land twice. Once these ids are counted, Spark knows their size and can send
+    # them to the pages; by its estimate it would shuffle all pages with their records.
+    older = older_copies(parsed).persist(StorageLevel.MEMORY_AND_DISK)
+    older.count()
+    records, unreadable = unnest_feed(parsed, older, feed)
     records = records.persist(StorageLevel.MEMORY_AND_DISK)
     kept = records.filter(F.col("date_key").isNotNull())
     rejected = (records.filter(F.col("date_key").isNull())
@@ -143,6 +149,7 @@ def sync_feed(store: Store, pages: DataFrame, cursor_table: DataFrame, feed: Fee
     new_cursor = C.apply_cursor(cursor_table, advanced, run_time())
     store.write_snapshot(new_cursor, CURSOR_TABLE)
     records.unpersist()
+    older.unpersist()
     parsed.unpersist()
     return SyncResult(docs.select(*DOCUMENT_COLUMNS), store.read(quarantine_table(feed), quarantine.schema),
                       store.read_snapshot(CURSOR_TABLE))

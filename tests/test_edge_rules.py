@@ -58,6 +58,25 @@ def test_bad_records_and_unreadable_pages_are_quarantined(spark):
     assert sorted((r.pid, r.pno) for r in store.read_snapshot(WORK_TABLE).collect()) == [("P1", "A"), ("P4", "A")]
 
 
+def test_the_newest_usable_copy_of_a_page_is_used(spark):
+    def body(*pids):
+        return json.dumps({"context": {"records": [{"pid": p, "pno": None, "ad": "2025/03/01 00:00:00"} for p in pids]}})
+
+    # made-up landed pages: page 1 came four times, the last time broken; page 2 twice at one time; page 3 without
+    # records; page 4 without an id
+    later = [T0 + dt.timedelta(seconds=s) for s in range(4)]
+    pages = spark.createDataFrame([page(1, "r", 1, 200, body("old"), later[0]), page(2, "r", 1, 200, body("older"), later[1]),
+                                   page(3, "r", 1, 200, body("new", None), later[2]), page(4, "r", 1, 200, "{", later[3]),
+                                   page(5, "r", 2, 200, body("low id")), page(6, "r", 2, 200, body("high id")),
+                                   page(7, "r", 3, 200, body()), page(None, "r", 4, 200, body("no id"))], PAGES)
+    task = spark.createDataFrame([("sync.law_status_search", "20250101", "申请日", "ad", T0, T0)], TASK)
+    feed = FEEDS_BY_NAME["sync.law_status_search"]
+    result = sync.sync_feed(Store(spark, tempfile.mkdtemp(prefix="run-")), pages.withColumn("task_name", F.lit(feed.task_name)), task, feed)
+    assert sorted((r.page, r.pos, r.pid) for r in result.documents.collect()) == [
+        (1, 0, "new"), (1, 1, None), (2, 0, "high id"), (4, 0, "no id")]
+    assert result.quarantine.isEmpty()
+
+
 def test_legal_answer_shapes_and_failed_fetches(spark):
     bodies = {
         "E0": '{"context":{"records":[]}}',

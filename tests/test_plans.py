@@ -109,3 +109,29 @@ def test_search_ranks_keys_without_moving_documents_by_feed(spark, no_small_tabl
 
 def test_synced_documents_of_one_run_do_not_meet_in_one_task(spark, sf001, no_small_tables):
     assert "SortMergeJoin" not in plan_text(JOBS["sync_patents"](spark, sf001))
+
+
+def test_pages_are_not_shuffled_to_drop_replaced_copies(spark, sf001, tmp_path):
+    from patent_lake.feeds import MAIN_FEED
+    from patent_lake.plans import sync
+    from patent_lake.sinks.store import Store
+    from patent_lake.sources.tables import Tables
+
+    plans = {}
+
+    class KeepsPlans(Store):
+        def write_runs(self, df, name, covers):
+            plans[name] = plan_text(df)
+            super().write_runs(df, name, covers)
+
+    t = Tables(spark, sf001)
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "2k")  # less than the pages, more than the ids of a few copies
+    try:
+        sync.sync_feed(KeepsPlans(spark, str(tmp_path)), t.search_pages, t.sync_task, MAIN_FEED, t.sub_task)
+    finally:
+        spark.conf.set(setting, before)
+    documents = plans[sync.documents_table(MAIN_FEED)]
+    assert "LeftAnti, BuildRight" in documents
+    assert not re.search(r"SortMergeJoin \[page_uid#", documents)
