sync_legal_status: take image tasks from the parsed records

Symptom: Syncs of feeds with images spent CPU on each document twice; this part grows with the number of documents.
Evidence: The image tasks were made from the stored documents, which were read back and parsed again for two fields. These fields were at hand when the pages had been parsed.
Fix: Each record's image task is made where the record is unnested, and kept with it until the tasks are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 641 -> 264 s, shuffle 0.02 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.29 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 134 -> 135 MB; at 6 GB of input CPU 1582 -> 433 s, shuffle 0.14 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 1.72 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 134 -> 210 MB; with hot keys, at 1 GB of input CPU 301 -> 308 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.29 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -82,15 +82,17 @@ def older_copies(parsed: DataFrame) -> DataFrame:
 
 def unnest_feed(parsed: DataFrame, older: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
     """Records of the used copies of parsed pages (all usable ones but ``older``), as
-    document rows (run_id, page, pos, pid, pno, date_key, doc), and the unreadable
-    pages (task_name, run_id, page, reason)."""
+    document rows (run_id, page, pos, pid, pno, date_key, doc) with their image task if
+    the feed has images, and the unreadable pages (task_name, run_id, page, reason)."""
     used = parsed.filter("usable").join(older, "page_uid", "left_anti")
     recs = P.with_field_date(P.explode_records(used), feed.cursor_field)
+    if feed.has_images:
+        recs = A.derive_asset_tasks(recs, "rec_obj")
     docs = recs.select(
         "run_id", "page", F.col("pos").cast("int").alias("pos"),
         J.member_text("rec_obj", "pid").alias("pid"),
         J.member_text("rec_obj", "pno").alias("pno"),
-        "date_key", F.to_json("rec").alias("doc"))
+        "date_key", F.to_json("rec").alias("doc"), *(A.TASK_COLUMNS if feed.has_images else ()))
     unreadable = (parsed.groupBy(*P.PAGE_KEY)
                   .agg(F.max("usable").alias("readable"),
                        F.max_by("reason", F.struct("fetched_at", "page_uid")).alias("reason"))
@@ -113,7 +115,8 @@ def sync_feed(store: Store, pages: DataFrame, cursor_table: DataFrame, feed: Fee
     older.count()
     records, unreadable = unnest_feed(parsed, older, feed)
     records = records.persist(StorageLevel.MEMORY_AND_DISK)
-    kept = records.filter(F.col("date_key").isNotNull())
+    dated = records.filter(F.col("date_key").isNotNull())
+    kept = dated.select(*DOCUMENT_COLUMNS)
     rejected = (records.filter(F.col("date_key").isNull())
                 .withColumn("reason", F.lit(f"no readable {feed.cursor_field} date")))
     # One row per run, sent to all tasks: a shuffle would put all documents of a run into one.
@@ -127,9 +130,8 @@ def sync_feed(store: Store, pages: DataFrame, cursor_table: DataFrame, feed: Fee
     docs = store.read(documents_table(feed), kept.schema).join(runs, "run_id", "left_semi")
 
     if feed.has_images:
-        obj = docs.withColumn("doc_obj", J.as_object(J.parse("doc")))
-        tasks = (A.derive_asset_tasks(obj).withColumn("task_name", F.lit(feed.task_name))
-                 .select("run_id", *A.TASK_COLUMNS))
+        # Documents of a run without a name can't be read back, so they get no tasks.
+        tasks = dated.filter("run_id <> ''").select("run_id", *A.TASK_COLUMNS)
         store.write_runs(tasks, f"image_tasks/{feed.task_name}", runs)
 
     if feed.creates_work_rows and work is not None:

@@ -77,6 +77,22 @@ def test_the_newest_usable_copy_of_a_page_is_used(spark):
     assert result.quarantine.isEmpty()
 
 
+def test_image_tasks_of_odd_documents(spark):
+    # made-up records: without image, with numbers and lists as values, without a readable date; and a run without a name
+    records = [{"pid": "P1", "IMGO": "http://x/1.gif"}, {"pid": "P1", "IMGO": "http://x/1.gif"}, {"pid": None, "IMGO": ""},
+               {"IMGO": None}, {"pid": 1.50, "IMGO": ["b", {"z": 1, "a": 1e30}]}]
+    body = json.dumps({"context": {"records": [{**r, "ad": "2025/03/01 00:00:00"} for r in records] + [{"pid": "P9", "ad": ""}]}})
+    pages = spark.createDataFrame([page(1, "r", 1, 200, body), page(2, "", 1, 200, body)], PAGES)
+    task = spark.createDataFrame([("sync.law_status_search", "20250101", "申请日", "ad", T0, T0)], TASK)
+    feed = FEEDS_BY_NAME["sync.law_status_search"]
+    store = Store(spark, tempfile.mkdtemp(prefix="run-"))
+    sync.sync_feed(store, pages.withColumn("task_name", F.lit(feed.task_name)), task, feed)
+    tasks = store.read(f"image_tasks/{feed.task_name}").collect()
+    assert {(t.run_id, t.task_name, t.key_field, t.image_field_name) for t in tasks} == {("r", feed.task_name, "pid", "IMGO")}
+    assert sorted((str(t.key_value), str(t.image_url)) for t in tasks) == [
+        ("1.5", '["b",{"a":1.0E30,"z":1}]'), ("None", ""), ("None", "None"), ("P1", "http://x/1.gif"), ("P1", "http://x/1.gif")]
+
+
 def test_legal_answer_shapes_and_failed_fetches(spark):
     bodies = {
         "E0": '{"context":{"records":[]}}',

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from patent_lake.feeds import FEEDS_BY_NAME, MAIN_FEED
 from patent_lake.plans.catalog import JOBS
 
 # Jobs that run Python on the executors by design (file export) or that
@@ -111,8 +112,8 @@ def test_synced_documents_of_one_run_do_not_meet_in_one_task(spark, sf001, no_sm
     assert "SortMergeJoin" not in plan_text(JOBS["sync_patents"](spark, sf001))
 
 
-def test_pages_are_not_shuffled_to_drop_replaced_copies(spark, sf001, tmp_path):
-    from patent_lake.feeds import MAIN_FEED
+def plans_of_sync(spark, tables_dir, root, feed) -> dict[str, str]:
+    """The plan of each run-partitioned table that a sync of the feed writes."""
     from patent_lake.plans import sync
     from patent_lake.sinks.store import Store
     from patent_lake.sources.tables import Tables
@@ -124,14 +125,25 @@ def test_pages_are_not_shuffled_to_drop_replaced_copies(spark, sf001, tmp_path):
             plans[name] = plan_text(df)
             super().write_runs(df, name, covers)
 
-    t = Tables(spark, sf001)
+    t = Tables(spark, tables_dir)
+    sync.sync_feed(KeepsPlans(spark, str(root)), t.search_pages, t.sync_task, feed, t.sub_task)
+    return plans
+
+
+def test_pages_are_not_shuffled_to_drop_replaced_copies(spark, sf001, tmp_path):
     setting = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(setting)
     spark.conf.set(setting, "2k")  # less than the pages, more than the ids of a few copies
     try:
-        sync.sync_feed(KeepsPlans(spark, str(tmp_path)), t.search_pages, t.sync_task, MAIN_FEED, t.sub_task)
+        documents = plans_of_sync(spark, sf001, tmp_path, MAIN_FEED)[f"documents/{MAIN_FEED.task_name}"]
     finally:
         spark.conf.set(setting, before)
-    documents = plans[sync.documents_table(MAIN_FEED)]
     assert "LeftAnti, BuildRight" in documents
     assert not re.search(r"SortMergeJoin \[page_uid#", documents)
+
+
+def test_image_tasks_do_not_parse_documents_again(spark, sf001, tmp_path):
+    feed = FEEDS_BY_NAME["sync.law_status_search"]
+    tasks = plans_of_sync(spark, sf001, tmp_path, feed)[f"image_tasks/{feed.task_name}"]
+    assert "parseJson(body#" in tasks
+    assert "parseJson(doc#" not in tasks
