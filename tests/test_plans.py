@@ -130,12 +130,13 @@ def plans_of_sync(spark, tables_dir, root, feed) -> dict[str, str]:
     return plans
 
 
-def test_pages_are_not_shuffled_to_drop_replaced_copies(spark, sf001, tmp_path):
+@pytest.mark.parametrize("feed", [MAIN_FEED, FEEDS_BY_NAME["sync.law_status_record_search"]], ids=lambda f: f.task_name)
+def test_pages_are_not_shuffled_to_drop_replaced_copies(spark, sf001, tmp_path, feed):
     setting = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(setting)
     spark.conf.set(setting, "2k")  # less than the pages, more than the ids of a few copies
     try:
-        documents = plans_of_sync(spark, sf001, tmp_path, MAIN_FEED)[f"documents/{MAIN_FEED.task_name}"]
+        documents = plans_of_sync(spark, sf001, tmp_path, feed)[f"documents/{feed.task_name}"]
     finally:
         spark.conf.set(setting, before)
     assert "LeftAnti, BuildRight" in documents
